@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import cubes
+from starloom.plans import cubes, measures, reports
 from starloom.plans.retail import retail_star, retail_star_distinct
 from starloom.sources.tables import order_extract
 
@@ -158,3 +158,74 @@ def sales_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def top_months(spark: SparkSession, input_dir: str) -> DataFrame:
     return cubes.top_months(retail_star(spark, input_dir), n=5)
+
+
+# Measures and report datasets
+
+
+def measure_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    return measures.measure_totals(retail_star(spark, input_dir))
+
+
+def measures_by_region_year(spark: SparkSession, input_dir: str) -> DataFrame:
+    return measures.measures_by_region_year(retail_star(spark, input_dir), category="Technology")
+
+
+def order_date_drill(spark: SparkSession, input_dir: str) -> DataFrame:
+    return measures.order_date_drill(retail_star(spark, input_dir))
+
+
+def ship_date_drill(spark: SparkSession, input_dir: str) -> DataFrame:
+    return measures.ship_date_drill(retail_star(spark, input_dir))
+
+
+def top_bottom_subcategories(spark: SparkSession, input_dir: str) -> DataFrame:
+    return measures.top_bottom_n(retail_star(spark, input_dir), "product_sub_category", "total_profit", 5)
+
+
+def year_over_year_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
+    return measures.year_over_year_monthly(retail_star(spark, input_dir))
+
+
+def approx_distinct_orders_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    return measures.approx_distinct_orders_by_month(retail_star(spark, input_dir))
+
+
+def mega_cube_page(spark: SparkSession, input_dir: str) -> DataFrame:
+    return measures.mega_cube_page(cubes.mega_cube(retail_star(spark, input_dir)), offset=1000, n=100)
+
+
+def sales_overview(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reports.sales_overview(retail_star(spark, input_dir))
+
+
+def executive_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reports.executive_summary(retail_star(spark, input_dir))
+
+
+def customer_volume(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reports.customer_volume(retail_star(spark, input_dir))
+
+
+def sales_trends(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reports.sales_trends(retail_star(spark, input_dir))
+
+
+def product_profitability(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reports.product_profitability(retail_star(spark, input_dir))
+
+
+def regional_performance(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reports.regional_performance(retail_star(spark, input_dir))
+
+
+def shipping_operations(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reports.shipping_operations(retail_star(spark, input_dir))
+
+
+def category_ship_crosstab(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reports.category_ship_crosstab(retail_star(spark, input_dir))
+
+
+def profitability_deep_dive(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reports.profitability_deep_dive(retail_star(spark, input_dir))
