@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import cubes, measures, reports
-from starloom.plans.retail import retail_star, retail_star_distinct
+from starloom.operators import profiling
+from starloom.plans import checks, cubes, measures, reports
+from starloom.plans.retail import retail_star, retail_star_distinct, scratch_dir
 from starloom.sources.tables import order_extract
 
 
@@ -229,3 +230,83 @@ def category_ship_crosstab(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def profitability_deep_dive(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.profitability_deep_dive(retail_star(spark, input_dir))
+
+
+# Quality checks
+
+
+def check_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return checks.check_row_counts(retail_star(spark, input_dir))
+
+
+def reconcile_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    return checks.reconcile_rows(retail_star(spark, input_dir))
+
+
+def reconcile_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    return checks.reconcile_totals(retail_star(spark, input_dir))
+
+
+def check_duplicate_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    return checks.check_duplicate_keys(retail_star(spark, input_dir))
+
+
+def check_null_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    return checks.check_null_keys(retail_star(spark, input_dir))
+
+
+def check_orphans(spark: SparkSession, input_dir: str) -> DataFrame:
+    return checks.check_orphans(retail_star(spark, input_dir))
+
+
+def check_ship_before_order(spark: SparkSession, input_dir: str) -> DataFrame:
+    return checks.check_ship_before_order(retail_star(spark, input_dir))
+
+
+def check_positive_qty(spark: SparkSession, input_dir: str) -> DataFrame:
+    return checks.check_positive_qty(retail_star(spark, input_dir))
+
+
+def check_discount_range(spark: SparkSession, input_dir: str) -> DataFrame:
+    return checks.check_discount_range(retail_star(spark, input_dir))
+
+
+def check_constraints(spark: SparkSession, input_dir: str) -> DataFrame:
+    return checks.check_constraints(retail_star(spark, input_dir))
+
+
+def lookup_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows the fact load drops, written to an audit table and read back."""
+    path = scratch_dir(spark, "lookup_rejects")
+    checks.lookup_rejects(retail_star(spark, input_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def quality_suite(spark: SparkSession, input_dir: str) -> DataFrame:
+    return checks.quality_suite(retail_star(spark, input_dir))
+
+
+# Profiles
+
+
+def profile_lengths(spark: SparkSession, input_dir: str) -> DataFrame:
+    return checks.profile_staging_lengths(order_extract(spark, input_dir))
+
+
+def profile_domain(spark: SparkSession, input_dir: str) -> DataFrame:
+    return profiling.profile_domain(order_extract(spark, input_dir), "segment")
+
+
+def profile_ship_times(spark: SparkSession, input_dir: str) -> DataFrame:
+    return profiling.profile_ship_times(order_extract(spark, input_dir), "ship_date")
+
+
+def describe_columns(spark: SparkSession, input_dir: str) -> DataFrame:
+    return checks.describe_star(retail_star(spark, input_dir))
+
+
+def table_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Statistics of the six star tables, stored next to them and read back."""
+    path = scratch_dir(spark, "table_stats")
+    checks.star_stats(retail_star(spark, input_dir)).write.parquet(path)
+    return spark.read.parquet(path)
