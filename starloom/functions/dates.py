@@ -44,7 +44,7 @@ def weekday_name(d: ColumnOrName) -> Column:
 
 def parse_dmy(s: ColumnOrName) -> Column:
     """Day-first text (``4/1/2021`` or ``04/01/2021``) to a date; null when not a real date."""
-    return F.try_to_date(_c(s), F.lit("d/M/yyyy"))
+    return F.try_to_date(_c(s), "d/M/yyyy")
 
 
 def add_days(d: ColumnOrName, n: int | Column) -> Column:

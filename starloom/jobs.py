@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators import profiling
 from starloom.plans import checks, cubes, measures, reports
 from starloom.plans.retail import retail_star, retail_star_distinct, scratch_dir
-from starloom.sources.tables import order_extract
+from starloom.sources import extract_files, sheet
+from starloom.sources.tables import order_extract, read_table
 
 
 # Star tables
@@ -310,3 +311,32 @@ def table_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     path = scratch_dir(spark, "table_stats")
     checks.star_stats(retail_star(spark, input_dir)).write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Landing raw files
+
+
+def _land(spark: SparkSession, input_dir: str, kind: str | None):
+    base = scratch_dir(spark, f"landing_{kind or 'all'}")
+    return extract_files.land(
+        read_table(spark, input_dir, "extract_lines"), f"{base}/staging", f"{base}/quarantine", kind
+    )
+
+
+def load_extract_csv(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Typed staging rows of the comma-separated extract files; failing lines are quarantined."""
+    return _land(spark, input_dir, "csv")[0]
+
+
+def load_extract_tsv(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Typed staging rows of the tab-delimited extract files; failing lines are quarantined."""
+    return _land(spark, input_dir, "tsv")[0]
+
+
+def quarantine_bad_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Raw lines of all extract files that cannot become staging rows, with the first reason."""
+    return _land(spark, input_dir, None)[1]
+
+
+def conform_order_sheet(spark: SparkSession, input_dir: str) -> DataFrame:
+    return sheet.conform_sheet(read_table(spark, input_dir, "order_sheet"))
