@@ -8,12 +8,15 @@ DataFrame; nothing is collected on the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import profiling
-from starloom.plans import checks, cubes, measures, reports
+from starloom.plans import checks, cubes, customers, loads, measures, reports
 from starloom.plans.retail import retail_star, retail_star_distinct, scratch_dir
 from starloom.sources import extract_files, sheet
+from starloom.sources.store import VersionedStore, new_version_id
 from starloom.sources.tables import order_extract, read_table
 
 
@@ -340,3 +343,56 @@ def quarantine_bad_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def conform_order_sheet(spark: SparkSession, input_dir: str) -> DataFrame:
     return sheet.conform_sheet(read_table(spark, input_dir, "order_sheet"))
+
+
+# History-keeping loads
+
+
+def _stored(spark: SparkSession, purpose: str, df: DataFrame) -> DataFrame:
+    """Write a result as a table of its own and read it back."""
+    store = VersionedStore(spark, scratch_dir(spark, purpose))
+    version = new_version_id()
+    out = store.write(version, purpose, df)
+    store.commit(version, [purpose])
+    return out
+
+
+def upsert_order_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One current row per source line; later re-sends replace earlier versions."""
+    return loads.upsert_lines(spark, order_extract(spark, input_dir), scratch_dir(spark, "current_lines"))
+
+
+def incremental_load(spark: SparkSession, input_dir: str, mark: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """Initialize the current lines up to ``mark``, then load only the lines landed after it."""
+    landed = order_extract(spark, input_dir)
+    table = loads.CurrentLines(spark, scratch_dir(spark, "incremental"))
+    table.initialize(landed, mark)
+    return table.load(landed)
+
+
+def load_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per landed file: lines read, loaded and rejected, and the mark; appended to an audit table."""
+    path = scratch_dir(spark, "load_audit")
+    loads.load_audit(order_extract(spark, input_dir)).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def scd1_customer(spark: SparkSession, input_dir: str) -> DataFrame:
+    star = retail_star(spark, input_dir)
+    updates = read_table(spark, input_dir, "customer_updates")
+    return _stored(spark, "dim_customer_scd1", customers.scd1_customer(star.staging, star["dim_customer"], updates))
+
+
+def scd2_customer(spark: SparkSession, input_dir: str) -> DataFrame:
+    updates = read_table(spark, input_dir, "customer_updates")
+    return _stored(spark, "dim_customer_scd2", customers.scd2_customer(updates))
+
+
+def fact_customer_versions(spark: SparkSession, input_dir: str) -> DataFrame:
+    versions = scd2_customer(spark, input_dir)
+    return customers.fact_customer_versions(order_extract(spark, input_dir), versions)
+
+
+def customer_current_segment_sales(spark: SparkSession, input_dir: str) -> DataFrame:
+    lines = customers.current_lines(order_extract(spark, input_dir))
+    return customers.customer_current_segment_sales(lines, scd1_customer(spark, input_dir))
