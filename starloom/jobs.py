@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import profiling
-from starloom.plans import checks, cubes, customers, loads, measures, reports
+from starloom.plans import channel_model, checks, cubes, customers, loads, measures, reports
 from starloom.plans.retail import retail_star, retail_star_distinct, scratch_dir
 from starloom.sources import extract_files, sheet
 from starloom.sources.store import VersionedStore, new_version_id
@@ -396,3 +396,38 @@ def fact_customer_versions(spark: SparkSession, input_dir: str) -> DataFrame:
 def customer_current_segment_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     lines = customers.current_lines(order_extract(spark, input_dir))
     return customers.customer_current_segment_sales(lines, scd1_customer(spark, input_dir))
+
+
+# Second (snowflake) sales model
+
+
+def dim_sales_channel(spark: SparkSession, input_dir: str) -> DataFrame:
+    return channel_model.sales_model(spark, input_dir)["dim_sales_channel"]
+
+
+def dim_sales_region(spark: SparkSession, input_dir: str) -> DataFrame:
+    return channel_model.sales_model(spark, input_dir)["dim_sales_region"]
+
+
+def dim_sales_country(spark: SparkSession, input_dir: str) -> DataFrame:
+    return channel_model.sales_model(spark, input_dir)["dim_sales_country"]
+
+
+def dim_sales_customer(spark: SparkSession, input_dir: str) -> DataFrame:
+    return channel_model.sales_model(spark, input_dir)["dim_sales_customer"]
+
+
+def dim_sales_product(spark: SparkSession, input_dir: str) -> DataFrame:
+    return channel_model.sales_model(spark, input_dir)["dim_sales_product"]
+
+
+def fact_channel_sale(spark: SparkSession, input_dir: str) -> DataFrame:
+    return channel_model.sales_model(spark, input_dir)["fact_channel_sale"]
+
+
+def product_sold_mismatch(spark: SparkSession, input_dir: str) -> DataFrame:
+    return channel_model.product_sold_mismatch(read_table(spark, input_dir, "channel_sales"))
+
+
+def channel_units_by_region(spark: SparkSession, input_dir: str) -> DataFrame:
+    return channel_model.channel_units_by_region(channel_model.sales_model(spark, input_dir))
