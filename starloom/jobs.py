@@ -12,9 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators import profiling
-from starloom.plans import channel_model, checks, cubes, customers, loads, measures, reports
-from starloom.plans.retail import retail_star, retail_star_distinct, scratch_dir
+from pyspark.sql import functions as F
+
+from starloom.operators import calendars, profiling
+from starloom.plans import channel_model, checks, cubes, customers, loads, measures, reports, warehouse
+from starloom.plans.retail import full_reload, retail_star, retail_star_distinct, scratch_dir, store_for
 from starloom.sources import extract_files, sheet
 from starloom.sources.store import VersionedStore, new_version_id
 from starloom.sources.tables import order_extract, read_table
@@ -431,3 +433,59 @@ def product_sold_mismatch(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def channel_units_by_region(spark: SparkSession, input_dir: str) -> DataFrame:
     return channel_model.channel_units_by_region(channel_model.sales_model(spark, input_dir))
+
+
+# Warehouse operations
+
+
+def full_reload_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rebuild the six star tables as one new committed version and report their row counts."""
+    star = retail_star(spark, input_dir)
+    reloaded = full_reload(star.staging, star.store)
+    return warehouse.reload_counts(reloaded)
+
+
+def publish_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish staging and the star in the 'staging' and 'dw' namespaces, with the cubes as views."""
+    return warehouse.publish(spark, retail_star(spark, input_dir), scratch_dir(spark, "catalog"))
+
+
+def materialize_mega_cube(spark: SparkSession, input_dir: str) -> DataFrame:
+    return warehouse.materialize_mega_cube(order_extract(spark, input_dir), store_for(spark, input_dir, "with_cube"))
+
+
+def rollup_mega_cube(spark: SparkSession, input_dir: str) -> DataFrame:
+    return warehouse.rollup_mega_cube(materialize_mega_cube(spark, input_dir))
+
+
+def append_customer_member(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Append 'ZZ-99999999' / 'New Account' / 'Small Business' to a stored copy of dim_customer."""
+    path = f"{scratch_dir(spark, 'dim_customer_appended')}/dim_customer"
+    retail_star(spark, input_dir)["dim_customer"].write.parquet(path)
+    member = {"customer_id": "ZZ-99999999", "customer_name": "New Account", "customer_segment": "Small Business"}
+    return warehouse.append_member(path, spark, member, "customer_sk")
+
+
+def update_large_quantity_sales(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write a new fact version with sales x100 where qty > 10, then segment sales over it."""
+    star = retail_star(spark, input_dir)
+    store = VersionedStore(spark, scratch_dir(spark, "fact_updates"))
+    updated = warehouse.update_fact(
+        star.fact, store, F.col("qty") > 10, {"sales": F.col("sales") * F.lit(100)}
+    )
+    return cubes.customer_segment_sales_over(star, updated)
+
+
+def write_fact_by_date(spark: SparkSession, input_dir: str) -> DataFrame:
+    star = retail_star(spark, input_dir)
+    path = f"{scratch_dir(spark, 'fact_by_date')}/fact_order_item"
+    return warehouse.write_fact_by_date(star.fact, star["dim_date"], path)
+
+
+def dim_date_padded(spark: SparkSession, input_dir: str) -> DataFrame:
+    return calendars.dim_date_padded(order_extract(spark, input_dir))
+
+
+def build_from_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Raw extract files to staging, quarantine, star, published views and stored checks."""
+    return warehouse.build_from_files(spark, read_table(spark, input_dir, "extract_lines"), scratch_dir(spark, "build"))

@@ -118,6 +118,13 @@ def customer_segment_sales(star: Star) -> DataFrame:
     return _segment_sales(star)
 
 
+def customer_segment_sales_over(star: Star, fact: DataFrame, dim_customer: DataFrame | None = None) -> DataFrame:
+    """customer_segment_sales over another version of the fact or of the customer dimension."""
+    if dim_customer is not None:
+        star = Star(star.staging, {**star.tables, "dim_customer": dim_customer}, star.rows, star.version, star.store)
+    return _segment_sales(star, fact)
+
+
 MEGA_KEYS = [
     "date_sk",
     "year",
