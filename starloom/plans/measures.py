@@ -109,9 +109,15 @@ def measures_by_region_year(star: Star, category: str = "Technology") -> DataFra
 
 
 _DRILL_MEASURES = ("total_sales", "total_quantity", "total_profit", "order_lines", "distinct_orders")
-_LEVELS = F.create_map(
-    F.lit(7), F.lit("year"), F.lit(3), F.lit("quarter"), F.lit(1), F.lit("month"), F.lit(0), F.lit("day")
-)
+# grouping_id of each drill level over rollup(year, quarter, month, date_value).
+_LEVEL_IDS = {7: "year", 3: "quarter", 1: "month", 0: "day"}
+
+
+def _level(gid: Column) -> Column:
+    out = None
+    for g, name in _LEVEL_IDS.items():
+        out = F.when(gid == g, F.lit(name)) if out is None else out.when(gid == g, F.lit(name))
+    return out
 
 
 def _drill(rows: DataFrame, d: Column) -> DataFrame:
@@ -129,7 +135,7 @@ def _drill(rows: DataFrame, d: Column) -> DataFrame:
         F.grouping_id().alias("_g"), *measure_columns(_DRILL_MEASURES)
     )
     return agg.where(F.col("_g") != 15).select(
-        _LEVELS[F.col("_g")].alias("level"),
+        _level(F.col("_g")).alias("level"),
         "year",
         "quarter",
         "month",
