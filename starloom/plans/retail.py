@@ -13,6 +13,7 @@ import hashlib
 import os
 import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -188,15 +189,31 @@ def build_star_tables(
     """
     tables: dict[str, DataFrame] = {}
     rows: dict[str, int] = {}
-    for spec in DIMENSIONS:
+
+    def one_dimension(spec: DimensionSpec) -> tuple[str, DataFrame, int]:
         dim, n = build_dimension(staging, spec, scratch=f"{scratch_root}/{spec.name}")
-        tables[spec.name] = write(spec.name, dim)
-        rows[spec.name] = n
-    tables["dim_date"] = write("dim_date", dim_date(staging))
-    rows["dim_date"] = tables["dim_date"].count()
+        return spec.name, write(spec.name, dim), n
+
+    def calendar() -> tuple[str, DataFrame, int]:
+        stored = write("dim_date", dim_date(staging))
+        return "dim_date", stored, stored.count()
+
+    # The dimensions are independent small jobs; submitting them together lets
+    # Spark run their stages side by side.
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS) + 1) as pool:
+        futures = [pool.submit(one_dimension, spec) for spec in DIMENSIONS] + [pool.submit(calendar)]
+        for f in futures:
+            name, df, n = f.result()
+            tables[name], rows[name] = df, n
     source = staging.distinct() if distinct else staging
     lines = fact_lines(source, tables, rows, broadcast_rows)
-    fact, n = dense_keys(lines, FACT_ORDER, "fact_sk", scratch=f"{scratch_root}/fact_order_item")
+    # Materialize the looked-up lines once, so ordering them for keys (which
+    # samples range bounds, then shuffles) reads stored rows instead of
+    # running the lookups twice.
+    lines_path = f"{scratch_root}/fact_lines"
+    lines.write.mode("errorifexists").parquet(lines_path)
+    stored_lines = staging.sparkSession.read.parquet(lines_path)
+    fact, n = dense_keys(stored_lines, FACT_ORDER, "fact_sk", scratch=f"{scratch_root}/fact_order_item")
     tables["fact_order_item"] = write("fact_order_item", fact)
     rows["fact_order_item"] = n
     return tables, rows
