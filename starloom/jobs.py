@@ -395,6 +395,12 @@ def fact_customer_versions(spark: SparkSession, input_dir: str) -> DataFrame:
     return customers.fact_customer_versions(order_extract(spark, input_dir), versions)
 
 
+def segment_sales_as_of_order(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sales by the segment each customer had on the order date, from the type 2 history."""
+    versions = scd2_customer(spark, input_dir)
+    return customers.segment_sales_as_of_order(order_extract(spark, input_dir), versions)
+
+
 def customer_current_segment_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     lines = customers.current_lines(order_extract(spark, input_dir))
     return customers.customer_current_segment_sales(lines, scd1_customer(spark, input_dir))
@@ -482,6 +488,11 @@ def write_fact_by_date(spark: SparkSession, input_dir: str) -> DataFrame:
     return warehouse.write_fact_by_date(star.fact, star["dim_date"], path)
 
 
+def dim_date_named(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Calendar over the order-date span with month and weekday names (weekday 1 = Sunday)."""
+    return calendars.dim_date_named_over(order_extract(spark, input_dir))
+
+
 def dim_date_padded(spark: SparkSession, input_dir: str) -> DataFrame:
     return calendars.dim_date_padded(order_extract(spark, input_dir))
 

@@ -64,6 +64,15 @@ def dim_date_fixed(spark: SparkSession, start: dt.date, end: dt.date, week: str
 def dim_date_named(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     """Calendar with month and weekday names (weekday 1 = Sunday); empty when start > end."""
     bounds = spark.range(1).select(F.lit(start).alias("lo"), F.lit(end).alias("hi"))
+    return _named(bounds)
+
+
+def dim_date_named_over(df: DataFrame, date_col: str = "order_date") -> DataFrame:
+    """The named calendar over the span of a date column."""
+    return _named(df.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")))
+
+
+def _named(bounds: DataFrame) -> DataFrame:
     d = F.col("date_value")
     return _days(bounds).select(
         (F.datediff(d, F.col("lo")) + 1).cast("bigint").alias("date_sk"),

@@ -86,6 +86,36 @@ def fact_customer_versions(staging: DataFrame, versions: DataFrame) -> DataFrame
     )
 
 
+def segment_sales_as_of_order(staging: DataFrame, versions: DataFrame) -> DataFrame:
+    """Sales by the segment each customer had on the order date (type 2 history).
+
+    Lines whose customer has no version on that day count under a null segment.
+    """
+    lines = staging.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select(
+        "row_id", "customer_id", "order_date", "sales"
+    )
+    dated = asof_lookup(
+        lines,
+        "customer_id",
+        F.col("order_date").cast("timestamp_ntz"),
+        versions,
+        "customer_id",
+        "effective_date",
+        "end_date",
+        "customer_sk",
+        "customer_version_sk",
+        version_order="customer_sk",
+    )
+    per_version = dated.groupBy("customer_version_sk").agg(
+        F.sum(F.col("sales").cast("decimal(18,4)")).alias("_s"), F.count(F.lit(1)).alias("_n")
+    )
+    segments = versions.select(F.col("customer_sk").alias("customer_version_sk"), "segment")
+    joined = per_version.join(segments, "customer_version_sk", "left")
+    return joined.groupBy("segment").agg(
+        money_total("_s").alias("total_sales"), F.sum("_n").cast("bigint").alias("order_lines")
+    )
+
+
 def customer_current_segment_sales(lines: DataFrame, scd1: DataFrame) -> DataFrame:
     """Sales of current order lines under each customer's current segment.
 
@@ -159,6 +189,17 @@ FROM order_extract s LEFT JOIN versions v
  AND (v.end_date IS NULL OR v.end_date > CAST(s.order_date AS TIMESTAMP))
 WHERE s.customer_id IS NOT NULL AND s.order_date IS NOT NULL"""
 )
+SEGMENT_SALES_AS_OF_ORDER_SQL = (
+    "WITH versions AS ("
+    + SCD2_CUSTOMER_SQL
+    + """)
+SELECT v.segment, CAST(SUM(CAST(s.sales AS DECIMAL(18,4))) AS DOUBLE) AS total_sales, CAST(COUNT(*) AS BIGINT) AS order_lines
+FROM order_extract s LEFT JOIN versions v
+  ON v.customer_id = s.customer_id AND v.effective_date <= CAST(s.order_date AS TIMESTAMP)
+ AND (v.end_date IS NULL OR v.end_date > CAST(s.order_date AS TIMESTAMP))
+WHERE s.customer_id IS NOT NULL AND s.order_date IS NOT NULL
+GROUP BY v.segment"""
+)
 CUSTOMER_CURRENT_SEGMENT_SALES_SQL = (
     "WITH lines AS ("
     + CURRENT_LINES_SQL

@@ -275,3 +275,12 @@ SELECT date_value, CAST(year(date_value) AS INTEGER) AS year, CAST(month(date_va
        monthname(date_value) AS month, CAST((month(date_value) + 2) // 3 AS INTEGER) AS quarter_no,
        'Qtr ' || CAST((month(date_value) + 2) // 3 AS VARCHAR) AS quarter, CAST(day(date_value) AS INTEGER) AS day
 FROM d"""
+DIM_DATE_NAMED_SQL = """
+WITH b AS (SELECT MIN(order_date) AS lo, MAX(order_date) AS hi FROM order_extract),
+d AS (SELECT lo, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date_value FROM b WHERE lo IS NOT NULL)
+SELECT CAST(date_diff('day', lo, date_value) + 1 AS BIGINT) AS date_sk, date_value,
+       CAST(year(date_value) AS INTEGER) AS year, CAST(quarter(date_value) AS INTEGER) AS quarter,
+       CAST(month(date_value) AS INTEGER) AS month, monthname(date_value) AS month_name,
+       CAST(day(date_value) AS INTEGER) AS day, CAST(dayofweek(date_value) + 1 AS INTEGER) AS weekday,
+       dayname(date_value) AS weekday_name
+FROM d"""

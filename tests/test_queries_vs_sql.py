@@ -102,6 +102,8 @@ CASES = {
     "update_large_quantity_sales": warehouse.UPDATE_LARGE_QUANTITY_SALES_SQL,
     "write_fact_by_date": warehouse.WRITE_FACT_BY_DATE_SQL,
     "dim_date_padded": warehouse.DIM_DATE_PADDED_SQL,
+    "dim_date_named": warehouse.DIM_DATE_NAMED_SQL,
+    "segment_sales_as_of_order": customers.SEGMENT_SALES_AS_OF_ORDER_SQL,
 }
 
 # The odd tables carry every query; the smallest scale re-checks the star and its cubes.
