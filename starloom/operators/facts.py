@@ -17,6 +17,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Upper bound on the estimated in-memory size of a broadcast dimension.
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Estimated in-memory size of a table: string bytes plus 8 bytes per other value and per row."""
+    from pyspark.sql import types as T
+
+    parts = [F.lit(16)]
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) + 8)
+        else:
+            parts.append(F.lit(8))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return int(df.agg(F.coalesce(F.sum(total.cast("long")), F.lit(0))).first()[0])
 
 
 @dataclass(frozen=True)
@@ -29,11 +47,17 @@ class Lookup:
     pairs: tuple[tuple[str, str], ...]  # (staging column, dimension column)
 
 
-def maybe_broadcast(dim: DataFrame, rows: int | None, broadcast_rows: int) -> DataFrame:
-    """Broadcast hint only for a dimension whose exact size is known and within the limit."""
-    if rows is not None and 0 <= rows <= broadcast_rows:
-        return F.broadcast(dim)
-    return dim
+def maybe_broadcast(
+    dim: DataFrame, rows: int | None, broadcast_rows: int, size: int | None = None
+) -> DataFrame:
+    """Broadcast hint only for a side whose row count is known and within the limit and whose
+    measured size, when known, is within DEFAULT_BROADCAST_BYTES.  Otherwise Spark decides from
+    its own statistics and falls back to a shuffle join."""
+    if rows is None or not 0 <= rows <= broadcast_rows:
+        return dim
+    if size is not None and size > DEFAULT_BROADCAST_BYTES:
+        return dim
+    return F.broadcast(dim)
 
 
 def lookup_join(
@@ -42,13 +66,14 @@ def lookup_join(
     lookup: Lookup,
     dim_rows: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    dim_size: int | None = None,
 ) -> DataFrame:
     """Inner equi-join on the lookup columns; adds ``lookup.fact_key``."""
     renamed = [(s, d, f"_lk_{lookup.fact_key}_{i}") for i, (s, d) in enumerate(lookup.pairs)]
     side = dim.select(
         F.col(lookup.key).alias(lookup.fact_key), *[F.col(d).alias(tmp) for _, d, tmp in renamed]
     )
-    side = maybe_broadcast(side, dim_rows, broadcast_rows)
+    side = maybe_broadcast(side, dim_rows, broadcast_rows, dim_size)
     cond = None
     for s, _, tmp in renamed:
         c = df[s] == side[tmp]
@@ -80,12 +105,14 @@ def swap_keys(
     lookups: Sequence[Lookup],
     dim_rows: dict[str, int] | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    dim_sizes: dict[str, int] | None = None,
 ) -> DataFrame:
     """Apply every lookup in turn; the result keeps staging columns plus the fact keys."""
     out = staging
     for lk in lookups:
         rows = (dim_rows or {}).get(lk.dimension)
-        out = lookup_join(out, dims[lk.dimension], lk, rows, broadcast_rows)
+        size = (dim_sizes or {}).get(lk.dimension)
+        out = lookup_join(out, dims[lk.dimension], lk, rows, broadcast_rows, size)
     return out
 
 

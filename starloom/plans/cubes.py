@@ -40,7 +40,7 @@ def star_join(star: Star, *dims: str, fact: DataFrame | None = None) -> DataFram
             side = side.withColumnRenamed(key, "_dim_key")
         else:
             side = side.withColumnRenamed(key, "_dim_key")
-        side = maybe_broadcast(side, star.rows.get(d), DEFAULT_BROADCAST_ROWS)
+        side = maybe_broadcast(side, star.rows.get(d), DEFAULT_BROADCAST_ROWS, star.sizes.get(d))
         out = out.join(side, out[fk] == side["_dim_key"]).drop("_dim_key")
     return out
 
@@ -57,7 +57,7 @@ def date_sales(star: Star) -> DataFrame:
 def cube0(star: Star) -> DataFrame:
     """Daily cube: totals per calendar day with its day, week, month, quarter and year."""
     daily = date_sales(star)
-    cal = maybe_broadcast(star["dim_date"], star.rows.get("dim_date"), DEFAULT_BROADCAST_ROWS)
+    cal = maybe_broadcast(star["dim_date"], star.rows.get("dim_date"), DEFAULT_BROADCAST_ROWS, star.sizes.get("dim_date"))
     return daily.join(cal, daily["order_date_sk"] == cal["date_sk"]).select(
         "date_value", "day", "week", "month", "quarter", "year", "total_qty", "total_sales"
     )
@@ -121,7 +121,8 @@ def customer_segment_sales(star: Star) -> DataFrame:
 def customer_segment_sales_over(star: Star, fact: DataFrame, dim_customer: DataFrame | None = None) -> DataFrame:
     """customer_segment_sales over another version of the fact or of the customer dimension."""
     if dim_customer is not None:
-        star = Star(star.staging, {**star.tables, "dim_customer": dim_customer}, star.rows, star.version, star.store)
+        tables = {**star.tables, "dim_customer": dim_customer}
+        star = Star(star.staging, tables, star.rows, star.version, star.store, star.sizes)
     return _segment_sales(star, fact)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import DecimalType
 
 from starloom.operators.calendars import dim_date
 from starloom.operators.dimensions import DimensionSpec, build_dimension
-from starloom.operators.facts import DEFAULT_BROADCAST_ROWS, Lookup, swap_keys
+from starloom.operators.facts import DEFAULT_BROADCAST_ROWS, Lookup, measured_bytes, swap_keys
 from starloom.operators.keys import dense_keys
 from starloom.sources.store import VersionedStore, new_version_id, shared_root
 from starloom.sources.tables import order_extract
@@ -135,9 +135,10 @@ def fact_lines(
     dims: dict[str, DataFrame],
     dim_rows: dict[str, int] | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    dim_sizes: dict[str, int] | None = None,
 ) -> DataFrame:
     """Order lines with surrogate keys, before fact keys are assigned."""
-    keyed = swap_keys(staging, dims, LOOKUPS, dim_rows, broadcast_rows)
+    keyed = swap_keys(staging, dims, LOOKUPS, dim_rows, broadcast_rows, dim_sizes)
     return keyed.select(
         "row_id",
         "order_id",
@@ -163,6 +164,7 @@ class Star:
     rows: dict[str, int] = field(default_factory=dict)
     version: str | None = None
     store: VersionedStore | None = None
+    sizes: dict[str, int] = field(default_factory=dict)
 
     @property
     def fact(self) -> DataFrame:
@@ -181,7 +183,7 @@ def build_star_tables(
     scratch_root: str,
     distinct: bool = False,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> tuple[dict[str, DataFrame], dict[str, int]]:
+) -> tuple[dict[str, DataFrame], dict[str, int], dict[str, int]]:
     """Build and write the five dimensions, then the fact from the stored dimensions.
 
     ``write(name, df)`` stores a table and returns it read back.  With
@@ -190,23 +192,26 @@ def build_star_tables(
     tables: dict[str, DataFrame] = {}
     rows: dict[str, int] = {}
 
-    def one_dimension(spec: DimensionSpec) -> tuple[str, DataFrame, int]:
+    sizes: dict[str, int] = {}
+
+    def one_dimension(spec: DimensionSpec) -> tuple[str, DataFrame, int, int]:
         dim, n = build_dimension(staging, spec, scratch=f"{scratch_root}/{spec.name}")
-        return spec.name, write(spec.name, dim), n
+        stored = write(spec.name, dim)
+        return spec.name, stored, n, measured_bytes(stored)
 
-    def calendar() -> tuple[str, DataFrame, int]:
+    def calendar() -> tuple[str, DataFrame, int, int]:
         stored = write("dim_date", dim_date(staging))
-        return "dim_date", stored, stored.count()
+        return "dim_date", stored, stored.count(), measured_bytes(stored)
 
     # The dimensions are independent small jobs; submitting them together lets
     # Spark run their stages side by side.
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS) + 1) as pool:
         futures = [pool.submit(one_dimension, spec) for spec in DIMENSIONS] + [pool.submit(calendar)]
         for f in futures:
-            name, df, n = f.result()
-            tables[name], rows[name] = df, n
+            name, df, n, size = f.result()
+            tables[name], rows[name], sizes[name] = df, n, size
     source = staging.distinct() if distinct else staging
-    lines = fact_lines(source, tables, rows, broadcast_rows)
+    lines = fact_lines(source, tables, rows, broadcast_rows, sizes)
     # Materialize the looked-up lines once, so ordering them for keys (which
     # samples range bounds, then shuffles) reads stored rows instead of
     # running the lookups twice.
@@ -216,7 +221,7 @@ def build_star_tables(
     fact, n = dense_keys(stored_lines, FACT_ORDER, "fact_sk", scratch=f"{scratch_root}/fact_order_item")
     tables["fact_order_item"] = write("fact_order_item", fact)
     rows["fact_order_item"] = n
-    return tables, rows
+    return tables, rows, sizes
 
 
 def full_reload(
@@ -243,10 +248,10 @@ def full_reload(
             raise RuntimeError(f"load stopped after writing {name}")
         return out
 
-    tables, rows = build_star_tables(
+    tables, rows, sizes = build_star_tables(
         staging, write, f"{store.root}/v={version}/_scratch", distinct=distinct
     )
-    star = Star(staging, tables, rows, version, store)
+    star = Star(staging, tables, rows, version, store, sizes)
     for name, make in (extras or {}).items():
         star.tables[name] = write(name, make(star))
     store.commit(version, written)
