@@ -67,38 +67,66 @@ def _as_text(c: str, dtype: T.DataType):
     return F.col(c).cast("string")
 
 
+def _distinct_text(c: str, dtype: T.DataType):
+    """A text form with one value per distinct value of the column (-0.0 and 0.0 are one value)."""
+    col = F.col(c)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+    if isinstance(dtype, T.BinaryType):
+        return F.base64(col)
+    return col.cast("string")
+
+
 def table_stats(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row, null and exact distinct counts, min and max as text, per table column."""
-    parts = []
+    """Row, null and exact distinct counts, min and max as text, per table column.
+
+    Counts, minima and maxima come from one aggregate per table.  Distinct
+    counts come from one narrow pass over (table, column, value) pairs, grouped
+    twice; partial aggregation removes repeated values before each shuffle.
+    """
+    basics, pairs = [], []
     for name, df in tables.items():
         fields = df.schema.fields
         aggs = [F.count(F.lit(1)).alias("__rows")]
         for i, f in enumerate(fields):
             aggs += [
                 F.count_if(F.col(f.name).isNull()).cast("bigint").alias(f"n{i}"),
-                F.count_distinct(F.col(f.name)).alias(f"d{i}"),
                 F.min(f.name).alias(f"lo{i}"),
                 F.max(f.name).alias(f"hi{i}"),
             ]
-        wide = df.agg(*aggs)
         entries = F.array(
             *[
                 F.struct(
                     F.lit(f.name).alias("column_name"),
                     F.col(f"n{i}").alias("null_count"),
-                    F.col(f"d{i}").alias("distinct_count"),
                     _as_text(f"lo{i}", f.dataType).alias("min_value"),
                     _as_text(f"hi{i}", f.dataType).alias("max_value"),
                 )
                 for i, f in enumerate(fields)
             ]
         )
-        parts.append(
-            wide.select(F.lit(name).alias("table_name"), F.col("__rows").alias("row_count"), F.inline(entries)).select(
-                "table_name", "column_name", "row_count", "null_count", "distinct_count", "min_value", "max_value"
-            )
+        basics.append(
+            df.agg(*aggs).select(F.lit(name).alias("table_name"), F.col("__rows").alias("row_count"), F.inline(entries))
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        values = F.array(
+            *[F.struct(F.lit(f.name).alias("c"), _distinct_text(f.name, f.dataType).alias("v")) for f in fields]
+        )
+        pairs.append(df.select(F.lit(name).alias("table_name"), F.inline(values)).where(F.col("v").isNotNull()))
+    base = basics[0]
+    for b in basics[1:]:
+        base = base.unionByName(b)
+    every = pairs[0]
+    for p in pairs[1:]:
+        every = every.unionByName(p)
+    distinct = (
+        every.select("table_name", "c", "v")
+        .distinct()
+        .groupBy("table_name", F.col("c").alias("column_name"))
+        .agg(F.count(F.lit(1)).alias("distinct_count"))
+    )
+    out = base.join(distinct, ["table_name", "column_name"], "left").withColumn(
+        "distinct_count", F.coalesce("distinct_count", F.lit(0)).cast("bigint")
+    )
+    return out.select(
+        "table_name", "column_name", "row_count", "null_count", "distinct_count", "min_value", "max_value"
+    )
