@@ -64,22 +64,14 @@ def build_dimension(
     return dense_keys(members, order, spec.key, start=start, scratch=scratch)
 
 
-def append_members(dim: DataFrame, new_members: DataFrame, key: str) -> DataFrame:
+def append_members(dim: DataFrame, new_members: DataFrame, key: str, scratch: str | None = None) -> DataFrame:
     """New members take the keys after the greatest existing one; existing keys never change.
 
-    New members are numbered in the order of their attribute columns.  The
-    greatest key is one aggregate value; the new members are expected to be a
-    small batch.
+    Members already present are skipped; new ones are numbered in the order of
+    their attribute columns, in parallel.
     """
     attrs = [c for c in dim.columns if c != key]
-    top = dim.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
-    fresh = new_members.select(*attrs).join(dim.select(*attrs), attrs, "left_anti")
-    from pyspark.sql import Window
-
-    numbered = fresh.crossJoin(F.broadcast(top)).withColumn(
-        key,
-        (F.col("_top") + F.row_number().over(Window.orderBy(*[F.col(a).asc_nulls_first() for a in attrs]))).cast(
-            "bigint"
-        ),
-    )
-    return dim.unionByName(numbered.select(key, *attrs))
+    top = dim.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    fresh = new_members.select(*attrs).distinct().join(dim.select(*attrs), attrs, "left_anti")
+    keyed, _ = dense_keys(fresh, attrs, key, start=int(top) + 1, scratch=scratch)
+    return dim.unionByName(keyed.select(key, *attrs))

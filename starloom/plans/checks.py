@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.money import rounded_total
 from starloom.operators import quality
+from starloom.operators.facts import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from starloom.operators.facts import lookup_rejects as lookup_rejects_of
 from starloom.operators.profiling import describe_columns, profile_lengths, table_stats
 from starloom.plans.retail import LOOKUP_KEYS, LOOKUPS, RELATIONSHIPS, RETAIL_STAR_SQL, STAR_TABLES, Star
@@ -79,24 +81,92 @@ def lookup_rejects(star: Star) -> DataFrame:
 
 
 def quality_suite(star: Star) -> DataFrame:
-    """One finding count and PASS/FAIL per post-load check."""
-
-    def fail(df: DataFrame, name: str) -> DataFrame:
-        findings = F.when(F.col("result") == "FAIL", 1).otherwise(0).cast("bigint")
-        return df.select(F.lit(name).alias("check_name"), findings.alias("findings"))
-
-    counts = [
-        fail(reconcile_rows(star), "reconcile_rows"),
-        fail(reconcile_totals(star), "reconcile_totals"),
-        quality.finding_count("duplicate_keys", check_duplicate_keys(star)),
-        check_null_keys(star).select(F.lit("null_keys").alias("check_name"), F.col("null_key_rows").alias("findings")),
-        quality.finding_count("orphans", check_orphans(star)),
-        quality.finding_count("ship_before_order", check_ship_before_order(star)),
-        quality.finding_count("non_positive_qty", check_positive_qty(star)),
-        quality.finding_count("discount_out_of_range", check_discount_range(star)),
-        quality.finding_count("lookup_rejects", lookup_rejects(star)),
-    ]
-    return quality.suite(counts)
+    """One finding count and PASS/FAIL per post-load check.
+
+    The fact is read once for all fact checks and staging once for the lookup
+    and reconciliation checks: each dimension contributes its key set through
+    a left join (broadcast within the checked size), and the findings are
+    conditional counts of one aggregate.  The result equals counting the rows
+    of each individual check.
+    """
+    fact = star.fact
+    orphan_terms = []
+    for _, fk, parent, pk in RELATIONSHIPS:
+        cols = [F.col(pk).alias(f"_k_{fk}")]
+        if parent == "dim_date":
+            cols.append(F.col("date_value").alias("_order_date"))
+        keys = maybe_broadcast(star[parent].select(*cols), star.rows.get(parent), DEFAULT_BROADCAST_ROWS,
+                               star.sizes.get(parent))
+        fact = fact.join(keys, fact[fk] == keys[f"_k_{fk}"], "left")
+        orphan_terms.append(F.count_if(F.col(f"_k_{fk}").isNull()))
+    orphans = orphan_terms[0]
+    for t in orphan_terms[1:]:
+        orphans = orphans + t
+    any_null = None
+    for fk in FACT_FOREIGN_KEYS:
+        c = F.col(fk).isNull()
+        any_null = c if any_null is None else any_null | c
+    fact_side = fact.agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        rounded_total("sales", 2).alias("fact_sales"),
+        F.count_if(any_null).alias("null_keys"),
+        orphans.alias("orphans"),
+        F.count_if(F.col("ship_date") < F.col("_order_date")).alias("ship_before_order"),
+        F.count_if(F.col("qty") <= 0).alias("non_positive_qty"),
+        F.count_if((F.col("discount") < 0) | (F.col("discount") > 1)).alias("discount_out_of_range"),
+    )
+    staging = star.staging
+    miss_terms = []
+    for i, lk in enumerate(LOOKUPS):
+        names = [f"_l{i}_{j}" for j in range(len(lk.pairs))]
+        keys = (
+            star[lk.dimension]
+            .select(*[F.col(d).alias(n) for (_, d), n in zip(lk.pairs, names)])
+            .distinct()
+            .withColumn(f"_hit{i}", F.lit(True))
+        )
+        keys = maybe_broadcast(keys, star.rows.get(lk.dimension), DEFAULT_BROADCAST_ROWS,
+                               star.sizes.get(lk.dimension))
+        cond = None
+        for (src, _), n in zip(lk.pairs, names):
+            c = staging[src] == keys[n]
+            cond = c if cond is None else cond & c
+        staging = staging.join(keys, cond, "left")
+        miss_terms.append(F.count_if(F.col(f"_hit{i}").isNull()))
+    misses = miss_terms[0]
+    for t in miss_terms[1:]:
+        misses = misses + t
+    staging_side = staging.agg(
+        F.count(F.lit(1)).alias("staging_rows"),
+        rounded_total("sales", 2).alias("staging_sales"),
+        misses.alias("lookup_rejects"),
+    )
+    duplicates = quality.finding_count("duplicate_keys", check_duplicate_keys(star)).select(
+        F.col("findings").alias("duplicate_keys")
+    )
+    # Each side is a single-row aggregate, so combining them pairs one row with one row.
+    both = fact_side.crossJoin(staging_side).crossJoin(duplicates)
+
+    def mismatch(a: str, b: str):
+        return F.when(F.col(a) == F.col(b), 0).otherwise(1)
+
+    rows = F.array(
+        *[
+            F.struct(F.lit(name).alias("check_name"), value.cast("bigint").alias("findings"))
+            for name, value in (
+                ("reconcile_rows", mismatch("staging_rows", "fact_rows")),
+                ("reconcile_totals", mismatch("staging_sales", "fact_sales")),
+                ("duplicate_keys", F.col("duplicate_keys")),
+                ("null_keys", F.col("null_keys")),
+                ("orphans", F.col("orphans")),
+                ("ship_before_order", F.col("ship_before_order")),
+                ("non_positive_qty", F.col("non_positive_qty")),
+                ("discount_out_of_range", F.col("discount_out_of_range")),
+                ("lookup_rejects", F.col("lookup_rejects")),
+            )
+        ]
+    )
+    return quality.suite([both.select(F.inline(rows))])
 
 
 def profile_staging_lengths(star_or_staging) -> DataFrame:
