@@ -230,6 +230,11 @@ def shipping_operations(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.shipping_operations(retail_star(spark, input_dir))
 
 
+def shipping_lead_times(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Days from order to shipment per ship mode."""
+    return reports.shipping_lead_times(retail_star(spark, input_dir))
+
+
 def category_ship_crosstab(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.category_ship_crosstab(retail_star(spark, input_dir))
 

@@ -104,3 +104,14 @@ def dim_date_padded(df: DataFrame, date_col: str = "order_date") -> DataFrame:
         F.concat(F.lit("Qtr "), quarter_no.cast("string")).alias("quarter"),
         F.dayofmonth(d).alias("day"),
     )
+
+
+def date_role_join(df: DataFrame, col: str, calendar: DataFrame, prefix: str) -> DataFrame:
+    """Attach a calendar to any date or timestamp column of ``df`` (a role such as ship date).
+
+    Time of day is ignored; calendar columns are prefixed so that several roles
+    can be attached to one table.  Rows whose date is outside the calendar keep
+    null calendar columns.
+    """
+    cal = calendar.select(*[F.col(c).alias(f"{prefix}_{c}") for c in calendar.columns])
+    return df.join(cal, F.to_date(F.col(col)) == F.col(f"{prefix}_date_value"), "left")

@@ -138,6 +138,19 @@ def shipping_operations(star: Star) -> DataFrame:
     return star_join(star, "dim_ship_mode").groupBy("ship_mode").agg(*[MEASURES[n]().alias(n) for n in names])
 
 
+def shipping_lead_times(star: Star) -> DataFrame:
+    """Days from order to shipment per ship mode: lines, average, least and greatest, early shipments."""
+    rows = star_join(star, "dim_ship_mode", "dim_date").where(F.col("ship_date").isNotNull())
+    days = F.datediff("ship_date", "date_value")
+    return rows.groupBy("ship_mode").agg(
+        F.count(F.lit(1)).alias("order_lines"),
+        mean_of(days).alias("avg_days"),
+        F.min(days).alias("min_days"),
+        F.max(days).alias("max_days"),
+        F.count_if(days < 0).alias("shipped_before_order"),
+    )
+
+
 # The four ship modes shown as crosstab columns: (value, column name).
 SHIP_MODE_COLUMNS = [
     ("Standard Class", "standard_class"),
@@ -245,3 +258,12 @@ SELECT 'category' AS breakdown, p.product_category AS member, CAST(NULL AS INTEG
 UNION ALL SELECT 'sub_category', p.product_sub_category, NULL, NULL, {_P}, NULL, NULL, {_AVGD} FROM {_PD}
   GROUP BY p.product_sub_category
 UNION ALL SELECT 'month', NULL, d.year, d.month, {_P}, NULL, NULL, NULL FROM {_PD} GROUP BY d.year, d.month"""
+SHIPPING_LEAD_TIMES_SQL = RETAIL_STAR_SQL + """
+SELECT m.ship_mode, CAST(COUNT(*) AS BIGINT) AS order_lines,
+       CAST(SUM(date_diff('day', d.date_value, f.ship_date)) AS DOUBLE) / COUNT(*) AS avg_days,
+       CAST(MIN(date_diff('day', d.date_value, f.ship_date)) AS INTEGER) AS min_days,
+       CAST(MAX(date_diff('day', d.date_value, f.ship_date)) AS INTEGER) AS max_days,
+       CAST(COUNT(*) FILTER (WHERE f.ship_date < d.date_value) AS BIGINT) AS shipped_before_order
+FROM fact_order_item f JOIN dim_ship_mode m ON f.ship_mode_sk = m.ship_mode_sk
+JOIN dim_date d ON f.order_date_sk = d.date_sk
+WHERE f.ship_date IS NOT NULL GROUP BY m.ship_mode"""

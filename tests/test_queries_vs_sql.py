@@ -104,6 +104,7 @@ CASES = {
     "dim_date_padded": warehouse.DIM_DATE_PADDED_SQL,
     "dim_date_named": warehouse.DIM_DATE_NAMED_SQL,
     "segment_sales_as_of_order": customers.SEGMENT_SALES_AS_OF_ORDER_SQL,
+    "shipping_lead_times": reports.SHIPPING_LEAD_TIMES_SQL,
 }
 
 # The odd tables carry every query; the smallest scale re-checks the star and its cubes.
