@@ -81,22 +81,58 @@ def lookup_join(
     return df.join(side, cond, "inner").drop(*[tmp for _, _, tmp in renamed])
 
 
+def mark_lookups(
+    staging: DataFrame,
+    dims: dict[str, DataFrame],
+    lookups: Sequence[Lookup],
+    dim_rows: dict[str, int] | None = None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    dim_sizes: dict[str, int] | None = None,
+) -> DataFrame:
+    """Staging with one boolean ``_hit<i>`` per lookup: whether the row finds a member.
+
+    Each dimension contributes its distinct lookup keys through a left join, so
+    every lookup is tested in the same pass over staging.
+    """
+    out = staging
+    for i, lk in enumerate(lookups):
+        names = [f"_l{i}_{j}" for j in range(len(lk.pairs))]
+        keys = (
+            dims[lk.dimension]
+            .select(*[F.col(d).alias(n) for (_, d), n in zip(lk.pairs, names)])
+            .distinct()
+            .withColumn(f"_hit{i}", F.lit(True))
+        )
+        keys = maybe_broadcast(
+            keys, (dim_rows or {}).get(lk.dimension), broadcast_rows, (dim_sizes or {}).get(lk.dimension)
+        )
+        cond = None
+        for (src, _), n in zip(lk.pairs, names):
+            c = out[src] == keys[n]
+            cond = c if cond is None else cond & c
+        out = out.join(keys, cond, "left").drop(*names)
+        out = out.withColumn(f"_hit{i}", F.coalesce(F.col(f"_hit{i}"), F.lit(False)))
+    return out
+
+
 def lookup_rejects(
     staging: DataFrame,
     dims: dict[str, DataFrame],
     lookups: Sequence[Lookup],
     carry: Sequence[str] = ("row_id", "file_name"),
+    dim_rows: dict[str, int] | None = None,
+    dim_sizes: dict[str, int] | None = None,
 ) -> DataFrame:
-    """One row per (staging row, dimension whose lookup fails); a null lookup part always fails."""
-    parts = []
-    for lk in lookups:
-        side = dims[lk.dimension].select(*[F.col(d).alias(s) for s, d in lk.pairs]).distinct()
-        missed = staging.join(side, [s for s, _ in lk.pairs], "left_anti")
-        parts.append(missed.select(*carry, F.lit(lk.dimension).alias("dimension")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per (staging row, dimension whose lookup fails); a null lookup part always fails.
+
+    All lookups are tested in one pass over staging.
+    """
+    marked = mark_lookups(staging.select(*carry, *{s for lk in lookups for s, _ in lk.pairs}), dims, lookups,
+                          dim_rows, DEFAULT_BROADCAST_ROWS, dim_sizes)
+    failing = F.array_compact(
+        F.array(*[F.when(~F.col(f"_hit{i}"), F.lit(lk.dimension)) for i, lk in enumerate(lookups)])
+    )
+    return marked.select(*carry, F.explode(failing).alias("dimension"))
 
 
 def swap_keys(

@@ -92,15 +92,37 @@ def check_null_keys(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     return fact.agg(F.count_if(any_null).cast("bigint").alias("null_key_rows"))
 
 
-def check_orphans(fact: DataFrame, dims: dict[str, DataFrame], relationships) -> DataFrame:
-    """Fact rows whose foreign key is null or has no parent member, per key."""
-    parts = []
+def mark_parents(
+    fact: DataFrame,
+    dims: dict[str, DataFrame],
+    relationships,
+    rows: dict[str, int] | None = None,
+    sizes: dict[str, int] | None = None,
+) -> DataFrame:
+    """The fact with one boolean ``_has_<fk>`` per relationship: whether the key finds its parent.
+
+    All relationships are tested in one pass over the fact; each parent key set
+    is broadcast within its checked size.
+    """
+    from starloom.operators.facts import DEFAULT_BROADCAST_ROWS, maybe_broadcast
+
+    out = fact
     for _, fk, parent, pk in relationships:
-        keys = dims[parent].select(F.col(pk).alias(fk))
-        parts.append(
-            fact.join(keys, fk, "left_anti").select(F.lit(f"orphan_{fk}").alias("check_name"), "fact_sk", "row_id")
-        )
-    return _union(parts)
+        keys = dims[parent].select(F.col(pk).alias(f"_p_{fk}")).withColumn(f"_has_{fk}", F.lit(True))
+        keys = maybe_broadcast(keys, (rows or {}).get(parent), DEFAULT_BROADCAST_ROWS, (sizes or {}).get(parent))
+        out = out.join(keys, out[fk] == keys[f"_p_{fk}"], "left").drop(f"_p_{fk}")
+        out = out.withColumn(f"_has_{fk}", F.coalesce(F.col(f"_has_{fk}"), F.lit(False)))
+    return out
+
+
+def check_orphans(fact: DataFrame, dims: dict[str, DataFrame], relationships, rows=None, sizes=None) -> DataFrame:
+    """Fact rows whose foreign key is null or has no parent member, one row per failing key."""
+    marked = mark_parents(fact.select("fact_sk", "row_id", *[r[1] for r in relationships]), dims, relationships,
+                          rows, sizes)
+    failing = F.array_compact(
+        F.array(*[F.when(~F.col(f"_has_{fk}"), F.lit(f"orphan_{fk}")) for _, fk, _, _ in relationships])
+    )
+    return marked.select(F.explode(failing).alias("check_name"), "fact_sk", "row_id")
 
 
 def check_ship_before_order(fact: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -125,22 +147,22 @@ def check_discount_range(fact: DataFrame) -> DataFrame:
     )
 
 
-def check_constraints(fact: DataFrame, dims: dict[str, DataFrame], relationships) -> DataFrame:
+def check_constraints(fact: DataFrame, dims: dict[str, DataFrame], relationships, rows=None, sizes=None) -> DataFrame:
     """One row per fact-to-dimension relationship with its orphan count and whether it holds."""
-    parts = []
-    for name, fk, parent, pk in relationships:
-        keys = dims[parent].select(F.col(pk).alias(fk))
-        parts.append(
-            fact.join(keys, fk, "left_anti")
-            .agg(F.count(F.lit(1)).alias("orphan_rows"))
-            .select(
+    marked = mark_parents(fact.select(*[r[1] for r in relationships]), dims, relationships, rows, sizes)
+    counts = marked.agg(*[F.count_if(~F.col(f"_has_{fk}")).alias(fk) for _, fk, _, _ in relationships])
+    entries = F.array(
+        *[
+            F.struct(
                 F.lit(name).alias("constraint_name"),
                 F.lit(fk).alias("child_column"),
                 F.lit(parent).alias("parent_table"),
-                "orphan_rows",
+                F.col(fk).alias("orphan_rows"),
             )
-        )
-    return _union(parts).withColumn("holds", F.col("orphan_rows") == 0)
+            for name, fk, parent, _ in relationships
+        ]
+    )
+    return counts.select(F.inline(entries)).withColumn("holds", F.col("orphan_rows") == 0)
 
 
 def finding_count(name: str, findings: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from starloom.functions.money import rounded_total
 from starloom.operators import quality
 from starloom.operators.facts import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from starloom.operators.facts import lookup_rejects as lookup_rejects_of
+from starloom.operators.facts import mark_lookups
 from starloom.operators.profiling import describe_columns, profile_lengths, table_stats
 from starloom.plans.retail import LOOKUP_KEYS, LOOKUPS, RELATIONSHIPS, RETAIL_STAR_SQL, STAR_TABLES, Star
 
@@ -56,7 +57,7 @@ def check_null_keys(star: Star) -> DataFrame:
 
 
 def check_orphans(star: Star) -> DataFrame:
-    return quality.check_orphans(star.fact, star.tables, RELATIONSHIPS)
+    return quality.check_orphans(star.fact, star.tables, RELATIONSHIPS, star.rows, star.sizes)
 
 
 def check_ship_before_order(star: Star) -> DataFrame:
@@ -72,12 +73,12 @@ def check_discount_range(star: Star) -> DataFrame:
 
 
 def check_constraints(star: Star) -> DataFrame:
-    return quality.check_constraints(star.fact, star.tables, RELATIONSHIPS)
+    return quality.check_constraints(star.fact, star.tables, RELATIONSHIPS, star.rows, star.sizes)
 
 
 def lookup_rejects(star: Star) -> DataFrame:
     """Staging rows the fact load drops, one row per failing dimension."""
-    return lookup_rejects_of(star.staging, star.tables, LOOKUPS)
+    return lookup_rejects_of(star.staging, star.tables, LOOKUPS, dim_rows=star.rows, dim_sizes=star.sizes)
 
 
 def quality_suite(star: Star) -> DataFrame:
@@ -89,19 +90,14 @@ def quality_suite(star: Star) -> DataFrame:
     conditional counts of one aggregate.  The result equals counting the rows
     of each individual check.
     """
-    fact = star.fact
-    orphan_terms = []
-    for _, fk, parent, pk in RELATIONSHIPS:
-        cols = [F.col(pk).alias(f"_k_{fk}")]
-        if parent == "dim_date":
-            cols.append(F.col("date_value").alias("_order_date"))
-        keys = maybe_broadcast(star[parent].select(*cols), star.rows.get(parent), DEFAULT_BROADCAST_ROWS,
-                               star.sizes.get(parent))
-        fact = fact.join(keys, fact[fk] == keys[f"_k_{fk}"], "left")
-        orphan_terms.append(F.count_if(F.col(f"_k_{fk}").isNull()))
-    orphans = orphan_terms[0]
-    for t in orphan_terms[1:]:
-        orphans = orphans + t
+    cal = star["dim_date"].select(F.col("date_sk").alias("_order_date_sk"), F.col("date_value").alias("_order_date"))
+    cal = maybe_broadcast(cal, star.rows.get("dim_date"), DEFAULT_BROADCAST_ROWS, star.sizes.get("dim_date"))
+    fact = quality.mark_parents(star.fact, star.tables, RELATIONSHIPS, star.rows, star.sizes)
+    fact = fact.join(cal, fact["order_date_sk"] == cal["_order_date_sk"], "left")
+    orphans = None
+    for _, fk, _, _ in RELATIONSHIPS:
+        t = F.count_if(~F.col(f"_has_{fk}"))
+        orphans = t if orphans is None else orphans + t
     any_null = None
     for fk in FACT_FOREIGN_KEYS:
         c = F.col(fk).isNull()
@@ -115,27 +111,11 @@ def quality_suite(star: Star) -> DataFrame:
         F.count_if(F.col("qty") <= 0).alias("non_positive_qty"),
         F.count_if((F.col("discount") < 0) | (F.col("discount") > 1)).alias("discount_out_of_range"),
     )
-    staging = star.staging
-    miss_terms = []
-    for i, lk in enumerate(LOOKUPS):
-        names = [f"_l{i}_{j}" for j in range(len(lk.pairs))]
-        keys = (
-            star[lk.dimension]
-            .select(*[F.col(d).alias(n) for (_, d), n in zip(lk.pairs, names)])
-            .distinct()
-            .withColumn(f"_hit{i}", F.lit(True))
-        )
-        keys = maybe_broadcast(keys, star.rows.get(lk.dimension), DEFAULT_BROADCAST_ROWS,
-                               star.sizes.get(lk.dimension))
-        cond = None
-        for (src, _), n in zip(lk.pairs, names):
-            c = staging[src] == keys[n]
-            cond = c if cond is None else cond & c
-        staging = staging.join(keys, cond, "left")
-        miss_terms.append(F.count_if(F.col(f"_hit{i}").isNull()))
-    misses = miss_terms[0]
-    for t in miss_terms[1:]:
-        misses = misses + t
+    staging = mark_lookups(star.staging, star.tables, LOOKUPS, star.rows, DEFAULT_BROADCAST_ROWS, star.sizes)
+    misses = None
+    for i in range(len(LOOKUPS)):
+        t = F.count_if(~F.col(f"_hit{i}"))
+        misses = t if misses is None else misses + t
     staging_side = staging.agg(
         F.count(F.lit(1)).alias("staging_rows"),
         rounded_total("sales", 2).alias("staging_sales"),

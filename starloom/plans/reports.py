@@ -82,24 +82,34 @@ def executive_summary(
 
 
 def customer_volume(star: Star) -> DataFrame:
-    """Order and line counts, members per segment and category, orders by category and ship mode."""
+    """Order and line counts, members per segment and category, orders by category and ship mode.
+
+    The two fact breakdowns come from one grouping-sets pass over the fact;
+    member counts are counted on the dimensions.
+    """
     null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
-    fact = star.fact
-    total = fact.agg(
-        F.count_distinct("order_id").alias("distinct_orders"), F.count(F.lit(1)).alias("order_lines")
-    ).select(F.lit("total").alias("breakdown"), null_s.alias("member1"), null_s.alias("member2"),
-             "distinct_orders", "order_lines", null_l.alias("members"))
+    rows = star_join(star, "dim_product", "dim_ship_mode")
+    sets = [("total", []), ("category_ship_mode", ["product_category", "ship_mode"])]
+    facts = _labelled(
+        rows,
+        sets,
+        ["product_category", "ship_mode"],
+        [F.count_distinct("order_id").alias("distinct_orders"), F.count(F.lit(1)).alias("order_lines")],
+    ).select(
+        "breakdown",
+        F.col("product_category").alias("member1"),
+        F.col("ship_mode").alias("member2"),
+        "distinct_orders",
+        "order_lines",
+        null_l.alias("members"),
+    )
     segment = star["dim_customer"].groupBy("customer_segment").agg(F.count(F.lit(1)).alias("members")).select(
         F.lit("segment").alias("breakdown"), F.col("customer_segment").alias("member1"), null_s.alias("member2"),
         null_l.alias("distinct_orders"), null_l.alias("order_lines"), "members")
     category = star["dim_product"].groupBy("product_category").agg(F.count(F.lit(1)).alias("members")).select(
         F.lit("category").alias("breakdown"), F.col("product_category").alias("member1"), null_s.alias("member2"),
         null_l.alias("distinct_orders"), null_l.alias("order_lines"), "members")
-    pairs = star_join(star, "dim_product", "dim_ship_mode").groupBy("product_category", "ship_mode").agg(
-        F.count_distinct("order_id").alias("distinct_orders"), F.count(F.lit(1)).alias("order_lines")
-    ).select(F.lit("category_ship_mode").alias("breakdown"), F.col("product_category").alias("member1"),
-             F.col("ship_mode").alias("member2"), "distinct_orders", "order_lines", null_l.alias("members"))
-    return total.unionByName(segment).unionByName(category).unionByName(pairs)
+    return facts.unionByName(segment).unionByName(category)
 
 
 def sales_trends(star: Star) -> DataFrame:

@@ -37,6 +37,7 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 CHECKS_SCHEMA = T.StructType(
     [
         T.StructField("check_name", T.StringType()),
@@ -74,14 +75,14 @@ def extract_batch_writer(spark: SparkSession, root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
-        seen = log.read("staging", STAGED_SCHEMA).select("file_name").unionByName(
-            log.read("quarantine", QUARANTINE_SCHEMA).select("file_name")
-        ).distinct()
-        fresh = batch.join(seen, "file_name", "left_anti")
+        # One row per file already loaded, so this stays small as staging grows.
+        seen = log.read("files", FILES_SCHEMA)
+        fresh = batch.join(F.broadcast(seen), "file_name", "left_anti")
         parsed = parse_lines(fresh)
-        paths = {t: log.new_path(t, batch_id) for t in ("staging", "quarantine", "checks")}
+        paths = {t: log.new_path(t, batch_id) for t in ("staging", "quarantine", "checks", "files")}
         parsed.persist()
         try:
+            fresh.select("file_name").distinct().write.parquet(paths["files"])
             loaded_rows(parsed).write.parquet(paths["staging"])
             rejected_lines(parsed).write.parquet(paths["quarantine"])
             staged = spark.read.parquet(paths["staging"])
