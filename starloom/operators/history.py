@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from starloom.operators.facts import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from starloom.operators.keys import dense_keys
+from starloom.sources.literal import literal_rows
 from starloom.sources.store import shared_root
 
 
@@ -167,7 +168,7 @@ def asof_lookup(
             i += 1
         carry_rows.append((p, carried))
     carry_schema = T.StructType([T.StructField("_part", T.LongType()), T.StructField("_carry", ver_schema)])
-    carry = spark.createDataFrame(carry_rows, carry_schema)
+    carry = literal_rows(spark, carry_rows, carry_schema)
     w = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
     current = F.last(F.col("_ver"), ignorenulls=True).over(w)
     walked = tagged.withColumn("_cur", current).where(F.col("_kind") == 1)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.sources.literal import literal_rows
 from starloom.sources.store import shared_root
 
 _POSITION_BITS = 33
@@ -69,7 +70,7 @@ def dense_keys(
     schema = T.StructType(
         [T.StructField("_sl_part", T.LongType(), False), T.StructField("_sl_off", T.LongType(), False)]
     )
-    offset_df = spark.createDataFrame(offsets, schema)
+    offset_df = literal_rows(spark, offsets, schema)
     key = (
         F.col("_sl_off") + F.col("_sl_pos").bitwiseAND(F.lit(_POSITION_MASK)) + F.lit(start)
     ).cast("bigint")

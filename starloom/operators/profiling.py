@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from starloom.functions.text import text_length
 from starloom.operators.keys import dense_keys
+from starloom.sources.literal import literal_rows
 
 
 def profile_lengths(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -57,8 +58,15 @@ def describe_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> DataF
         for name, df in tables.items()
         for i, field in enumerate(df.schema.fields)
     ]
-    schema = "table_name string, ordinal int, column_name string, data_type string"
-    return spark.createDataFrame(rows, schema)
+    schema = T.StructType(
+        [
+            T.StructField("table_name", T.StringType()),
+            T.StructField("ordinal", T.IntegerType()),
+            T.StructField("column_name", T.StringType()),
+            T.StructField("data_type", T.StringType()),
+        ]
+    )
+    return literal_rows(spark, rows, schema)
 
 
 def _as_text(c: str, dtype: T.DataType):

@@ -35,17 +35,14 @@ def star_join(star: Star, *dims: str, fact: DataFrame | None = None) -> DataFram
     for d in dims:
         fk = DIM_FACT_KEY[d]
         key = FACT_KEYS[fk][1]
-        side = star[d]
-        if key == fk:
-            side = side.withColumnRenamed(key, "_dim_key")
-        else:
-            side = side.withColumnRenamed(key, "_dim_key")
+        side = star[d].withColumnRenamed(key, "_dim_key")
         side = maybe_broadcast(side, star.rows.get(d), DEFAULT_BROADCAST_ROWS, star.sizes.get(d))
         out = out.join(side, out[fk] == side["_dim_key"]).drop("_dim_key")
     return out
 
 
-def totals(*keys, qty: str = "qty") -> list:
+def totals(qty: str = "qty") -> list:
+    """total_qty and exact total_sales."""
     return [F.sum(qty).cast("bigint").alias("total_qty"), money_total("sales").alias("total_sales")]
 
 

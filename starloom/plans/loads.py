@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from starloom.operators.history import latest_per_key, merge_latest
 from starloom.plans.customers import LINE_VERSION_ORDER
+from starloom.sources.literal import literal_rows
 from starloom.sources.store import VersionedStore, new_version_id
 
 # Columns that must be non-null for a landed line to pass every dimension lookup.
@@ -61,7 +62,7 @@ class CurrentLines:
             return None
 
     def _record_mark(self, mark: dt.datetime) -> None:
-        self.spark.createDataFrame([(mark, dt.datetime.now())], _MARK_SCHEMA).coalesce(1).write.mode(
+        literal_rows(self.spark, [(mark, dt.datetime.now())], _MARK_SCHEMA).coalesce(1).write.mode(
             "append"
         ).parquet(self.mark_path)
 
@@ -105,7 +106,7 @@ class CurrentLines:
             after = stats["top"]
             self._record_mark(after)
         row = (load_id, stats["n"], stats["n"] - stats["bad"], stats["bad"], before, after, dt.datetime.now())
-        self.spark.createDataFrame([row], _AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
+        literal_rows(self.spark, [row], _AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
         return self.current()
 
 

@@ -10,6 +10,7 @@ from starloom.functions.money import money_total, ratio
 from starloom.operators.facts import conditional_update
 from starloom.plans import cubes
 from starloom.plans.retail import RETAIL_STAR_SQL, STAR_TABLES, Star, full_reload
+from starloom.sources.literal import literal_rows
 from starloom.sources.store import VersionedStore, new_version_id
 
 
@@ -66,7 +67,7 @@ def append_member(dim_path: str, spark: SparkSession, member: dict, key: str) ->
     dim = spark.read.parquet(dim_path)
     top = dim.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
     attrs = [c for c in dim.columns if c != key]
-    row = spark.createDataFrame([tuple(member[a] for a in attrs)], dim.select(*attrs).schema)
+    row = literal_rows(spark, [tuple(member[a] for a in attrs)], dim.select(*attrs).schema)
     new = row.crossJoin(top).select((F.col("_top") + 1).cast("bigint").alias(key), *attrs)
     new.write.mode("append").parquet(dim_path)
     return spark.read.parquet(dim_path)

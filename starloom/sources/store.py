@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from starloom.sources.literal import literal_rows
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType(), False),
@@ -70,7 +72,7 @@ class VersionedStore:
 
     def _commit(self, version: str, names: list[str]) -> None:
         row = [(version, datetime.now(), names)]
-        self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        literal_rows(self.spark, row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.commits_path
         )
 

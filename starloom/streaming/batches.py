@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from starloom.sources.literal import literal_rows
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType(), False),
@@ -51,7 +53,7 @@ class BatchLog:
     def commit(self, batch_id: int, paths: dict[str, str]) -> None:
         now = dt.datetime.now()
         rows = [(batch_id, t, p, now) for t, p in paths.items()]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        literal_rows(self.spark, rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     def paths(self, table: str) -> list[str]:
         log = self._log()
@@ -63,5 +65,5 @@ class BatchLog:
         """Every committed batch output of ``table`` (one path per batch)."""
         paths = self.paths(table)
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)

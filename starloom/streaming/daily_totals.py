@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from starloom.functions.money import MONEY
 from starloom.operators.history import latest_per_key
+from starloom.sources.literal import literal_rows
 from starloom.streaming.batches import BatchLog
 
 DAILY_SCHEMA = T.StructType(
@@ -76,7 +77,7 @@ def _latest_daily(spark: SparkSession, log: BatchLog) -> DataFrame:
     """The daily table written by the latest committed batch (one row per day)."""
     paths = log.paths("daily")
     if not paths:
-        return spark.createDataFrame([], DAILY_SCHEMA)
+        return literal_rows(spark, [], DAILY_SCHEMA)
     latest = max(paths, key=lambda p: int(p.rsplit("batch=", 1)[1].split("-", 1)[0]))
     return spark.read.schema(DAILY_SCHEMA).parquet(latest)
 
