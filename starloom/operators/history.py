@@ -4,8 +4,8 @@ and as-of lookups of the version valid at a time.
 All of them avoid gathering one key's rows into one task, since a single key
 (a large customer account) may hold a large share of the data:
 
-* ``latest_per_key`` is a ``max`` over a struct, so partial aggregation
-  collapses a hot key before the shuffle.
+* ``latest_per_key`` keeps the best row per key with ``row_number() = 1``,
+  which Spark limits per key inside each task before the shuffle.
 * ``scd2_versions`` compares each change with the previous one through a
   join on dense global sequence numbers instead of a window per key.
 * ``asof_lookup`` sorts events and versions together by range partitioning
@@ -30,14 +30,18 @@ from starloom.sources.store import shared_root
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the row greatest in ``order`` (nulls count as smallest)."""
+    """One row per key: the row greatest in ``order`` (nulls count as smallest).
+
+    Written as ``row_number() = 1`` so that Spark limits each key to its best
+    row inside every map task before the shuffle; a key holding a large share
+    of the rows therefore sends at most one row per task.  The remaining
+    columns break ties, so the pick does not depend on row order.
+    """
     key, order = list(key), list(order)
-    rest = [c for c in df.columns if c not in key]
-    packed = F.struct(
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.struct(*[F.col(c) for c in rest]).alias("_row")
-    )
-    picked = df.groupBy(*key).agg(F.max(packed).alias("_w"))
-    return picked.select(*key, *[F.col("_w._row").getField(c).alias(c) for c in rest]).select(*df.columns)
+    rest = [c for c in df.columns if c not in key and c not in order]
+    ranking = [F.col(c).desc_nulls_last() for c in order + rest]
+    w = Window.partitionBy(*key).orderBy(*ranking)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def merge_latest(
