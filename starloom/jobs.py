@@ -391,8 +391,8 @@ def scd1_customer(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def scd2_customer(spark: SparkSession, input_dir: str) -> DataFrame:
-    updates = read_table(spark, input_dir, "customer_updates")
-    return _stored(spark, "dim_customer_scd2", customers.scd2_customer(updates))
+    """Dated customer versions from the change feed, stored once per application and input."""
+    return customers.stored_versions(spark, input_dir, scratch_dir(spark, "customer_history"))
 
 
 def fact_customer_versions(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -156,21 +156,17 @@ def asof_lookup(
         .parquet(path)
     )
     tagged = spark.read.parquet(path).withColumn("_part", F.shiftright("_pos", 33))
-    # The last version of each partition, one row per partition.
-    lasts = (
-        tagged.where(F.col("_kind") == 0)
-        .groupBy("_part")
-        .agg(F.max_by("_ver", "_pos").alias("_last"))
-        .collect()
+    # The last version of each partition (null when it holds none), one row per partition.
+    last_version_pos = F.when(F.col("_kind") == 0, F.col("_pos"))
+    lasts = sorted(
+        (int(r["_part"]), r["_last"])
+        for r in tagged.groupBy("_part").agg(F.max_by("_ver", last_version_pos).alias("_last")).collect()
     )
-    lasts = sorted((int(r["_part"]), r["_last"]) for r in lasts)
-    parts = [int(r[0]) for r in tagged.select("_part").distinct().collect()]
-    carry_rows, carried, i = [], None, 0
-    for p in sorted(parts):
-        while i < len(lasts) and lasts[i][0] < p:
-            carried = lasts[i][1]
-            i += 1
+    carry_rows, carried = [], None
+    for p, last in lasts:
         carry_rows.append((p, carried))
+        if last is not None:
+            carried = last
     carry_schema = T.StructType([T.StructField("_part", T.LongType()), T.StructField("_carry", ver_schema)])
     carry = literal_rows(spark, carry_rows, carry_schema)
     w = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,14 +102,25 @@ def build_sales_model(sales: DataFrame, store) -> Star:
     def write(name: str, df: DataFrame) -> None:
         tables[name] = store.write(version, name, df)
 
-    for spec in (DIM_SALES_CHANNEL, DIM_SALES_REGION):
-        dim, rows[spec.name] = build_dimension(sales, spec, scratch=f"{scratch}/{spec.name}")
-        write(spec.name, dim)
+    def keyed(spec: DimensionSpec):
+        dim, n = build_dimension(sales, spec, scratch=f"{scratch}/{spec.name}")
+        return spec.name, store.write(version, spec.name, dim), n
+
+    def natural(spec: DimensionSpec):
+        dim, _ = build_dimension(sales, spec)
+        return spec.name, store.write(version, spec.name, dim), None
+
+    # The four independent dimensions are built side by side; countries need regions.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = [pool.submit(keyed, DIM_SALES_CHANNEL), pool.submit(keyed, DIM_SALES_REGION),
+                   pool.submit(natural, DIM_SALES_CUSTOMER), pool.submit(natural, DIM_SALES_PRODUCT)]
+        for f in futures:
+            name, df, n = f.result()
+            tables[name] = df
+            if n is not None:
+                rows[name] = n
     country, rows["dim_sales_country"] = dim_sales_country(sales, tables["dim_sales_region"], f"{scratch}/country")
     write("dim_sales_country", country)
-    for spec in (DIM_SALES_CUSTOMER, DIM_SALES_PRODUCT):
-        dim, _ = build_dimension(sales, spec)
-        write(spec.name, dim)
     fact, rows["fact_channel_sale"] = fact_channel_sale(sales, tables, rows, f"{scratch}/fact")
     write("fact_channel_sale", fact)
     store.commit(version, list(tables))

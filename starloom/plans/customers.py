@@ -3,15 +3,18 @@ the customer version of each order line, and sales by current segment."""
 
 from __future__ import annotations
 
+import os
+import threading
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import money_total
 from starloom.operators.history import asof_lookup, latest_per_key, scd2_versions
 from starloom.operators.keys import dense_keys
 from starloom.sources.store import shared_root
+from starloom.sources.tables import read_table
 
 # Order of versions of one order line: later landing wins, then the greater file name.
 LINE_VERSION_ORDER = ["landed_at", "file_name"]
@@ -59,6 +62,23 @@ def scd1_customer(staging: DataFrame, dim_customer: DataFrame, updates: DataFram
     return known.select(*cols).unionByName(fresh.select(*cols))
 
 
+_VERSIONS: dict[tuple[str, str], DataFrame] = {}
+_LOCK = threading.Lock()
+
+
+def stored_versions(spark: SparkSession, input_dir: str, root: str) -> DataFrame:
+    """The type 2 customer dimension over ``<input_dir>/customer_updates``, written once per application."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(input_dir))
+    with _LOCK:
+        versions = _VERSIONS.get(key)
+        if versions is None:
+            path = f"{root}/dim_customer_versions"
+            scd2_customer(read_table(spark, input_dir, "customer_updates")).write.mode("errorifexists").parquet(path)
+            versions = spark.read.parquet(path)
+            _VERSIONS[key] = versions
+        return versions
+
+
 def scd2_customer(updates: DataFrame) -> DataFrame:
     """Dated customer versions: one per real change of a tracked attribute."""
     out = scd2_versions(updates, "customer_id", TRACKED, "changed_at", "change_id", sk="customer_sk")

@@ -16,6 +16,7 @@ bad_date, bad_number.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,8 +156,11 @@ def land(lines: DataFrame, staging_path: str, quarantine_path: str, kind: str |
     """Parse once, write the typed staging table and the quarantine, and read both back."""
     if kind is not None:
         lines = lines.where(F.col("file_name").endswith(f".{kind}"))
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     spark = lines.sparkSession
-    loaded_rows(parsed).write.mode("errorifexists").parquet(staging_path)
-    rejected_lines(parsed).write.mode("errorifexists").parquet(quarantine_path)
+    try:
+        loaded_rows(parsed).write.mode("errorifexists").parquet(staging_path)
+        rejected_lines(parsed).write.mode("errorifexists").parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(staging_path), spark.read.parquet(quarantine_path)
