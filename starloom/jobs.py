@@ -235,6 +235,21 @@ def shipping_lead_times(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.shipping_lead_times(retail_star(spark, input_dir))
 
 
+def discount_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lines, sales, profit and margin at each discount level."""
+    return reports.discount_impact(retail_star(spark, input_dir))
+
+
+def monthly_margin_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sales, profit and margin per order month."""
+    return reports.monthly_margin_trend(retail_star(spark, input_dir))
+
+
+def loss_making_products(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Products whose total profit is negative."""
+    return reports.loss_making_products(retail_star(spark, input_dir))
+
+
 def category_ship_crosstab(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.category_ship_crosstab(retail_star(spark, input_dir))
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.money import mean_of, money_total
+from starloom.functions.money import mean_of, money_total, ratio
 from starloom.plans.cubes import star_join
 from starloom.plans.measures import MEASURES, filtered_fact
 from starloom.plans.retail import RETAIL_STAR_SQL, Star
@@ -161,6 +161,35 @@ def shipping_lead_times(star: Star) -> DataFrame:
     )
 
 
+def discount_impact(star: Star) -> DataFrame:
+    """Lines, sales, profit and margin at each two-place discount level: the discount-margin trade-off."""
+    names = ["order_lines", "total_sales", "total_profit", "profit_margin"]
+    return star.fact.groupBy("discount").agg(*[MEASURES[n]().alias(n) for n in names])
+
+
+def monthly_margin_trend(star: Star) -> DataFrame:
+    """Sales, profit and margin per order month, to follow margin over time."""
+    names = ["total_sales", "total_profit", "profit_margin"]
+    return star_join(star, "dim_date").groupBy("year", "month").agg(*[MEASURES[n]().alias(n) for n in names])
+
+
+def loss_making_products(star: Star) -> DataFrame:
+    """Product members whose total profit is below zero, with their sales, profit and margin.
+
+    The fact is totalled per product key first, so only the per-product totals
+    meet the product dimension.
+    """
+    per_product = star.fact.groupBy("product_sk").agg(
+        MEASURES["total_sales"]().alias("total_sales"), MEASURES["total_profit"]().alias("total_profit")
+    )
+    losers = per_product.where(F.col("total_profit") < 0)
+    dims = star["dim_product"]
+    return losers.join(dims, "product_sk").select(
+        "product_sk", "product_id", "product_name", "product_category", "product_sub_category",
+        "total_sales", "total_profit", ratio("total_profit", "total_sales").alias("profit_margin"),
+    )
+
+
 # The four ship modes shown as crosstab columns: (value, column name).
 SHIP_MODE_COLUMNS = [
     ("Standard Class", "standard_class"),
@@ -277,3 +306,16 @@ SELECT m.ship_mode, CAST(COUNT(*) AS BIGINT) AS order_lines,
 FROM fact_order_item f JOIN dim_ship_mode m ON f.ship_mode_sk = m.ship_mode_sk
 JOIN dim_date d ON f.order_date_sk = d.date_sk
 WHERE f.ship_date IS NOT NULL GROUP BY m.ship_mode"""
+DISCOUNT_IMPACT_SQL = RETAIL_STAR_SQL + f"""
+SELECT f.discount, CAST(COUNT(*) AS BIGINT) AS order_lines, {_S} AS total_sales, {_P} AS total_profit,
+       {_MARGIN} AS profit_margin
+FROM fact_order_item f GROUP BY f.discount"""
+MONTHLY_MARGIN_TREND_SQL = RETAIL_STAR_SQL + f"""
+SELECT d.year, d.month, {_S} AS total_sales, {_P} AS total_profit, {_MARGIN} AS profit_margin
+FROM fact_order_item f JOIN dim_date d ON f.order_date_sk = d.date_sk GROUP BY d.year, d.month"""
+LOSS_MAKING_PRODUCTS_SQL = RETAIL_STAR_SQL + f"""
+SELECT p.product_sk, p.product_id, p.product_name, p.product_category, p.product_sub_category,
+       {_S} AS total_sales, {_P} AS total_profit, {_MARGIN} AS profit_margin
+FROM fact_order_item f JOIN dim_product p ON f.product_sk = p.product_sk
+GROUP BY p.product_sk, p.product_id, p.product_name, p.product_category, p.product_sub_category
+HAVING SUM(CAST(f.profit AS DECIMAL(18,4))) < 0"""

@@ -105,6 +105,9 @@ CASES = {
     "dim_date_named": warehouse.DIM_DATE_NAMED_SQL,
     "segment_sales_as_of_order": customers.SEGMENT_SALES_AS_OF_ORDER_SQL,
     "shipping_lead_times": reports.SHIPPING_LEAD_TIMES_SQL,
+    "discount_impact": reports.DISCOUNT_IMPACT_SQL,
+    "monthly_margin_trend": reports.MONTHLY_MARGIN_TREND_SQL,
+    "loss_making_products": reports.LOSS_MAKING_PRODUCTS_SQL,
 }
 
 # The odd tables carry every query; the smallest scale re-checks the star and its cubes.
