@@ -9,7 +9,6 @@ it, with no change to them.
 
 from __future__ import annotations
 
-import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,7 +20,7 @@ from starloom.operators.facts import Lookup, swap_keys
 from starloom.operators.keys import dense_keys
 from starloom.plans.retail import Star, store_for
 from starloom.sources.store import new_version_id
-from starloom.sources.tables import read_table
+from starloom.sources.tables import input_key, read_table
 
 DIM_SALES_CHANNEL = DimensionSpec(
     name="dim_sales_channel",
@@ -133,7 +132,7 @@ _LOCK = threading.Lock()
 
 def sales_model(spark: SparkSession, input_dir: str) -> Star:
     """The second model over ``<input_dir>/channel_sales.parquet``, built once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(input_dir))
+    key = (spark.sparkContext.applicationId, input_key(input_dir))
     with _LOCK:
         model = _MODELS.get(key)
         if model is None:

@@ -3,7 +3,6 @@ the customer version of each order line, and sales by current segment."""
 
 from __future__ import annotations
 
-import os
 import threading
 import uuid
 
@@ -14,7 +13,7 @@ from starloom.functions.money import money_total
 from starloom.operators.history import asof_lookup, latest_per_key, scd2_versions
 from starloom.operators.keys import dense_keys
 from starloom.sources.store import shared_root
-from starloom.sources.tables import read_table
+from starloom.sources.tables import input_key, read_table
 
 # Order of versions of one order line: later landing wins, then the greater file name.
 LINE_VERSION_ORDER = ["landed_at", "file_name"]
@@ -68,7 +67,7 @@ _LOCK = threading.Lock()
 
 def stored_versions(spark: SparkSession, input_dir: str, root: str) -> DataFrame:
     """The type 2 customer dimension over ``<input_dir>/customer_updates``, written once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(input_dir))
+    key = (spark.sparkContext.applicationId, input_key(input_dir))
     with _LOCK:
         versions = _VERSIONS.get(key)
         if versions is None:

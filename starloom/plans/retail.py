@@ -10,7 +10,6 @@ and serves the stored tables to every report.
 from __future__ import annotations
 
 import hashlib
-import os
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -26,7 +25,7 @@ from starloom.operators.dimensions import DimensionSpec, build_dimension
 from starloom.operators.facts import DEFAULT_BROADCAST_ROWS, Lookup, measured_bytes, swap_keys
 from starloom.operators.keys import dense_keys
 from starloom.sources.store import VersionedStore, new_version_id, shared_root
-from starloom.sources.tables import order_extract
+from starloom.sources.tables import input_key, order_extract
 
 DIM_SHIP_MODE = DimensionSpec(
     name="dim_ship_mode",
@@ -271,14 +270,14 @@ _LOCK = threading.Lock()
 
 def store_for(spark: SparkSession, input_dir: str, kind: str = "star") -> VersionedStore:
     """The store of one input folder under the shared folder of this application."""
-    tag = hashlib.sha1(os.path.abspath(input_dir).encode()).hexdigest()[:16]
+    tag = hashlib.sha1(input_key(input_dir).encode()).hexdigest()[:16]
     app = spark.sparkContext.applicationId
     return VersionedStore(spark, f"{shared_root(spark)}/starloom/{app}/{kind}_{tag}")
 
 
 def retail_star(spark: SparkSession, input_dir: str) -> Star:
     """The retail star over ``<input_dir>/order_extract.parquet``, built once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(input_dir), "star")
+    key = (spark.sparkContext.applicationId, input_key(input_dir), "star")
     with _LOCK:
         star = _STARS.get(key)
         if star is None:
@@ -289,7 +288,7 @@ def retail_star(spark: SparkSession, input_dir: str) -> Star:
 
 def retail_star_distinct(spark: SparkSession, input_dir: str) -> Star:
     """The star whose fact counts exact duplicate staging rows once."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(input_dir), "distinct")
+    key = (spark.sparkContext.applicationId, input_key(input_dir), "distinct")
     with _LOCK:
         star = _STARS.get(key)
         if star is None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -36,6 +38,12 @@ STAGING_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in STAGING_FIE
 LANDING_COLUMNS = ["file_name", "landed_at"]
 
 
+def input_key(directory: str) -> str:
+    """A stable name for an input folder: URIs as given, local paths made absolute."""
+    directory = directory.rstrip("/")
+    return directory if "://" in directory or directory.startswith("file:") else os.path.abspath(directory)
+
+
 def read_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
     """Read one landed table ``<directory>/<name>.parquet``."""
     return spark.read.parquet(f"{directory.rstrip('/')}/{name}.parquet")
