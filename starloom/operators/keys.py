@@ -5,7 +5,8 @@ rows are range-partitioned on the order columns and sorted inside each
 partition; ``monotonically_increasing_id`` then encodes (partition, position).
 The tagged rows are written once to a scratch table in the shared folder,
 because range bounds are sampled and could differ if the plan were evaluated
-again.  Per-partition row counts (one row per partition, so bounded by the
+again.  Inputs whose measured row count is small are numbered by one ordered
+window instead, which is cheaper and equally exact.  Per-partition row counts (one row per partition, so bounded by the
 partition count, never by the data) give each partition its starting offset,
 and key = offset + position + start.  Rows with equal order values always land
 in the same partition, so the keys do not depend on how the input was split.
@@ -16,7 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,33 +32,48 @@ def _order_columns(order_by: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
+# Inputs with at most this many rows are numbered by one ordered window: the
+# row count is measured first, so the single task handles a known, small set.
+SMALL_ROWS = 100_000
+
+
 def dense_keys(
     df: DataFrame,
     order_by: Sequence[Column | str],
     name: str,
     start: int = 1,
     scratch: str | None = None,
+    stored: bool = False,
+    small_rows: int = SMALL_ROWS,
 ) -> tuple[DataFrame, int]:
     """Add a BIGINT column ``name`` numbering rows start, start+1, ... in ``order_by`` order.
 
     Returns the keyed frame (first column ``name``) and its exact row count.
     ``order_by`` entries are column names (ascending, nulls first) or sort
     expressions.  Rows that tie on every order column get consecutive keys in an
-    unspecified order.  ``scratch`` is a new folder for the tagged rows; by
-    default one is made under the session's shared checkpoint folder.
+    unspecified order.  ``scratch`` is a new folder for intermediate rows; by
+    default one is made under the session's shared checkpoint folder.  Pass
+    ``stored=True`` when ``df`` is already a read of stored rows.
     """
     spark = df.sparkSession
     order = _order_columns(order_by)
     cols = df.columns
     scratch = scratch or f"{shared_root(spark)}/starloom_keys/{uuid.uuid4().hex}"
+    if not stored:
+        df.write.mode("errorifexists").parquet(f"{scratch}/input")
+        df = spark.read.parquet(f"{scratch}/input")
+    total = df.count()
+    if total <= small_rows:
+        numbered = (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)).cast("bigint")
+        return df.select(numbered.alias(name), *[F.col(c) for c in cols]), total
     (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_sl_pos", F.monotonically_increasing_id())
         .write.mode("errorifexists")
-        .parquet(scratch)
+        .parquet(f"{scratch}/tagged")
     )
-    tagged = spark.read.parquet(scratch)
+    tagged = spark.read.parquet(f"{scratch}/tagged")
     part = F.shiftright(F.col("_sl_pos"), _POSITION_BITS)
     counts = sorted(
         (r[0], r[1])

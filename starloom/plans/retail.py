@@ -217,7 +217,7 @@ def build_star_tables(
     lines_path = f"{scratch_root}/fact_lines"
     lines.write.mode("errorifexists").parquet(lines_path)
     stored_lines = staging.sparkSession.read.parquet(lines_path)
-    fact, n = dense_keys(stored_lines, FACT_ORDER, "fact_sk", scratch=f"{scratch_root}/fact_order_item")
+    fact, n = dense_keys(stored_lines, FACT_ORDER, "fact_sk", scratch=f"{scratch_root}/fact_order_item", stored=True)
     tables["fact_order_item"] = write("fact_order_item", fact)
     rows["fact_order_item"] = n
     return tables, rows, sizes
