@@ -473,7 +473,8 @@ def full_reload_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def publish_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
     """Publish staging and the star in the 'staging' and 'dw' namespaces, with the cubes as views."""
-    return warehouse.publish(spark, retail_star(spark, input_dir), scratch_dir(spark, "catalog"))
+    staging_path = f"{input_dir.rstrip('/')}/order_extract.parquet"
+    return warehouse.publish(spark, retail_star(spark, input_dir), scratch_dir(spark, "catalog"), staging_path)
 
 
 def materialize_mega_cube(spark: SparkSession, input_dir: str) -> DataFrame:

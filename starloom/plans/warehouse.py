@@ -84,14 +84,16 @@ def update_fact(fact: DataFrame, store: VersionedStore, condition, assignments:
 def write_fact_by_date(fact: DataFrame, calendar: DataFrame, path: str) -> DataFrame:
     """Store the fact partitioned by order year and month, rows sorted by order date in each file.
 
-    Range partitioning on the date key spreads a busy month over several
-    tasks instead of sending a whole month to one.
+    Range partitioning on (date key, fact key) spreads a busy month, or even
+    a single busy day, over several tasks instead of sending it to one.
     """
     cal = calendar.select(
         F.col("date_sk").alias("order_date_sk"), F.col("year").alias("order_year"), F.col("month").alias("order_month")
     )
-    laid = fact.join(F.broadcast(cal), "order_date_sk").repartitionByRange("order_date_sk").sortWithinPartitions(
-        "order_date_sk", "fact_sk"
+    laid = (
+        fact.join(F.broadcast(cal), "order_date_sk")
+        .repartitionByRange("order_date_sk", "fact_sk")
+        .sortWithinPartitions("order_date_sk", "fact_sk")
     )
     laid.select(*fact.columns, "order_year", "order_month").write.mode("errorifexists").partitionBy(
         "order_year", "order_month"
@@ -154,22 +156,41 @@ def _drop_object(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP {kind} {_q(name)}")
 
 
-def publish(spark: SparkSession, star: Star, root: str, staging_ns: str = "staging", dw_ns: str = "dw") -> DataFrame:
+def publish(
+    spark: SparkSession,
+    star: Star,
+    root: str,
+    staging_path: str | None = None,
+    staging_ns: str = "staging",
+    dw_ns: str = "dw",
+) -> DataFrame:
     """Publish staging and the star as catalog tables in two namespaces and register the cubes as views.
 
-    Tables are external tables over files written under ``root``; republishing
-    drops and recreates objects of the same name (dropping an external table
-    leaves its files alone).  Returns namespace, object_name, object_type and
-    the rows each object yields.
+    Tables are external tables over files that are already stored: the star's
+    committed version and the staging files at ``staging_path``; nothing is
+    copied.  A table with no stored files (a star built in memory) is written
+    once under ``root``.  Republishing drops and recreates objects of the same
+    name; dropping an external table leaves its files alone.  Returns
+    namespace, object_name, object_type and the rows each object yields.
     """
     version = new_version_id()
     objects: list[tuple[str, str, str]] = []
     for ns in (staging_ns, dw_ns):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(ns)} LOCATION '{root}/{ns}.db'")
-    tables = {(staging_ns, "order_extract"): star.staging, **{(dw_ns, t): star[t] for t in STAR_TABLES}}
-    for (ns, name), df in tables.items():
+
+    def location(ns: str, name: str, df: DataFrame, stored: str | None) -> str:
+        if stored:
+            return stored
         path = f"{root}/{ns}.db/{name}/v={version}"
         df.write.mode("errorifexists").parquet(path)
+        return path
+
+    stored_star = star.store is not None and star.version is not None
+    tables = [(staging_ns, "order_extract", star.staging, staging_path)] + [
+        (dw_ns, t, star[t], star.store.table_path(star.version, t) if stored_star else None) for t in STAR_TABLES
+    ]
+    for ns, name, df, stored in tables:
+        path = location(ns, name, df, stored)
         _drop_object(spark, f"{ns}.{name}")
         spark.catalog.createTable(f"{ns}.{name}", path=path, source="parquet")
         objects.append((ns, name, "table"))
@@ -199,7 +220,7 @@ def build_from_files(spark: SparkSession, lines: DataFrame, root: str) -> DataFr
 
     staging, rejected = land(lines, f"{root}/staging", f"{root}/quarantine")
     star = full_reload(staging, VersionedStore(spark, f"{root}/star"))
-    publish(spark, star, f"{root}/catalog")
+    publish(spark, star, f"{root}/catalog", staging_path=f"{root}/staging")
     quality_suite(star).write.mode("errorifexists").parquet(f"{root}/quality_suite")
     objects = {"staging": staging, "quarantine": rejected, **{t: star[t] for t in STAR_TABLES}}
     parts = [
