@@ -332,9 +332,10 @@ def describe_columns(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def table_stats(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Statistics of the six star tables, stored next to them and read back."""
-    path = scratch_dir(spark, "table_stats")
-    checks.star_stats(retail_star(spark, input_dir)).write.parquet(path)
+    """Statistics of the six star tables, stored with the star's version for later planning."""
+    star = retail_star(spark, input_dir)
+    path = f"{star.store.root}/v={star.version}/_stats/{new_version_id()}"
+    checks.star_stats(star).write.parquet(path)
     return spark.read.parquet(path)
 
 

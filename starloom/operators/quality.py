@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from starloom.functions.money import rounded_total
 from starloom.functions.text import natural_key_text
 
-# Row counts the reference build states for its sample extract.
-REFERENCE_ROW_COUNTS = {
+# Default expected row counts: those of the classic 9,994-line sample order extract.
+SAMPLE_ROW_COUNTS = {
     "staging": 9994,
     "dim_ship_mode": 4,
     "dim_geog": 632,

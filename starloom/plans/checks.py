@@ -37,7 +37,7 @@ STAGING_TEXT_COLUMNS = [
 
 def check_row_counts(star: Star, expected: dict[str, int] | None = None) -> DataFrame:
     tables = {"staging": star.staging, **{t: star[t] for t in STAR_TABLES}}
-    return quality.check_row_counts(tables, expected or quality.REFERENCE_ROW_COUNTS)
+    return quality.check_row_counts(tables, expected or quality.SAMPLE_ROW_COUNTS)
 
 
 def reconcile_rows(star: Star) -> DataFrame:
@@ -167,7 +167,7 @@ _ROWS_SQL = "CAST(COUNT(*) AS BIGINT)"
 CHECK_ROW_COUNTS_SQL = RETAIL_STAR_SQL + ", counts AS (" + " UNION ALL ".join(
     f"SELECT '{name}' AS object_name, CAST({exp} AS BIGINT) AS expected_rows, {_ROWS_SQL} AS actual_rows "
     f"FROM {'order_extract' if name == 'staging' else name}"
-    for name, exp in quality.REFERENCE_ROW_COUNTS.items()
+    for name, exp in quality.SAMPLE_ROW_COUNTS.items()
 ) + """)
 SELECT *, CASE WHEN expected_rows = actual_rows THEN 'PASS' ELSE 'FAIL' END AS result FROM counts"""
 RECONCILE_ROWS_SQL = RETAIL_STAR_SQL + """

@@ -1,4 +1,4 @@
-"""A plain-Python reading of raw extract lines, used as the reference for the Spark parser."""
+"""A plain-Python reading of raw extract lines: the expected answer for the Spark parser."""
 
 from __future__ import annotations
 
