@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from starloom.functions.dates import week_iso, week_us
-from starloom.functions.money import MONEY, exact_sum, mean_of, money_total, rounded_total
+from starloom.functions.money import MONEY, exact_sum, mean_of, money_total, ratio, rounded_total
 from starloom.operators.facts import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from starloom.plans.retail import RETAIL_STAR_SQL, Star
 
@@ -190,12 +190,46 @@ def cube3_from_staging(staging: DataFrame) -> DataFrame:
     return staging.groupBy("category", F.year("order_date").alias("year")).agg(*totals(qty="quantity"))
 
 
+# Measures that cannot be rolled up from a coarser cube's values.
+NON_ADDITIVE = ("distinct_orders", "approx_orders")
+
+
+def reaggregate(
+    cube: DataFrame,
+    keys: list[str],
+    counts: tuple[str, ...] = (),
+    money: tuple[str, ...] = (),
+    weighted: dict[str, str] | None = None,
+    ratios: dict[str, tuple[str, str]] | None = None,
+) -> DataFrame:
+    """Roll a stored cube up to coarser ``keys``.
+
+    ``counts`` are summed as integers and ``money`` exactly; each
+    ``weighted`` mean is re-weighted by its count column over rows where the
+    mean exists; ``ratios`` are recomputed from the rolled-up numerator and
+    denominator.  Distinct counts do not add up across groups and are refused.
+    """
+    weighted, ratios = weighted or {}, ratios or {}
+    asked = set(counts) | set(money) | set(weighted)
+    refused = sorted(asked & set(NON_ADDITIVE))
+    if refused:
+        raise ValueError(f"cannot roll up non-additive measures: {refused}")
+    aggs = [F.sum(c).cast("bigint").alias(c) for c in counts] + [money_total(c).alias(c) for c in money]
+    for mean, weight in weighted.items():
+        has = F.col(mean).isNotNull()
+        aggs.append(F.sum(F.when(has, (F.col(mean) * F.col(weight)).cast("decimal(30,12)"))).cast("double").alias(f"_w_{mean}"))
+        aggs.append(F.sum(F.when(has, F.col(weight))).cast("double").alias(f"_n_{mean}"))
+    out = cube.groupBy(*keys).agg(*aggs)
+    for mean in weighted:
+        out = out.withColumn(mean, ratio(f"_w_{mean}", f"_n_{mean}")).drop(f"_w_{mean}", f"_n_{mean}")
+    for name, (num, den) in ratios.items():
+        out = out.withColumn(name, ratio(num, den))
+    return out
+
+
 def cube3_from_cube2(cube2_rows: DataFrame) -> DataFrame:
     """cube3 rolled up from the weekly cube; sales re-summed exactly."""
-    return cube2_rows.groupBy("product_category", "year").agg(
-        F.sum("total_qty").cast("bigint").alias("total_qty"),
-        money_total("total_sales").alias("total_sales"),
-    )
+    return reaggregate(cube2_rows, ["product_category", "year"], counts=("total_qty",), money=("total_sales",))
 
 
 def yearly_from_cube0(cube0_rows: DataFrame) -> DataFrame:

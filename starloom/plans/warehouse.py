@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.money import money_total, ratio
 from starloom.operators.facts import conditional_update
 from starloom.plans import cubes
 from starloom.plans.retail import RETAIL_STAR_SQL, STAR_TABLES, Star, full_reload
@@ -40,25 +39,17 @@ def rollup_mega_cube(mega: DataFrame) -> DataFrame:
     recomputed from the rolled-up totals.  Distinct counts do not roll up and
     are not offered.
     """
-    has_avg = F.col("avg_discount").isNotNull()
-    weighted = F.when(has_avg, (F.col("avg_discount") * F.col("transaction_count")).cast("decimal(30,12)"))
-    agg = mega.groupBy("region", "year").agg(
-        money_total("total_sales").alias("total_sales"),
-        F.sum("total_qty").cast("bigint").alias("total_qty"),
-        money_total("total_profit").alias("total_profit"),
-        F.sum("transaction_count").cast("bigint").alias("transaction_count"),
-        F.sum(weighted).cast("double").alias("_w"),
-        F.sum(F.when(has_avg, F.col("transaction_count"))).cast("double").alias("_n"),
+    out = cubes.reaggregate(
+        mega,
+        ["region", "year"],
+        counts=("total_qty", "transaction_count"),
+        money=("total_sales", "total_profit"),
+        weighted={"avg_discount": "transaction_count"},
+        ratios={"profit_margin": ("total_profit", "total_sales")},
     )
-    return agg.select(
-        "region",
-        "year",
-        "total_sales",
-        "total_qty",
-        "total_profit",
-        "transaction_count",
-        ratio("_w", "_n").alias("avg_discount"),
-        ratio("total_profit", "total_sales").alias("profit_margin"),
+    return out.select(
+        "region", "year", "total_sales", "total_qty", "total_profit", "transaction_count", "avg_discount",
+        "profit_margin",
     )
 
 

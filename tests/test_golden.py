@@ -175,3 +175,11 @@ def test_reload_is_repeatable(spark):
     assert a.version != b.version
     for t in a.tables:
         assert sorted(map(tuple, a[t].collect())) == sorted(map(tuple, b[t].collect()))
+
+
+def test_roll_ups_refuse_distinct_counts(star):
+    fine = measures.evaluate(star, ("total_sales", "distinct_orders"), by=("region", "year"))
+    with pytest.raises(ValueError):
+        cubes.reaggregate(fine, ["region"], counts=("distinct_orders",))
+    coarse = {r["region"]: r["total_sales"] for r in cubes.reaggregate(fine, ["region"], money=("total_sales",)).collect()}
+    assert coarse == {"East": 500.5, "West": 0.0, "South": 400.0}
