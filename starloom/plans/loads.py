@@ -9,6 +9,7 @@ records are small append-only tables next to it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +41,16 @@ _AUDIT_SCHEMA = T.StructType(
 
 
 class CurrentLines:
-    """A current-lines table (one row per row_id) with its mark and audit tables."""
+    """A current-lines table (one row per row_id) with its mark and audit tables.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``clock`` gives the time written on mark and audit records; pass a fixed
+    function to make repeated loads write identical records.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, clock: Callable[[], dt.datetime] = dt.datetime.now):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.clock = clock
         self.store = VersionedStore(spark, f"{self.root}/current_lines")
 
     @property
@@ -62,7 +68,7 @@ class CurrentLines:
             return None
 
     def _record_mark(self, mark: dt.datetime) -> None:
-        literal_rows(self.spark, [(mark, dt.datetime.now())], _MARK_SCHEMA).coalesce(1).write.mode(
+        literal_rows(self.spark, [(mark, self.clock())], _MARK_SCHEMA).coalesce(1).write.mode(
             "append"
         ).parquet(self.mark_path)
 
@@ -105,7 +111,7 @@ class CurrentLines:
             self.store.commit(load_id, ["lines"])
             after = stats["top"]
             self._record_mark(after)
-        row = (load_id, stats["n"], stats["n"] - stats["bad"], stats["bad"], before, after, dt.datetime.now())
+        row = (load_id, stats["n"], stats["n"] - stats["bad"], stats["bad"], before, after, self.clock())
         literal_rows(self.spark, [row], _AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
         return self.current()
 

@@ -128,3 +128,12 @@ def test_hot_customer_versions_split_across_partitions(spark):
         t = dt.datetime.combine(r["order_date"], dt.time())
         hit = [v["customer_sk"] for v in vs if v["effective_date"] <= t and (v["end_date"] is None or v["end_date"] > t)]
         assert by_row[r["row_id"]] == (hit[0] if hit else None)
+
+
+def test_fixed_clock_repeats_records(spark, odd_dir):
+    landed = read_table(spark, odd_dir, "order_extract")
+    at = dt.datetime(2025, 1, 1, 6, 0)
+    table = CurrentLines(spark, scratch_dir(spark, "clock_test"), clock=lambda: at)
+    table.initialize(landed, dt.datetime(2024, 7, 1))
+    table.load(landed)
+    assert {r["recorded_at"] for r in table.audit().collect()} == {at}
