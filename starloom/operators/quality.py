@@ -51,18 +51,29 @@ def check_row_counts(tables: dict[str, DataFrame], expected: dict[str, int]) ->
     return _union(parts).withColumn("result", _pass_fail(F.col("expected_rows") == F.col("actual_rows")))
 
 
+def _sides(staging: DataFrame, fact: DataFrame, col: str | None = None) -> DataFrame:
+    """Staging and fact stacked into one frame with a side flag (and one value column)."""
+    value = [F.col(col).alias("_v")] if col else []
+    return staging.select(F.lit(True).alias("_staging"), *value).unionByName(
+        fact.select(F.lit(False).alias("_staging"), *value)
+    )
+
+
 def reconcile_rows(staging: DataFrame, fact: DataFrame) -> DataFrame:
-    """staging_rows, fact_rows and PASS when they are equal; always one row."""
-    s = staging.agg(F.count(F.lit(1)).alias("staging_rows"))
-    f = fact.agg(F.count(F.lit(1)).alias("fact_rows"))
-    return s.crossJoin(f).withColumn("result", _pass_fail(F.col("staging_rows") == F.col("fact_rows")))
+    """staging_rows, fact_rows and PASS when they are equal; always one row, from one aggregate."""
+    both = _sides(staging, fact).agg(
+        F.count_if(F.col("_staging")).alias("staging_rows"), F.count_if(~F.col("_staging")).alias("fact_rows")
+    )
+    return both.withColumn("result", _pass_fail(F.col("staging_rows") == F.col("fact_rows")))
 
 
 def reconcile_totals(staging: DataFrame, fact: DataFrame, col: str = "sales") -> DataFrame:
     """Exact totals rounded to cents on both sides; PASS only when equal (a null fails)."""
-    s = staging.agg(rounded_total(col, 2).alias(f"staging_{col}"))
-    f = fact.agg(rounded_total(col, 2).alias(f"fact_{col}"))
-    return s.crossJoin(f).withColumn("result", _pass_fail(F.col(f"staging_{col}") == F.col(f"fact_{col}")))
+    both = _sides(staging, fact, col).agg(
+        rounded_total(F.when(F.col("_staging"), F.col("_v")), 2).alias(f"staging_{col}"),
+        rounded_total(F.when(~F.col("_staging"), F.col("_v")), 2).alias(f"fact_{col}"),
+    )
+    return both.withColumn("result", _pass_fail(F.col(f"staging_{col}") == F.col(f"fact_{col}")))
 
 
 def check_duplicate_keys(dims: dict[str, DataFrame], lookup_keys: dict[str, Sequence[str]]) -> DataFrame:

@@ -124,8 +124,15 @@ def quality_suite(star: Star) -> DataFrame:
     duplicates = quality.finding_count("duplicate_keys", check_duplicate_keys(star)).select(
         F.col("findings").alias("duplicate_keys")
     )
-    # Each side is a single-row aggregate, so combining them pairs one row with one row.
-    both = fact_side.crossJoin(staging_side).crossJoin(duplicates)
+    # The three one-row aggregates are stacked as (name, value) pairs and
+    # spread back into one row by a tiny aggregate.
+    def long(df: DataFrame) -> DataFrame:
+        pairs = [F.struct(F.lit(c).alias("name"), F.col(c).cast("decimal(38,2)").alias("value")) for c in df.columns]
+        return df.select(F.inline(F.array(*pairs)))
+
+    stacked = long(fact_side).unionByName(long(staging_side)).unionByName(long(duplicates))
+    names = fact_side.columns + staging_side.columns + duplicates.columns
+    both = stacked.agg(*[F.max(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in names])
 
     def mismatch(a: str, b: str):
         return F.when(F.col(a) == F.col(b), 0).otherwise(1)

@@ -56,10 +56,10 @@ def rollup_mega_cube(mega: DataFrame) -> DataFrame:
 def append_member(dim_path: str, spark: SparkSession, member: dict, key: str) -> DataFrame:
     """Append one member to a stored dimension with the next key; existing files are untouched."""
     dim = spark.read.parquet(dim_path)
-    top = dim.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
+    top = dim.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
     attrs = [c for c in dim.columns if c != key]
-    row = literal_rows(spark, [tuple(member[a] for a in attrs)], dim.select(*attrs).schema)
-    new = row.crossJoin(top).select((F.col("_top") + 1).cast("bigint").alias(key), *attrs)
+    schema = dim.select(key, *attrs).schema
+    new = literal_rows(spark, [(top + 1, *[member[a] for a in attrs])], schema)
     new.write.mode("append").parquet(dim_path)
     return spark.read.parquet(dim_path)
 
