@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import DimensionSpec, build_dimension
-from starloom.operators.facts import Lookup, swap_keys
+from starloom.operators.facts import Lookup, measured_bytes, swap_keys
 from starloom.operators.keys import dense_keys
 from starloom.plans.retail import Star, store_for
 from starloom.sources.store import new_version_id
@@ -82,8 +82,10 @@ def dim_sales_country(sales: DataFrame, regions: DataFrame, scratch: str) -> tup
     return keyed.select("country_sk", "country_name", "region_sk"), n
 
 
-def fact_channel_sale(sales: DataFrame, dims: dict[str, DataFrame], rows: dict[str, int], scratch: str):
-    keyed = swap_keys(sales, dims, SALES_LOOKUPS, rows)
+def fact_channel_sale(
+    sales: DataFrame, dims: dict[str, DataFrame], rows: dict[str, int], scratch: str, sizes: dict[str, int] | None = None
+):
+    keyed = swap_keys(sales, dims, SALES_LOOKUPS, rows, dim_sizes=sizes)
     lines = keyed.select(
         "row_id", "date_sold", "units_sold", "channel_sk", F.col("cust_id").alias("customer_id"), "product_id",
         "country_sk",
@@ -120,7 +122,8 @@ def build_sales_model(sales: DataFrame, store) -> Star:
                 rows[name] = n
     country, rows["dim_sales_country"] = dim_sales_country(sales, tables["dim_sales_region"], f"{scratch}/country")
     write("dim_sales_country", country)
-    fact, rows["fact_channel_sale"] = fact_channel_sale(sales, tables, rows, f"{scratch}/fact")
+    sizes = {name: measured_bytes(tables[name]) for name in ("dim_sales_channel", "dim_sales_country")}
+    fact, rows["fact_channel_sale"] = fact_channel_sale(sales, tables, rows, f"{scratch}/fact", sizes)
     write("fact_channel_sale", fact)
     store.commit(version, list(tables))
     return Star(sales, tables, rows, version, store)
