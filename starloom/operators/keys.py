@@ -34,7 +34,7 @@ def _order_columns(order_by: Sequence[Column | str]) -> list[Column]:
 
 # Inputs with at most this many rows are numbered by one ordered window: the
 # row count is measured first, so the single task handles a known, small set.
-SMALL_ROWS = 100_000
+SMALL_ROWS = 20_000
 
 
 def dense_keys(
