@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from starloom.functions.dates import week_iso, week_us
 from starloom.functions.money import MONEY, exact_sum, mean_of, money_total, ratio, rounded_total
-from starloom.operators.facts import DEFAULT_BROADCAST_ROWS, maybe_broadcast
+from starloom.operators.facts import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from starloom.plans.retail import RETAIL_STAR_SQL, Star
 
 # fact column -> (dimension, dimension key)
@@ -46,6 +46,44 @@ def totals(qty: str = "qty") -> list:
     return [F.sum(qty).cast("bigint").alias("total_qty"), money_total("sales").alias("total_sales")]
 
 
+def broadcastable(star: Star, dim: str) -> bool:
+    """Whether a dimension's checked size allows broadcasting it."""
+    rows, size = star.rows.get(dim), star.sizes.get(dim)
+    return rows is not None and 0 <= rows <= DEFAULT_BROADCAST_ROWS and (size is None or size <= DEFAULT_BROADCAST_BYTES)
+
+
+def additive_fact(star: Star, dims: tuple[str, ...]) -> tuple[DataFrame, bool]:
+    """The fact ready for additive cubes over ``dims``.
+
+    When every dimension is broadcast, the fact is joined as it is.  When one
+    is too large, the fact is first totalled on the dimensions' keys (exact,
+    since each key is one member), so only per-key totals are shuffled into
+    the joins.  Returns the frame and whether it holds per-key totals.
+    """
+    if all(broadcastable(star, d) for d in dims):
+        return star.fact, False
+    keys = [DIM_FACT_KEY[d] for d in dims]
+    totalled = star.fact.groupBy(*keys).agg(
+        F.sum("qty").cast("bigint").alias("qty"), exact_sum("sales").alias("sales")
+    )
+    return totalled, True
+
+
+def _totals(totalled: bool) -> list:
+    if not totalled:
+        return totals()
+    return [F.sum("qty").cast("bigint").alias("total_qty"), F.sum("sales").cast("double").alias("total_sales")]
+
+
+def _sales(totalled: bool):
+    return (F.sum("sales") if totalled else exact_sum("sales")).cast("double")
+
+
+def _additive_rows(star: Star, *dims: str) -> tuple[DataFrame, bool]:
+    fact, totalled = additive_fact(star, dims)
+    return star_join(star, *dims, fact=fact), totalled
+
+
 def date_sales(star: Star) -> DataFrame:
     """Totals per order-date key, aggregated on the fact before any join."""
     return star.fact.groupBy("order_date_sk").agg(*totals())
@@ -60,28 +98,26 @@ def cube0(star: Star) -> DataFrame:
     )
 
 
-def _cube1_rows(star: Star) -> DataFrame:
-    return star_join(star, "dim_customer", "dim_geog", "dim_date")
-
-
 def cube1(star: Star) -> DataFrame:
     """Totals per customer member, region, state, city, year and quarter."""
     keys = ["customer_sk", "customer_name", "region", "state", "city", "year", "quarter"]
-    return _cube1_rows(star).groupBy(*keys).agg(*totals())
+    rows, totalled = _additive_rows(star, "dim_customer", "dim_geog", "dim_date")
+    return rows.groupBy(*keys).agg(*_totals(totalled))
 
 
 def cube1_all_years(star: Star) -> DataFrame:
     """cube1 without year: the quarters of all years pool together."""
     keys = ["customer_sk", "customer_name", "region", "state", "city", "quarter"]
-    return _cube1_rows(star).groupBy(*keys).agg(*totals())
+    rows, totalled = _additive_rows(star, "dim_customer", "dim_geog", "dim_date")
+    return rows.groupBy(*keys).agg(*_totals(totalled))
 
 
 def _cube2(star: Star, iso: bool) -> DataFrame:
-    rows = star_join(star, "dim_date", "dim_product", "dim_customer", "dim_geog")
+    rows, totalled = _additive_rows(star, "dim_date", "dim_product", "dim_customer", "dim_geog")
     week = week_iso("date_value") if iso else F.col("week")
     return rows.groupBy(
         "year", week.alias("week"), "product_category", "customer_segment", "region"
-    ).agg(*totals())
+    ).agg(*_totals(totalled))
 
 
 def cube2(star: Star) -> DataFrame:
@@ -96,8 +132,8 @@ def cube2_iso(star: Star) -> DataFrame:
 
 def cube3(star: Star) -> DataFrame:
     """Yearly sales and quantity by product category."""
-    rows = star_join(star, "dim_product", "dim_date")
-    return rows.groupBy("product_category", "year").agg(*totals())
+    rows, totalled = _additive_rows(star, "dim_product", "dim_date")
+    return rows.groupBy("product_category", "year").agg(*_totals(totalled))
 
 
 def _segment_sales(star: Star, fact: DataFrame | None = None) -> DataFrame:
@@ -158,8 +194,8 @@ def mega_cube(star: Star) -> DataFrame:
 
 def mega_cube_monthly(star: Star) -> DataFrame:
     """Monthly totals by region, customer segment and product category."""
-    rows = star_join(star, "dim_date", "dim_geog", "dim_customer", "dim_product")
-    return rows.groupBy("year", "month", "region", "customer_segment", "product_category").agg(*totals())
+    rows, totalled = _additive_rows(star, "dim_date", "dim_geog", "dim_customer", "dim_product")
+    return rows.groupBy("year", "month", "region", "customer_segment", "product_category").agg(*_totals(totalled))
 
 
 def cube1_slice(cube1_rows: DataFrame, regions=("East", "West")) -> DataFrame:
@@ -295,14 +331,16 @@ def _ranked(df: DataFrame, order) -> DataFrame:
 
 
 def sales_by_region(star: Star) -> DataFrame:
-    agg = star_join(star, "dim_geog").groupBy("region").agg(money_total("sales").alias("total_sales"))
+    rows, totalled = _additive_rows(star, "dim_geog")
+    agg = rows.groupBy("region").agg(_sales(totalled).alias("total_sales"))
     return _ranked(agg, [F.col("total_sales").desc_nulls_last(), F.col("region").asc_nulls_first()]).select(
         "position", "region", "total_sales"
     )
 
 
 def sales_by_category(star: Star) -> DataFrame:
-    agg = star_join(star, "dim_product").groupBy("product_category").agg(money_total("sales").alias("total_sales"))
+    rows, totalled = _additive_rows(star, "dim_product")
+    agg = rows.groupBy("product_category").agg(_sales(totalled).alias("total_sales"))
     return _ranked(
         agg, [F.col("total_sales").desc_nulls_last(), F.col("product_category").asc_nulls_first()]
     ).select("position", "product_category", "total_sales")
@@ -319,9 +357,8 @@ def sales_by_segment(star: Star, fact: DataFrame | None = None) -> DataFrame:
 
 
 def sales_by_year_segment(star: Star) -> DataFrame:
-    agg = star_join(star, "dim_date", "dim_customer").groupBy("year", "customer_segment").agg(
-        money_total("sales").alias("total_sales")
-    )
+    rows, totalled = _additive_rows(star, "dim_date", "dim_customer")
+    agg = rows.groupBy("year", "customer_segment").agg(_sales(totalled).alias("total_sales"))
     return _ranked(
         agg,
         [
@@ -333,7 +370,8 @@ def sales_by_year_segment(star: Star) -> DataFrame:
 
 
 def sales_by_year(star: Star) -> DataFrame:
-    return star_join(star, "dim_date").groupBy("year").agg(money_total("sales").alias("total_sales"))
+    rows, totalled = _additive_rows(star, "dim_date")
+    return rows.groupBy("year").agg(_sales(totalled).alias("total_sales"))
 
 
 def top_months(star: Star, n: int = 5) -> DataFrame:
