@@ -154,9 +154,14 @@ def publish(
     staging_path: str | None = None,
     staging_ns: str = "staging",
     dw_ns: str = "dw",
+    analyze: bool = True,
 ) -> DataFrame:
     """Publish staging and the star as catalog tables in two namespaces and register the cubes as views.
 
+    With ``analyze`` each table's row count and size are recorded in the
+    catalog (``ANALYZE TABLE``), where the optimizer reads them when planning
+    queries over the views.
+
     Tables are external tables over files that are already stored: the star's
     committed version and the staging files at ``staging_path``; nothing is
     copied.  A table with no stored files (a star built in memory) is written
@@ -184,6 +189,8 @@ def publish(
         path = location(ns, name, df, stored)
         _drop_object(spark, f"{ns}.{name}")
         spark.catalog.createTable(f"{ns}.{name}", path=path, source="parquet")
+        if analyze:
+            spark.sql(f"ANALYZE TABLE {_q(ns + '.' + name)} COMPUTE STATISTICS")
         objects.append((ns, name, "table"))
     for name, body in _view_sql(dw_ns).items():
         _drop_object(spark, f"{dw_ns}.{name}")
