@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import exact_sum, mean_of, money_total, ratio
 from starloom.operators.facts import DEFAULT_BROADCAST_ROWS, maybe_broadcast
-from starloom.plans.cubes import DIM_FACT_KEY, FACT_KEYS, MEGA_COLUMNS, MEGA_CUBE_SQL, star_join
+from starloom.plans.cubes import DIM_FACT_KEY, FACT_KEYS, MEGA_COLUMNS, MEGA_CUBE_SQL, broadcastable, star_join
 from starloom.plans.retail import RETAIL_STAR_SQL, Star
 
 
@@ -92,12 +92,46 @@ def evaluate(
         d = ATTRIBUTE_DIMENSION[attr]
         if d not in dims:
             dims.append(d)
+    if dims and not all(broadcastable(star, d) for d in dims):
+        return _evaluate_totalled(star, fact, dims, measures, by)
     rows = star_join(star, *dims, fact=fact)
     if by:
         return rows.groupBy(*by).agg(*measure_columns(measures))
     return rows.agg(*measure_columns(measures))
 
 
+# Each measure re-expressed over per-(keys, order) totals.
+_FROM_TOTALS: dict[str, Callable[[], Column]] = {
+    "total_sales": lambda: F.sum("sales").cast("double"),
+    "total_quantity": lambda: F.sum("qty").cast("bigint"),
+    "total_profit": lambda: F.sum("profit").cast("double"),
+    "profit_margin": lambda: ratio(F.sum("profit").cast("double"), F.sum("sales").cast("double")),
+    "avg_discount": lambda: F.when(F.sum("_dn") > 0, F.sum("_dsum").cast("double") / F.sum("_dn")),
+    "order_lines": lambda: F.sum("_lines").cast("bigint"),
+    "distinct_orders": lambda: F.count_distinct("order_id"),
+}
+
+
+def _evaluate_totalled(star: Star, fact: DataFrame, dims: list[str], measures, by) -> DataFrame:
+    """``evaluate`` for dimensions too large to broadcast.
+
+    The fact is first totalled per (dimension keys, order id): sums and counts
+    stay exact, and distinct orders are still counted on order ids, while
+    only the totals are shuffled into the joins.
+    """
+    keys = [DIM_FACT_KEY[d] for d in dims]
+    totalled = fact.groupBy(*keys, "order_id").agg(
+        F.sum("qty").alias("qty"),
+        exact_sum("sales").alias("sales"),
+        exact_sum("profit").alias("profit"),
+        F.sum("discount").alias("_dsum"),
+        F.count("discount").alias("_dn"),
+        F.count(F.lit(1)).alias("_lines"),
+    )
+    rows = star_join(star, *dims, fact=totalled)
+    return rows.groupBy(*by).agg(*[_FROM_TOTALS[m]().alias(m) for m in measures])
+
+
 def measure_totals(star: Star) -> DataFrame:
     """The seven measures over the whole fact, as one row."""
     return evaluate(star)
