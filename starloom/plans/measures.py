@@ -112,6 +112,29 @@ _FROM_TOTALS: dict[str, Callable[[], Column]] = {
 }
 
 
+def measure_source(
+    star: Star, fact: DataFrame, dims: list[str]
+) -> tuple[DataFrame, Callable[[str], Column]]:
+    """Rows for measures over ``dims`` and the way to compute each named measure on them.
+
+    When every dimension is broadcast the rows are the joined fact lines.
+    Otherwise the fact is first totalled per (dimension keys, order id) and
+    the measures are re-expressed over those totals, which keeps them exact.
+    """
+    if dims and not all(broadcastable(star, d) for d in dims):
+        keys = [DIM_FACT_KEY[d] for d in dims]
+        totalled = fact.groupBy(*keys, "order_id").agg(
+            F.sum("qty").alias("qty"),
+            exact_sum("sales").alias("sales"),
+            exact_sum("profit").alias("profit"),
+            F.sum("discount").alias("_dsum"),
+            F.count("discount").alias("_dn"),
+            F.count(F.lit(1)).alias("_lines"),
+        )
+        return star_join(star, *dims, fact=totalled), lambda m: _FROM_TOTALS[m]()
+    return star_join(star, *dims, fact=fact), lambda m: MEASURES[m]()
+
+
 def _evaluate_totalled(star: Star, fact: DataFrame, dims: list[str], measures, by) -> DataFrame:
     """``evaluate`` for dimensions too large to broadcast.
 

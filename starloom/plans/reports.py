@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import mean_of, money_total, ratio
 from starloom.plans.cubes import star_join
-from starloom.plans.measures import MEASURES, filtered_fact
+from starloom.plans.measures import MEASURES, filtered_fact, measure_source
 from starloom.plans.retail import RETAIL_STAR_SQL, Star
 
 
@@ -44,7 +44,7 @@ def _member(sets: list[tuple[str, list[str]]]) -> Column:
 def sales_overview(star: Star, year: int | None = None) -> DataFrame:
     """Overall sales, profit and quantity, and sales by region, category, segment and year."""
     where = {"year": F.col("year") == year} if year is not None else None
-    rows = star_join(star, "dim_geog", "dim_product", "dim_customer", "dim_date", fact=filtered_fact(star, where))
+    rows, m = measure_source(star, filtered_fact(star, where), ["dim_geog", "dim_product", "dim_customer", "dim_date"])
     sets = [
         ("total", []),
         ("region", ["region"]),
@@ -57,8 +57,8 @@ def sales_overview(star: Star, year: int | None = None) -> DataFrame:
         rows,
         sets,
         cols,
-        [MEASURES["total_sales"]().alias("total_sales"), MEASURES["total_profit"]().alias("total_profit"),
-         MEASURES["total_quantity"]().alias("total_quantity")],
+        [m("total_sales").alias("total_sales"), m("total_profit").alias("total_profit"),
+         m("total_quantity").alias("total_quantity")],
     )
     return agg.select("breakdown", _member(sets).alias("member"), "total_sales", "total_profit", "total_quantity")
 
@@ -73,11 +73,11 @@ def executive_summary(
     where = {"date_value": F.col("date_value").between(F.lit(date_from), F.lit(date_to))}
     if region is not None:
         where["region"] = F.col("region") == region
-    rows = star_join(star, "dim_geog", "dim_product", "dim_ship_mode", fact=filtered_fact(star, where))
+    rows, m = measure_source(star, filtered_fact(star, where), ["dim_geog", "dim_product", "dim_ship_mode"])
     sets = [("total", []), ("region", ["region"]), ("category", ["product_category"]), ("ship_mode", ["ship_mode"])]
     cols = ["region", "product_category", "ship_mode"]
     names = ["total_sales", "total_profit", "total_quantity", "profit_margin", "distinct_orders"]
-    agg = _labelled(rows, sets, cols, [MEASURES[n]().alias(n) for n in names])
+    agg = _labelled(rows, sets, cols, [m(n).alias(n) for n in names])
     return agg.select("breakdown", _member(sets).alias("member"), *names)
 
 
@@ -114,19 +114,18 @@ def customer_volume(star: Star) -> DataFrame:
 
 def sales_trends(star: Star) -> DataFrame:
     """Sales and quantity by region, and sales by month."""
-    rows = star_join(star, "dim_geog", "dim_date")
+    rows, m = measure_source(star, star.fact, ["dim_geog", "dim_date"])
     sets = [("region", ["region"]), ("month", ["year", "month"])]
     cols = ["region", "year", "month"]
-    agg = _labelled(rows, sets, cols, [MEASURES["total_sales"]().alias("total_sales"),
-                                       MEASURES["total_quantity"]().alias("total_quantity")])
+    agg = _labelled(rows, sets, cols, [m("total_sales").alias("total_sales"), m("total_quantity").alias("total_quantity")])
     return agg.select("breakdown", "region", "year", "month", "total_sales", "total_quantity")
 
 
 def product_profitability(star: Star) -> DataFrame:
     """Sales and profit by category and sub-category pair, category subtotals and a grand total."""
-    rows = star_join(star, "dim_product")
+    rows, m = measure_source(star, star.fact, ["dim_product"])
     agg = rows.rollup("product_category", "product_sub_category").agg(
-        F.grouping_id().alias("_g"), *[MEASURES[n]().alias(n) for n in ("total_sales", "total_profit", "profit_margin")]
+        F.grouping_id().alias("_g"), *[m(n).alias(n) for n in ("total_sales", "total_profit", "profit_margin")]
     )
     level = F.when(F.col("_g") == 0, "sub_category").when(F.col("_g") == 1, "category").otherwise("total")
     return agg.select(level.alias("level"), "product_category", "product_sub_category", "total_sales",
@@ -135,9 +134,9 @@ def product_profitability(star: Star) -> DataFrame:
 
 def regional_performance(star: Star) -> DataFrame:
     """Orders, average discount and margin by region, and by state within region."""
-    rows = star_join(star, "dim_geog")
+    rows, m = measure_source(star, star.fact, ["dim_geog"])
     names = ["distinct_orders", "avg_discount", "total_sales", "total_profit", "profit_margin"]
-    agg = rows.rollup("region", "state").agg(F.grouping_id().alias("_g"), *[MEASURES[n]().alias(n) for n in names])
+    agg = rows.rollup("region", "state").agg(F.grouping_id().alias("_g"), *[m(n).alias(n) for n in names])
     level = F.when(F.col("_g") == 0, "state").when(F.col("_g") == 1, "region")
     return agg.where(F.col("_g") != 3).select(level.alias("level"), "region", "state", *names)
 
@@ -145,7 +144,8 @@ def regional_performance(star: Star) -> DataFrame:
 def shipping_operations(star: Star) -> DataFrame:
     """Orders, quantity, average discount and lines by ship mode."""
     names = ["distinct_orders", "total_quantity", "avg_discount", "order_lines"]
-    return star_join(star, "dim_ship_mode").groupBy("ship_mode").agg(*[MEASURES[n]().alias(n) for n in names])
+    rows, m = measure_source(star, star.fact, ["dim_ship_mode"])
+    return rows.groupBy("ship_mode").agg(*[m(n).alias(n) for n in names])
 
 
 def shipping_lead_times(star: Star) -> DataFrame:
@@ -209,11 +209,11 @@ def category_ship_crosstab(star: Star) -> DataFrame:
 
 def profitability_deep_dive(star: Star) -> DataFrame:
     """Margin by category, profit against discount by sub-category, and profit by month."""
-    rows = star_join(star, "dim_product", "dim_date")
+    rows, m = measure_source(star, star.fact, ["dim_product", "dim_date"])
     sets = [("category", ["product_category"]), ("sub_category", ["product_sub_category"]),
             ("month", ["year", "month"])]
     cols = ["product_category", "product_sub_category", "year", "month"]
-    agg = _labelled(rows, sets, cols, [MEASURES[n]().alias(n) for n in
+    agg = _labelled(rows, sets, cols, [m(n).alias(n) for n in
                                        ("total_profit", "total_sales", "profit_margin", "avg_discount")])
     b = F.col("breakdown")
     return agg.select(

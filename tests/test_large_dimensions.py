@@ -39,3 +39,21 @@ def test_measures_over_totals_equal_direct(spark, data_dir, by):
         return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows), key=repr)
 
     assert norm(totalled) == norm(direct)
+
+
+REPORTS = ["sales_overview", "executive_summary", "sales_trends", "product_profitability", "regional_performance",
+           "shipping_operations", "profitability_deep_dive"]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_over_totals_equal_direct(spark, data_dir, name):
+    from starloom.plans import reports
+
+    star = retail_star(spark, os.path.join(data_dir, "odd"))
+    huge = Star(star.staging, star.tables, {d: 10**12 for d in star.rows}, star.version, star.store, star.sizes)
+    fn = getattr(reports, name)
+
+    def norm(rows):
+        return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows), key=repr)
+
+    assert norm(fn(huge).collect()) == norm(fn(star).collect())
