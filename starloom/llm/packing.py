@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import json
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -42,7 +43,7 @@ class _Words(WordResults):
         plain = json.loads(spec)
         plain["normalizer"] = None
         self.plain = Tokenizer.from_str(json.dumps(plain))
-        super().__init__(self._encode, {}, 500_000)
+        super().__init__(self._encode, {})
 
     def _encode(self, words: list[str]) -> list[bytes]:
         found = self.plain.encode_batch_fast(words, add_special_tokens=False)
@@ -52,11 +53,15 @@ class _Words(WordResults):
         return self.WORD.findall(text)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        """Pieces are normalised together where that keeps them apart, else one by one."""
-        joined = self.full.normalizer.normalize_str("\x00".join(texts)).split("\x00")
-        if len(joined) != len(texts):
-            joined = [self.full.normalizer.normalize_str(text) for text in texts]
-        return super().__call__(joined)
+        """Texts are normalised together: composed text whose lower case needs no rule of its own by Python, other text by the library."""
+        joined = "\x00".join(texts)
+        if unicodedata.is_normalized("NFC", joined) and not _ODD_CASE.search(joined):
+            return super().__call__(joined.lower().split("\x00") if "\x00" not in "".join(texts) else [t.lower() for t in texts])
+        return super().__call__([self.full.normalizer.normalize_str(text) for text in texts])
+
+
+#: Letters whose lower case depends on their neighbours or is two characters.
+_ODD_CASE = regex.compile("[\u03a3\u0130]")
 
 
 @functools.lru_cache(maxsize=2)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import functools
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -129,12 +130,12 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLIC
 
 
 def spread(
-    texts: pa.Array, results: Callable[[list[str]], list[bytes]], specials: tuple[str, ...] = ()
+    texts: pa.Array, results: WordResults, specials: tuple[str, ...] = ()
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Join what ``results`` gives for the pieces of each text.
+    """Join the results of the pieces of each text.
 
-    Texts are cut where a space opens a word, and each distinct piece goes to ``results`` once.
-    A text with other spaces or with a special string goes there whole.  Returns all
+    Texts are cut where a space opens a word, and each distinct piece is worked out once.  A
+    text with other spaces or with a special string is worked out whole.  Returns all
     bytes and the offsets of the texts in them.
     """
     loose = pc.match_substring_regex(texts, _LOOSE_SPACE)
@@ -148,7 +149,7 @@ def spread(
     first = coded.dictionary.take(coded.indices.take(pa.array(offsets[:-1]))).to_pylist()
     for row in np.flatnonzero(whole):
         first[row] = texts[int(row)].as_py()
-    values = results([" " + piece for piece in distinct] + first)
+    values = results.pieces(distinct) + results(first)
     indices = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
     indices[offsets[:-1]] = len(distinct) + np.arange(len(texts))
     data, ends = joined_bytes(pa.array(values, pa.large_binary()).take(pa.array(indices)))
@@ -162,14 +163,44 @@ def joined_bytes(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), ends
 
 
+class Kept:
+    """Results kept between batches: the recent ones, and the older ones until as many new have come."""
+
+    def __init__(self, work: Callable[[list[str]], list[bytes]], most: int):
+        self.work, self.most = work, most
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def __call__(self, keys: Iterable[str]) -> dict[str, bytes]:
+        """A mapping that holds all of ``keys``."""
+        if len(self.recent) > self.most:
+            self.older, self.recent = self.recent, {}
+        new = set(keys).difference(self.recent)
+        again = new.intersection(self.older)
+        self.recent.update({key: self.older[key] for key in again})
+        fresh = list(new - again)
+        self.recent.update(zip(fresh, self.work(fresh)))
+        return self.recent
+
+
 class WordResults:
-    """Results of words, kept between batches up to a bounded number of words."""
+    """Results of texts, joined from those of their words."""
 
-    def __init__(self, work: Callable[[list[str]], list[bytes]], specials: dict[str, bytes], most: int = 400_000):
-        self.work, self.specials, self.most = work, specials, most
-        self.known: dict[str, bytes] = {}
+    def __init__(self, work: Callable[[list[str]], list[bytes]], specials: dict[str, bytes], most: int = 200_000):
+        self.known = Kept(lambda words: self._fresh(words, work), most)
+        self.known_pieces = Kept(lambda pieces: self([" " + piece for piece in pieces]), most)
+        self.specials = specials
         self.parts = regex.compile("|".join(map(regex.escape, specials))) if specials else None
 
+    def _fresh(self, words: list[str], work: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+        plain = iter(work([word for word in words if word not in self.specials]))
+        return [self.specials[word] if word in self.specials else next(plain) for word in words]
+
+    def pieces(self, pieces: list[str]) -> list[bytes]:
+        """Results of pieces of text that follow a space, which count with that space."""
+        known = self.known_pieces(pieces)
+        return [known[piece] for piece in pieces]
+
     def words(self, text: str) -> list[str]:
         if self.parts is None or not self.parts.search(text):
             return WORD.findall(text)
@@ -180,11 +211,6 @@ class WordResults:
         return found + WORD.findall(text[at:])
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > self.most:
-            self.known.clear()
-        known = self.known
-        known.update(self.specials)
         split = [self.words(text) for text in texts]
-        new = list({word for words in split for word in words if word not in known})
-        known.update(zip(new, self.work(new)))
+        known = self.known(chain.from_iterable(split))
         return [known[words[0]] if len(words) == 1 else b"".join([known[w] for w in words]) for words in split]
