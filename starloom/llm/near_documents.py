@@ -11,6 +11,7 @@ neither step writes out all pairs of a group.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ from starloom.llm.subwords import text_slices
 SAMPLE = 5000
 #: Identifiers that every executor may hold at once (16 MB); more are joined by a shuffle.
 HELD_IDS = 2_000_000
+#: Members, and askers, of a group that are compared in one cell.
+CELL = 500
 
 
 def _frequent(docs: DataFrame, width: int) -> np.ndarray:
@@ -68,29 +71,41 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by shingle, those whose shingle another row holds, each with the first document that holds it.
+    """Of rows sorted by shingle, those whose shingle another row holds.
 
     The shingles at both ends of a partition may go on in the next one and are kept as well.
     """
-    names = ["token", "doc_id", "n", "hub", "hub_n"]
-    held, hub, first_token = None, (0, 0, 0), None
+    held, held_kept, edge = None, False, None
     for batch in batches:
-        rows = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3)])
-        if not rows.shape[1]:
+        if not batch.num_rows:
             continue
-        if held is not None:
-            rows = np.concatenate([held, rows], 1)
-        token = rows[0]
-        first_token = token[0] if first_token is None else first_token
-        new = np.concatenate([[token[0] != hub[0] or held is None], token[1:] != token[:-1]])
-        start = np.maximum.accumulate(np.where(new, np.arange(len(token)), -1))
-        hubs = np.where(start >= 0, rows[1:, start.clip(0)], np.array(hub[1:])[:, None])
-        keep = ~new | np.append(~new[1:], False) | (token == first_token)
-        held, hub = rows[:, -1:], (int(token[-1]), int(hubs[0, -1]), int(hubs[1, -1]))
-        keep[-1] = False
-        yield pa.record_batch([pa.array(x[keep]) for x in (*rows, *hubs)], names)
+        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
+        token = rows.column(0).to_numpy()
+        edge = token[0] if edge is None else edge
+        same = token[1:] == token[:-1]
+        keep = np.append(same, False) | np.concatenate([[held_kept], same]) | (token == edge)
+        # The last row waits for the next batch to show whether its shingle goes on.
+        held, held_kept = rows.slice(len(token) - 1), bool(keep[-1])
+        yield rows.slice(0, len(token) - 1).filter(pa.array(keep[:-1]))
     if held is not None:
-        yield pa.record_batch([pa.array([x]) for x in (*held[:, 0].tolist(), *hub[1:])], names)
+        yield held
+
+
+def _stars(shared: DataFrame) -> DataFrame:
+    """Pairs of a document and the hub of a shingle that it holds, if they share enough first shingles.
+
+    A shingle's hub is the document that shares most with others: of many near copies, the
+    text they all stem from, to which each is closer than to its siblings.
+    """
+    sizes = shared.groupBy("token").agg(F.count("*").alias("holders"))
+    ties = shared.join(sizes.where("holders > 1"), "token")
+    central = ties.groupBy("doc_id").agg(F.sum("holders").alias("weight"))
+    ties = stored(ties.select("token", "doc_id", "n").join(central, "doc_id"), "near-ties")
+    hubs = ties.groupBy("token").agg(F.max(F.struct("weight", -F.col("doc_id"), "n")).alias("hub"))
+    pairs = ties.join(hubs, "token").select("token", "doc_id", "n", (-F.col("hub.col2")).alias("hub"), F.col("hub.n").alias("hub_n"))
+    pairs = pairs.where("doc_id <> hub and 5 * least(n, hub_n) >= 4 * greatest(n, hub_n)")
+    pairs = pairs.groupBy("doc_id", "hub", F.greatest("n", "hub_n").alias("n")).agg(F.count_distinct("token").alias("common"))
+    return pairs.where(F.col("common") >= _least_shared("n")).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
 
 
 def _least_shared(n: str) -> F.Column:
@@ -108,10 +123,9 @@ def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose similarity, counted on the whole sets, is high enough."""
-    pairs = stored(pairs, "near-pairs")
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-ids")
+def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """The whole sets of the documents in ``ids``: ``doc_id``, ``shingles``."""
+    ids = stored(ids.distinct(), "near-ids")
     if ids.count() <= HELD_IDS:
         ids = F.broadcast(ids)
 
@@ -120,11 +134,65 @@ def _linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Data
             sets = pa.array([s.tobytes() for s in shingle_sets(part.column("text"), width)], pa.binary())
             yield pa.record_batch([part.column("doc_id"), sets], ["doc_id", "shingles"])
 
-    sets = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles binary")
+    return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles binary")
+
+
+def _linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose similarity, counted on the whole sets, is high enough."""
+    pairs = stored(pairs, "near-pairs")
+    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), width)
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     return stored(both.mapInArrow(lambda batches: _alike(batches, percent), "a long, b long"), "near-links")
 
 
+def _answers(cell: list[tuple[bool, int, bytes]], percent: int) -> list[tuple[int, int]]:
+    """For each document that asks, one member of the cell that it links to, if there is any."""
+    members = [(doc, np.frombuffer(raw, np.uint64)) for asks, doc, raw in cell if not asks]
+    if not members:
+        return []
+    sizes = np.array([len(found) for _, found in members])
+    starts, everything = np.cumsum(sizes) - sizes, np.concatenate([found for _, found in members])
+    links = []
+    for asks, doc, raw in cell:
+        if asks:
+            own = np.frombuffer(raw, np.uint64)
+            hits = own[np.searchsorted(own, everything).clip(max=len(own) - 1)] == everything
+            both = np.add.reduceat(hits, starts, dtype=np.int64)
+            near = np.flatnonzero(100 * both >= percent * (len(own) + sizes - both))
+            links += [(doc, members[near[0]][0])] if len(near) else []
+    return links
+
+
+def _opened(docs: DataFrame, asked: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Compare documents with all members of the groups they ask for: links ``a``, ``b``, one per document and cell.
+
+    A large group is dealt out in cells of some members and some askers, so that neither side
+    gathers in one task and no pair is written out.
+    """
+    asked, members = stored(asked, "near-asked"), stored(members, "near-members")
+    members = members.join(asked.select("group").distinct(), "group", "left_semi")
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / CELL).alias("rows"))
+    sizes = sizes.join(asked.groupBy("group").agg(F.ceil(F.count("*") / CELL).alias("columns")), "group")
+    place = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    plan = members.join(sizes, "group").select("group", place("rows").alias("row"), every("columns").alias("column"), F.lit(False).alias("asks"), "doc_id")
+    plan = plan.union(
+        asked.join(sizes, "group").select("group", every("rows").alias("row"), place("columns").alias("column"), F.lit(True).alias("asks"), "doc_id")
+    )
+    plan = stored(plan, "near-cells")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(6))))
+        for _, cell in itertools.groupby(rows, key=lambda row: row[:3]):
+            links = _answers([row[3:] for row in cell], percent)
+            yield pa.record_batch([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    cells = plan.join(_sets(docs, plan.select("doc_id"), width), "doc_id")
+    cells = cells.select("group", "row", "column", "asks", "doc_id", "shingles").repartition("group", "row", "column")
+    cells = cells.sortWithinPartitions("group", "row", "column")
+    return stored(cells.mapInArrow(run, "a long, b long"), "near-links")
+
+
 def near_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that links of similarity connect.
 
@@ -145,13 +213,8 @@ def near_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     first = first.select(F.explode("firsts").alias("token"), "doc_id", F.col("n_shingles").alias("n"))
     # By range, so that a shingle of very many documents is dealt to several tasks.
     first = first.repartitionByRange("token", "doc_id").sortWithinPartitions("token", "doc_id")
-    shared = stored(
-        first.mapInArrow(_shared, "token long, doc_id long, n long, hub long, hub_n long"), "near-shared"
-    )
-    stars = shared.where("doc_id <> hub and 5 * least(n, hub_n) >= 4 * greatest(n, hub_n)")
-    stars = stars.groupBy("doc_id", "hub", F.greatest("n", "hub_n").alias("n")).agg(F.count_distinct("token").alias("common"))
-    stars = stars.where(F.col("common") >= _least_shared("n"))
-    links = _linked(docs, stars.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")), width, percent)
+    shared = stored(first.mapInArrow(_shared, "token int, doc_id long, n long"), "near-shared")
+    links = _linked(docs, _stars(shared), width, percent)
 
     groups = components(links)
     rows = shared.select("token", "doc_id", "n").distinct().join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
@@ -161,9 +224,8 @@ def near_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     matrix = rows.select("token", F.col("component").alias("group")).distinct()
     asked = rows.join(matrix, "token").where("component > group")
     asked = asked.groupBy("doc_id", "n", "group").count().where(F.col("count") >= _least_shared("n"))
-    members = rows.select(F.col("component").alias("group"), F.col("doc_id").alias("member"), F.col("n").alias("member_n"))
-    opened = asked.join(members.distinct(), "group").where("5 * least(n, member_n) >= 4 * greatest(n, member_n)")
-    more = _linked(docs, opened.select(F.col("doc_id").alias("a"), F.col("member").alias("b")), width, percent)
+    members = rows.select(F.col("component").alias("group"), "doc_id")
+    more = _opened(docs, asked.select("group", "doc_id"), members.distinct(), width, percent)
 
     groups = components(links.union(more)).withColumnRenamed("id", "first_id")
     classes = classes.join(groups, "first_id", "left").select("mark", F.coalesce("component", "first_id").alias("component_id"))
