@@ -49,12 +49,14 @@ def pieces(line: str, edits: int) -> Iterator[tuple[int, bool]]:
             start += length
 
 
-def sketch(line: str) -> int:
-    """64 parities of the counts of neighbouring characters; an edit changes at most four."""
-    raw = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    pairs = (raw[:-1] * np.uint64(0x9E3779B97F4A7C15) + raw[1:] * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(58)
-    odd = np.bincount(pairs.astype(np.int64), minlength=64) & 1
-    return int(np.packbits(odd.astype(np.uint8)).view(np.int64)[0])
+def sketches(lines: list[str]) -> np.ndarray:
+    """For each line 64 parities of the counts of neighbouring characters; an edit changes at most four."""
+    chars = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    owner = np.repeat(np.arange(len(lines)), np.fromiter(map(len, lines), np.int64, len(lines)))
+    pairs = (chars[:-1] * np.uint64(0x9E3779B97F4A7C15) + chars[1:] * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(58)
+    inside = owner[1:] == owner[:-1]
+    counts = np.bincount(owner[1:][inside] * 64 + pairs[inside].astype(np.int64), minlength=64 * len(lines))
+    return np.packbits((counts & 1).astype(np.uint8).reshape(-1, 64), axis=1).view(np.int64).ravel()
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
@@ -91,33 +93,38 @@ def _lines(text: str) -> Iterator[tuple[int, str]]:
             yield number, line
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
+    """Where lines stand (``doc_id``, ``number``), and the keys under which they are filed (``own``) or looked up.
+
+    Each key carries a sketch of its line, which tells most pairs apart without their texts.
+    """
+    names = ["key", "line", "own", "sketch", "doc_id", "number"]
     for part in text_slices(batches, "text", 4 << 20):
-        docs, numbers, ids = [], [], []
+        docs, numbers, ids, lines = [], [], [], {}
         for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
             for number, line in _lines(text):
                 docs.append(doc)
                 numbers.append(number)
                 ids.append(line_id(line))
-        columns = [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(ids, pa.int64())]
-        yield pa.record_batch(columns, ["doc_id", "number", "line"])
-
-
-def _keys(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
-    """Keys under which lines are filed (``own``) or looked up, with what is needed to tell most pairs apart."""
-    names = ["key", "line", "own", "sketch"]
-    for part in text_slices(batches, "text", 4 << 20):
-        lines = {line_id(line): line for text in part.column("text").to_pylist() for _, line in _lines(text)}
-        keys, sizes, own, sketches = [], [], [], []
+                lines[ids[-1]] = line
+        if not lines:
+            continue
+        nothing = lambda n, kind: pa.nulls(n, kind)
+        n = len(ids)
+        places = [nothing(n, pa.int64()), pa.array(ids, pa.int64()), nothing(n, pa.bool_()), nothing(n, pa.int64()), pa.array(docs, pa.int64()), pa.array(numbers, pa.int32())]
+        yield pa.record_batch(places, names)
+        keys, sizes, own = [], [], []
         for line in lines.values():
-            found = dict(sorted(pieces(line, edits), key=lambda x: x[1]))
+            found: dict[int, bool] = {}
+            for key, is_own in pieces(line, edits):
+                found[key] = is_own or found.get(key, False)
             keys += found
             own += found.values()
             sizes.append(len(found))
-            sketches.append(sketch(line))
         columns = [np.array(keys, np.int64), np.repeat(np.array(list(lines), np.int64), sizes)]
-        columns += [np.array(own, bool), np.repeat(np.array(sketches, np.int64), sizes)]
-        yield pa.record_batch([pa.array(c) for c in columns], names)
+        columns += [np.array(own, bool), np.repeat(sketches(list(lines.values())), sizes)]
+        n = len(keys)
+        yield pa.record_batch([*map(pa.array, columns), nothing(n, pa.int64()), nothing(n, pa.int32())], names)
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,25 +153,30 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held.append_column("hub", pa.array([hub[1]])).append_column("hub_sketch", pa.array([hub[2]]))
 
 
-def _near(docs: DataFrame, pairs: DataFrame, edits: int) -> DataFrame:
+def _near(docs: DataFrame, places: DataFrame, pairs: DataFrame, edits: int) -> DataFrame:
     """Those of the pairs of lines ``a``, ``b`` that are within ``edits`` edits, compared on their texts."""
     pairs = stored(pairs.distinct(), "line-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line-ids")
-    if wanted.count() <= HELD_IDS:
+    wanted = places.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line", "left_semi")
+    wanted = wanted.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("at"))
+    wanted = stored(wanted.groupBy("at.doc_id").agg(F.collect_list("at.number").alias("numbers")), "line-wanted")
+    if wanted.count() <= HELD_IDS // 10:
         wanted = F.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text", 4 << 20):
-            lines = {line_id(line): line for text in part.column("text").to_pylist() for _, line in _lines(text)}
-            yield pa.record_batch([pa.array(list(lines), pa.int64()), pa.array(list(lines.values()), pa.string())], ["line", "text"])
+        for batch in batches:
+            lines = []
+            for text, numbers in zip(batch.column("text").to_pylist(), batch.column("numbers").to_pylist()):
+                own = text.split("\n")
+                lines += [own[number] for number in numbers]
+            yield pa.record_batch([pa.array([line_id(x) for x in lines], pa.int64()), pa.array(lines, pa.string())], ["line", "text"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [within_edits(a, b, edits) for a, b in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    lines = docs.select("text").mapInArrow(run, "line long, text string").join(wanted, "line", "left_semi")
-    lines = stored(lines.groupBy("line").agg(F.first("text").alias("text")), "line-texts")
+    lines = docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "numbers")
+    lines = stored(lines.mapInArrow(run, "line long, text string"), "line-texts")
     both = pairs.join(lines.toDF("a", "x"), "a").join(lines.toDF("b", "y"), "b").select("a", "b", "x", "y")
     return stored(both.mapInArrow(compare, "a long, b long"), "line-links")
 
@@ -177,16 +189,18 @@ def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     place, stays.  Lines are told apart by 64-bit hashes.
     """
     texts = docs.select("doc_id", "text")
-    places = stored(texts.mapInArrow(_occurrences, "doc_id long, number int, line long"), "line-places")
     schema = "key long, line long, own boolean, sketch long"
-    keys = texts.mapInArrow(lambda batches: _keys(batches, edits), schema)
+    found = texts.mapInArrow(lambda batches: _keys(batches, edits), schema + ", doc_id long, number int")
+    found = stored(found, "line-keys")
+    places = found.where("number is not null").select("doc_id", "number", "line")
+    keys = found.where("number is null").select("key", "line", "own", "sketch")
     # By range over the line as well, so that a segment of very many lines is dealt to several tasks.
     order = [F.col("key"), F.col("own").desc(), F.col("line")]
     keys = keys.repartitionByRange(*order).sortWithinPartitions(*order)
-    met = stored(keys.mapInArrow(_met, schema + ", hub long, hub_sketch long"), "line-keys").distinct()
+    met = stored(keys.mapInArrow(_met, schema + ", hub long, hub_sketch long"), "line-met").distinct()
     close = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= 4 * edits
     stars = met.withColumnRenamed("hub_sketch", "other_sketch").where((F.col("line") != F.col("hub")) & close)
-    links = _near(docs, stars.select(F.col("line").alias("a"), F.col("hub").alias("b")), edits)
+    links = _near(docs, places, stars.select(F.col("line").alias("a"), F.col("hub").alias("b")), edits)
 
     # What stars have not joined: filed lines and lookups under one key that are still apart.
     groups = components(links).withColumnRenamed("id", "line")
@@ -196,7 +210,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     rows = stored(rows.join(mixed.where("low <> high").select("key"), "key"), "line-rest")
     filed = rows.where("own").select("key", F.col("line").alias("b"), F.col("component").alias("other"), F.col("sketch").alias("other_sketch"))
     rest = rows.join(filed, (rows["key"] == filed["key"]) & (F.col("component") != F.col("other")) & close)
-    more = _near(docs, rest.select(F.col("line").alias("a"), "b"), edits)
+    more = _near(docs, places, rest.select(F.col("line").alias("a"), "b"), edits)
 
     groups = components(links.union(more)).withColumnRenamed("id", "line")
     firsts = places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("count"))
