@@ -116,7 +116,8 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     rows = stored(measured(docs), "quality-counts")
     sums = [F.sum(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(5)]
     sums += [F.sum(F.get("word_counts", F.lit(i))).alias(f"w{i}") for i in range(11)]
-    usual = rows.withColumn("lang_key", F.coalesce("lang", F.lit(""))).groupBy("lang_key").agg(*sums)
+    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    usual = rows.where(~base_failed).withColumn("lang_key", F.coalesce("lang", F.lit(""))).groupBy("lang_key").agg(*sums)
     usual = usual.select(
         "lang_key",
         F.array(*[f"c{i}" for i in range(5)]).alias("usual_classes"),
@@ -124,13 +125,12 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     )
     # One short row per language; stored, its size is known and Spark broadcasts it when small.
     usual = stored(usual, "quality-languages")
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rows = rows.withColumn("lang_key", F.coalesce("lang", F.lit(""))).join(usual, "lang_key")
+    rows = rows.withColumn("lang_key", F.coalesce("lang", F.lit(""))).join(usual, "lang_key", "left")
     rows = rows.withColumns(
         {
             "base_failed": base_failed,
-            "class_distance": distance("classes", "usual_classes"),
-            "word_distance": distance("word_counts", "usual_words"),
+            "class_distance": F.coalesce(distance("classes", "usual_classes"), F.lit(0.0)),
+            "word_distance": F.coalesce(distance("word_counts", "usual_words"), F.lit(0.0)),
         }
     )
     near = (F.col("class_distance") <= MAX_CLASS_DISTANCE) & (F.col("word_distance") <= MAX_WORD_DISTANCE)
