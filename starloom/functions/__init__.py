@@ -1,42 +1 @@
-"""Column expressions shared by the warehouse: calendar parts, exact money, text."""
-
-from starloom.functions.dates import (
-    add_days,
-    build_date,
-    date_quarter,
-    days_between,
-    month_name,
-    parse_dmy,
-    week_iso,
-    week_us,
-    weekday_name,
-)
-from starloom.functions.money import (
-    MONEY,
-    exact_sum,
-    mean_of,
-    money_total,
-    ratio,
-    rounded_total,
-)
-from starloom.functions.text import natural_key_text, text_length
-
-__all__ = [
-    "MONEY",
-    "add_days",
-    "build_date",
-    "date_quarter",
-    "days_between",
-    "exact_sum",
-    "mean_of",
-    "money_total",
-    "month_name",
-    "natural_key_text",
-    "parse_dmy",
-    "ratio",
-    "rounded_total",
-    "text_length",
-    "week_iso",
-    "week_us",
-    "weekday_name",
-]
+"""Column expressions: dates, money and text."""

@@ -28,10 +28,6 @@ def week_iso(d: ColumnOrName) -> Column:
     return F.weekofyear(_c(d))
 
 
-def date_quarter(d: ColumnOrName) -> Column:
-    return F.quarter(_c(d))
-
-
 def month_name(d: ColumnOrName) -> Column:
     """Full English month name, e.g. 'January'."""
     return F.date_format(_c(d), "MMMM")
@@ -45,16 +41,3 @@ def weekday_name(d: ColumnOrName) -> Column:
 def parse_dmy(s: ColumnOrName) -> Column:
     """Day-first text (``4/1/2021`` or ``04/01/2021``) to a date; null when not a real date."""
     return F.try_to_date(_c(s), "d/M/yyyy")
-
-
-def add_days(d: ColumnOrName, n: int | Column) -> Column:
-    return F.date_add(_c(d), n if isinstance(n, Column) else F.lit(n))
-
-
-def days_between(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """Whole days from ``a`` to ``b``."""
-    return F.datediff(_c(b), _c(a))
-
-
-def build_date(y: ColumnOrName, m: ColumnOrName, d: ColumnOrName) -> Column:
-    return F.make_date(_c(y), _c(m), _c(d))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def text_length(c: Column | str) -> Column:
     """Length in characters ignoring trailing spaces (U+0020 only); leading spaces count."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.length(F.regexp_replace(c, " +\\z", ""))
+    return F.length(F.rtrim(c))
 
 
 def natural_key_text(*parts: Column) -> Column:

@@ -21,11 +21,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloom.operators.facts import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from starloom.operators.keys import dense_keys
-from starloom.sources.literal import literal_rows
 from starloom.sources.store import shared_root
 
 
@@ -146,6 +144,8 @@ def asof_lookup(
         (F.col(version_order).cast("long") if version_order else F.lit(None).cast("long")).alias("_tb"),
     )
     order = [F.col("_k").asc_nulls_first(), F.col("_t").asc_nulls_first(), F.col("_kind").asc(), F.col("_tb").asc()]
+    # Events of one key and moment may be very many; their own values let the range bounds split them.
+    order.append(F.xxhash64("_ev").asc())
     path = _scratch(events, "asof")
     (
         ev_side.unionByName(ver_side)
@@ -158,17 +158,11 @@ def asof_lookup(
     tagged = spark.read.parquet(path).withColumn("_part", F.shiftright("_pos", 33))
     # The last version of each partition (null when it holds none), one row per partition.
     last_version_pos = F.when(F.col("_kind") == 0, F.col("_pos"))
-    lasts = sorted(
-        (int(r["_part"]), r["_last"])
-        for r in tagged.groupBy("_part").agg(F.max_by("_ver", last_version_pos).alias("_last")).collect()
-    )
-    carry_rows, carried = [], None
-    for p, last in lasts:
-        carry_rows.append((p, carried))
-        if last is not None:
-            carried = last
-    carry_schema = T.StructType([T.StructField("_part", T.LongType()), T.StructField("_carry", ver_schema)])
-    carry = literal_rows(spark, carry_rows, carry_schema)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    lasts = tagged.groupBy("_part").agg(F.max_by("_ver", last_version_pos).alias("_last"))
+    carry = lasts.select("_part", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+    carry.write.mode("errorifexists").parquet(f"{path}-carry")
+    carry = spark.read.schema(carry.schema).parquet(f"{path}-carry")
     w = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
     current = F.last(F.col("_ver"), ignorenulls=True).over(w)
     walked = tagged.withColumn("_cur", current).where(F.col("_kind") == 1)

@@ -5,10 +5,9 @@ rows are range-partitioned on the order columns and sorted inside each
 partition; ``monotonically_increasing_id`` then encodes (partition, position).
 The tagged rows are written once to a scratch table in the shared folder,
 because range bounds are sampled and could differ if the plan were evaluated
-again.  Inputs whose measured row count is small are numbered by one ordered
-window instead, which is cheaper and equally exact.  Per-partition row counts (one row per partition, so bounded by the
-partition count, never by the data) give each partition its starting offset,
-and key = offset + position + start.  Rows with equal order values always land
+again.  Row counts per partition, summed over the partitions before, give each
+partition its starting offset in a small stored table with one row per
+partition, and key = offset + position + start.  Rows with equal order values always land
 in the same partition, so the keys do not depend on how the input was split.
 """
 
@@ -19,9 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from starloom.sources.literal import literal_rows
 from starloom.sources.store import shared_root
 
 _POSITION_BITS = 33
@@ -32,11 +29,6 @@ def _order_columns(order_by: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
-# Inputs with at most this many rows are numbered by one ordered window: the
-# row count is measured first, so the single task handles a known, small set.
-SMALL_ROWS = 20_000
-
-
 def dense_keys(
     df: DataFrame,
     order_by: Sequence[Column | str],
@@ -44,7 +36,6 @@ def dense_keys(
     start: int = 1,
     scratch: str | None = None,
     stored: bool = False,
-    small_rows: int = SMALL_ROWS,
 ) -> tuple[DataFrame, int]:
     """Add a BIGINT column ``name`` numbering rows start, start+1, ... in ``order_by`` order.
 
@@ -62,10 +53,6 @@ def dense_keys(
     if not stored:
         df.write.mode("errorifexists").parquet(f"{scratch}/input")
         df = spark.read.parquet(f"{scratch}/input")
-    total = df.count()
-    if total <= small_rows:
-        numbered = (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)).cast("bigint")
-        return df.select(numbered.alias(name), *[F.col(c) for c in cols]), total
     (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -75,22 +62,16 @@ def dense_keys(
     )
     tagged = spark.read.parquet(f"{scratch}/tagged")
     part = F.shiftright(F.col("_sl_pos"), _POSITION_BITS)
-    counts = sorted(
-        (r[0], r[1])
-        for r in tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
-    )
-    offsets, running = [], 0
-    for p, n in counts:
-        offsets.append((int(p), running))
-        running += int(n)
-    schema = T.StructType(
-        [T.StructField("_sl_part", T.LongType(), False), T.StructField("_sl_off", T.LongType(), False)]
-    )
-    offset_df = literal_rows(spark, offsets, schema)
+    before = Window.orderBy("_sl_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = tagged.groupBy(part.alias("_sl_part")).agg(F.count(F.lit(1)).alias("_sl_rows"))
+    counts = counts.withColumn("_sl_off", F.coalesce(F.sum("_sl_rows").over(before), F.lit(0)))
+    counts.write.mode("errorifexists").parquet(f"{scratch}/offsets")
+    offsets = spark.read.schema(counts.schema).parquet(f"{scratch}/offsets")
+    total = offsets.agg(F.coalesce(F.sum("_sl_rows"), F.lit(0))).first()[0]
     key = (
         F.col("_sl_off") + F.col("_sl_pos").bitwiseAND(F.lit(_POSITION_MASK)) + F.lit(start)
     ).cast("bigint")
-    keyed = tagged.join(F.broadcast(offset_df), part == F.col("_sl_part")).select(
+    keyed = tagged.join(F.broadcast(offsets), part == F.col("_sl_part")).select(
         key.alias(name), *[F.col(c) for c in cols]
     )
-    return keyed, running
+    return keyed, total

@@ -20,7 +20,12 @@ from starloom.plans.retail import RETAIL_STAR_SQL, Star
 
 
 def _labelled(rows: DataFrame, sets: list[tuple[str, list[str]]], cols: list[str], aggs: list[Column]) -> DataFrame:
-    """Aggregate ``rows`` over grouping sets; add ``breakdown`` from each set's label."""
+    """Aggregate ``rows`` over grouping sets; add ``breakdown`` from each set's label.
+
+    A set without columns is a plain aggregate, which gives its one row even when no row qualifies.
+    """
+    whole = [name for name, s in sets if not s]
+    sets = [(name, s) for name, s in sets if s]
     agg = rows.groupingSets([s for _, s in sets], *cols).agg(F.grouping_id().alias("_g"), *aggs)
     width = len(cols)
     label = None
@@ -28,7 +33,12 @@ def _labelled(rows: DataFrame, sets: list[tuple[str, list[str]]], cols: list[str
         gid = sum(1 << (width - 1 - cols.index(c)) for c in cols if c not in s)
         cond = F.col("_g") == gid
         label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-    return agg.withColumn("breakdown", label)
+    agg = agg.withColumn("breakdown", label)
+    for name in whole:
+        nulls = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in cols]
+        total = rows.agg(*aggs).select(*nulls, F.lit(0).cast("long").alias("_g"), "*", F.lit(name).alias("breakdown"))
+        agg = agg.unionByName(total)
+    return agg
 
 
 def _member(sets: list[tuple[str, list[str]]]) -> Column:
@@ -124,11 +134,10 @@ def sales_trends(star: Star) -> DataFrame:
 def product_profitability(star: Star) -> DataFrame:
     """Sales and profit by category and sub-category pair, category subtotals and a grand total."""
     rows, m = measure_source(star, star.fact, ["dim_product"])
-    agg = rows.rollup("product_category", "product_sub_category").agg(
-        F.grouping_id().alias("_g"), *[m(n).alias(n) for n in ("total_sales", "total_profit", "profit_margin")]
-    )
-    level = F.when(F.col("_g") == 0, "sub_category").when(F.col("_g") == 1, "category").otherwise("total")
-    return agg.select(level.alias("level"), "product_category", "product_sub_category", "total_sales",
+    cols = ["product_category", "product_sub_category"]
+    sets = [("sub_category", cols), ("category", cols[:1]), ("total", [])]
+    agg = _labelled(rows, sets, cols, [m(n).alias(n) for n in ("total_sales", "total_profit", "profit_margin")])
+    return agg.select(F.col("breakdown").alias("level"), "product_category", "product_sub_category", "total_sales",
                       "total_profit", "profit_margin")
 
 

@@ -39,9 +39,10 @@ def _cp1252_high_block() -> tuple[str, str]:
 
 _HIGH_SRC, _HIGH_DST = _cp1252_high_block()
 
-# One CSV field: a double-quoted run (inner quotes doubled) or any run without commas.
+# One CSV field behind its comma: a double-quoted run (inner quotes doubled) with whatever follows the
+# closing quote, or any run without commas.
 # Possessive quantifiers keep the regex engine from backtracking through long fields.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 _WHOLE_NUMBER = r"^-?[0-9]+$"
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -55,7 +56,7 @@ def decode_cp1252(binary: Column) -> Column:
 
 def split_csv(text: Column) -> Column:
     """Comma-separated fields; quoted fields lose their quotes and inner quotes are undoubled."""
-    raw = F.regexp_extract_all(text, F.lit(CSV_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CSV_FIELD_PATTERN), 1)
 
     def unquote(x: Column) -> Column:
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)

@@ -37,7 +37,7 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
-FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+LINES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())])
 CHECKS_SCHEMA = T.StructType(
     [
         T.StructField("check_name", T.StringType()),
@@ -75,14 +75,14 @@ def extract_batch_writer(spark: SparkSession, root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
-        # One row per file already loaded, so this stays small as staging grows.
-        seen = log.read("files", FILES_SCHEMA)
-        fresh = batch.join(seen, "file_name", "left_anti")
+        # A file may arrive in parts over several batches, so loaded lines are known by name and number.
+        seen = log.read("lines", LINES_SCHEMA)
+        fresh = batch.join(seen, ["file_name", "line_no"], "left_anti")
         parsed = parse_lines(fresh)
-        paths = {t: log.new_path(t, batch_id) for t in ("staging", "quarantine", "checks", "files")}
+        paths = {t: log.new_path(t, batch_id) for t in ("staging", "quarantine", "checks", "lines")}
         parsed.persist()
         try:
-            fresh.select("file_name").distinct().write.parquet(paths["files"])
+            fresh.select("file_name", "line_no").write.parquet(paths["lines"])
             loaded_rows(parsed).write.parquet(paths["staging"])
             rejected_lines(parsed).write.parquet(paths["quarantine"])
             staged = spark.read.parquet(paths["staging"])

@@ -69,3 +69,14 @@ def test_load_by_kind(spark):
     df = spark.createDataFrame(_lines(), "file_name string, line_no long, line binary")
     assert {r["file_name"] for r in extract_files.load_extract(df, "tsv").collect()} == {"y.tsv"}
     assert {r["file_name"] for r in extract_files.load_extract(df, "csv").collect()} == {"x.csv"}
+
+
+def test_csv_fields_keep_empty_first_field_and_text_after_a_quote(spark):
+    from pyspark.sql import functions as F
+
+    from starloom.sources.extract_files import split_csv
+
+    lines = {',b,"c,""d"""': ["", "b", 'c,"d"'], '"abc"def,x': ['"abc"def', "x"], "": [""], '"a,b",,': ["a,b", "", ""]}
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    for line, fields in rows.select("line", split_csv(F.col("line"))).collect():
+        assert fields == lines[line]

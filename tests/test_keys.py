@@ -16,11 +16,11 @@ def _rows(n: int, seed: int):
     return [(rnd.choice(words), rnd.choice([1, 2, None, 3]), i) for i in range(n)]
 
 
-@pytest.mark.parametrize("parts,small_rows", [(1, 100_000), (3, 0), (11, 0), (4, 100_000)])
-def test_keys_follow_the_order_and_are_dense(spark, parts, small_rows):
+@pytest.mark.parametrize("parts", [1, 3, 11])
+def test_keys_follow_the_order_and_are_dense(spark, parts):
     rows = _rows(500, parts)
     df = spark.createDataFrame(rows, "s string, k int, id long").repartition(parts)
-    keyed, n = dense_keys(df, ["s", "k", "id"], "sk", small_rows=small_rows)
+    keyed, n = dense_keys(df, ["s", "k", "id"], "sk")
     got = sorted((r["sk"], r["s"], r["k"], r["id"]) for r in keyed.collect())
     assert n == 500
     assert [g[0] for g in got] == list(range(1, 501))
@@ -35,9 +35,9 @@ def test_keys_follow_the_order_and_are_dense(spark, parts, small_rows):
 def test_keys_do_not_depend_on_partitioning(spark):
     rows = [(x,) for x in ["d", "a", "c", "b", "e", "aa", "A"]]
     maps = []
-    for parts, small_rows in ((1, 0), (2, 0), (5, 0), (5, 100)):
+    for parts in (1, 2, 5):
         df = spark.createDataFrame(rows, "v string").repartition(parts)
-        keyed, _ = dense_keys(df, ["v"], "sk", start=10, small_rows=small_rows)
+        keyed, _ = dense_keys(df, ["v"], "sk", start=10)
         maps.append({r["v"]: r["sk"] for r in keyed.collect()})
     assert maps[0] == maps[1] == maps[2]
     assert maps[0] == {"A": 10, "a": 11, "aa": 12, "b": 13, "c": 14, "d": 15, "e": 16}
@@ -51,6 +51,18 @@ def test_empty_input(spark):
 def test_hot_value_spreads_over_partitions(spark):
     # One value holds most rows; range bounds on the full order still split it.
     df = spark.range(20000).select(F.lit("hot").alias("v"), F.col("id"))
-    keyed, n = dense_keys(df, ["v", "id"], "sk", small_rows=0)
+    keyed, n = dense_keys(df, ["v", "id"], "sk")
     assert n == 20000
     assert keyed.agg(F.min("sk"), F.max("sk"), F.count_distinct("sk")).first() == (1, 20000, 20000)
+
+
+def test_many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        keyed, n = dense_keys(spark.range(4000), ["id"], "sk")
+        assert n == 4000 and keyed.where("sk <> id + 1").count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -35,7 +35,7 @@ def test_keys_over_many_partitions(spark):
     with many_partitions(spark):
         df = spark.range(5000).select(((F.col("id") * 7919) % 5000).alias("v"), (F.col("id") % 3).alias("g"))
         scratch = scratch_dir(spark, "many_partitions")
-        keyed, n = dense_keys(df, ["g", "v"], "sk", small_rows=0, scratch=scratch)
+        keyed, n = dense_keys(df, ["g", "v"], "sk", scratch=scratch)
         parts = spark.read.parquet(f"{scratch}/tagged").select(F.shiftright("_sl_pos", 33)).distinct().count()
         assert parts > 4
         rows = keyed.collect()

@@ -37,6 +37,18 @@ def test_extract_stream_loads_each_file_once(spark, data_dir):
     )
 
 
+def test_file_that_arrives_in_parts_loads_every_line_once(spark, data_dir):
+    lines = read_table(spark, os.path.join(data_dir, "odd"), "extract_lines")
+    lines = lines.where(F.col("file_name") == lines.agg(F.min("file_name")).first()[0])
+    base = scratch_dir(spark, "stream_parts")
+    lines.where("line_no % 2 = 0").write.parquet(f"{base}/landing/part=1")
+    run_extract_stream(spark, f"{base}/landing", f"{base}/out")
+    lines.write.parquet(f"{base}/landing/part=2")
+    staged = run_extract_stream(spark, f"{base}/landing", f"{base}/out")
+    expected = extract_files.loaded_rows(extract_files.parse_lines(lines))
+    assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_daily_totals_stream(spark, data_dir):
     landed = read_table(spark, os.path.join(data_dir, "sf0.001"), "order_extract")
     base = scratch_dir(spark, "daily_test")
