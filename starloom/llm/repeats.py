@@ -35,7 +35,7 @@ def segments(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
     empty = np.zeros(0, np.int64)
     if len(data) < length:
         return dict.fromkeys(["row", "start", "strings", "anchor", "key", "mark"], empty)
-    up, down = _powers(1 << int(len(data)).bit_length())
+    up, down = _powers(max(1 << 21, 1 << int(len(data)).bit_length()))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_VALUES[data] * up[: len(data)], dtype=np.uint64)])
     least = mixed((sums[GRAM:] - sums[:-GRAM]) * down[: len(data) - GRAM + 1])
     at = np.arange(len(least), dtype=np.int32)

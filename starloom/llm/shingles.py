@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text worked on at once; every byte takes a few machine words.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = (2 << 20) - 1
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -17,7 +17,7 @@ _VALUES = np.random.default_rng(5).integers(1, 2**63, 256, np.uint64)
 _PLACES = np.random.default_rng(6).integers(1, 2**63, 16, np.uint64) | np.uint64(1)
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -47,7 +47,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first[ends] = True
     starts = np.flatnonzero(inner[1:] & (~inner[:-1] | first))
     stops = np.flatnonzero(inner[:-1] & (~inner[1:] | first))
-    up, down = _powers(1 << int(len(data)).bit_length())
+    up, down = _powers(max(1 << 21, 1 << int(len(data)).bit_length()))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_VALUES[_LOWER[data]] * up[: len(data)], dtype=np.uint64)])
     return mixed((sums[stops] - sums[starts]) * down[starts]), np.searchsorted(starts, ends)
 

@@ -26,7 +26,7 @@ _SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\
 #: A space that does not simply open the next word.
 _LOOSE_SPACE = f" (?:{_SPACE}|$)"
 #: Text of one slice of work, which bounds a task's memory.
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 8 << 20
 
 
 def byte_characters() -> dict[str, int]:
@@ -186,7 +186,7 @@ class Kept:
 class WordResults:
     """Results of texts, joined from those of their words."""
 
-    def __init__(self, work: Callable[[list[str]], list[bytes]], specials: dict[str, bytes], most: int = 200_000):
+    def __init__(self, work: Callable[[list[str]], list[bytes]], specials: dict[str, bytes], most: int = 100_000):
         self.known = Kept(lambda words: self._fresh(words, work), most)
         self.known_pieces = Kept(lambda pieces: self([" " + piece for piece in pieces]), most)
         self.specials = specials
