@@ -39,15 +39,23 @@ class _Words(WordResults):
     WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
     def __init__(self, spec: str):
-        self.full = Tokenizer.from_str(spec)
+        self.spec = spec
         plain = json.loads(spec)
         plain["normalizer"] = None
         self.plain = Tokenizer.from_str(json.dumps(plain))
         super().__init__(self._encode, {})
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        found = self.plain.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        results: list[bytes] = []
+        for start in range(0, len(words), 4000):  # an encoding is far larger than its ids
+            found = self.plain.encode_batch_fast(words[start : start + 4000], add_special_tokens=False)
+            results += [np.array(x.ids, "<u4").tobytes() for x in found]
+        return results
+
+    @functools.cached_property
+    def full(self) -> Tokenizer:
+        """The whole tokenizer, for texts whose lower case or special strings need it."""
+        return Tokenizer.from_str(self.spec)
 
     def words(self, text: str) -> list[str]:
         return self.WORD.findall(text)
