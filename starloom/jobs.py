@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import calendars, profiling
-from starloom.plans import channel_model, checks, cubes, customers, loads, measures, reports, warehouse
+from starloom.plans import channel_model, checks, cubes, customers, loads, measures, reports, trends, warehouse
 from starloom.plans.retail import full_reload, retail_star, retail_star_distinct, scratch_dir, store_for
 from starloom.sources import extract_files, sheet
 from starloom.sources.store import VersionedStore, new_version_id
@@ -427,6 +427,44 @@ def customer_current_segment_sales(spark: SparkSession, input_dir: str) -> DataF
     return customers.customer_current_segment_sales(lines, scd1_customer(spark, input_dir))
 
 
+# Orders over time
+
+
+def sales_as_reported(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Monthly sales as known at each later month's end."""
+    return trends.sales_as_reported(order_extract(spark, input_dir))
+
+
+def ship_backlog_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lines ordered, shipped and waiting for shipment per calendar day."""
+    return trends.ship_backlog_by_day(order_extract(spark, input_dir))
+
+
+def customer_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Returning customers and their sales by month of first order."""
+    return trends.customer_cohorts(order_extract(spark, input_dir))
+
+
+def products_bought_together(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Pairs of products that occur in the same order."""
+    return trends.products_bought_together(_stored(spark, "order_baskets", trends.order_baskets(order_extract(spark, input_dir))))
+
+
+def segment_sales_by_version(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sales per dated customer version, beside the segment before it."""
+    return trends.segment_sales_by_version(order_extract(spark, input_dir), scd2_customer(spark, input_dir))
+
+
+def dim_date_fixed(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The calendar of the order feed's whole years, with the lines ordered on each day."""
+    return trends.calendar_with_orders(order_extract(spark, input_dir), dt.date(2019, 1, 1), dt.date(2024, 12, 31))
+
+
+def ship_date_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The calendar of ship dates: the date dimension in its second role."""
+    return calendars.dim_date_padded(retail_star(spark, input_dir).fact, "ship_date")
+
+
 # Second (snowflake) sales model
 
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from starloom import jobs
-from starloom.plans import channel_model, checks, cubes, customers, loads, measures, reports, retail, warehouse
+from starloom.plans import channel_model, checks, cubes, customers, loads, measures, reports, retail, trends, warehouse
 from starloom.sources import sheet
 from starloom.streaming.daily_totals import DAILY_TOTALS_SQL
 from tests.sqlcheck import assert_same, duck
@@ -108,6 +108,13 @@ CASES = {
     "discount_impact": reports.DISCOUNT_IMPACT_SQL,
     "monthly_margin_trend": reports.MONTHLY_MARGIN_TREND_SQL,
     "loss_making_products": reports.LOSS_MAKING_PRODUCTS_SQL,
+    "sales_as_reported": trends.SALES_AS_REPORTED_SQL,
+    "ship_backlog_by_day": trends.SHIP_BACKLOG_SQL,
+    "customer_cohorts": trends.CUSTOMER_COHORTS_SQL,
+    "products_bought_together": trends.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "segment_sales_by_version": trends.SEGMENT_SALES_BY_VERSION_SQL,
+    "dim_date_fixed": trends.CALENDAR_WITH_ORDERS_SQL,
+    "ship_date_calendar": trends.SHIP_DATE_CALENDAR_SQL,
 }
 
 # The odd tables carry every query; the smallest scale re-checks the star and its cubes.
