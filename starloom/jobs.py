@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import calendars, profiling
-from starloom.plans import channel_model, checks, cubes, customers, loads, measures, reports, trends, warehouse
+from starloom.plans import channel_model, checked_load, checks, conformed, cubes, customers, loads, measures, reports, trends, warehouse
+from starloom.plans.incremental_fact import GrowingStar
 from starloom.plans.retail import full_reload, retail_star, retail_star_distinct, scratch_dir, store_for
 from starloom.sources import extract_files, sheet
 from starloom.sources.store import VersionedStore, new_version_id
@@ -393,6 +394,26 @@ def incremental_load(spark: SparkSession, input_dir: str, mark: dt.datetime = dt
     return table.load(landed)
 
 
+def fact_incremental(spark: SparkSession, input_dir: str, mark: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """The order-line fact stored up to ``mark``, then extended by the lines landed after it."""
+    landed = order_extract(spark, input_dir)
+    star = GrowingStar(spark, scratch_dir(spark, "growing_star"))
+    before = star.load(landed.where(F.coalesce(F.col("landed_at") <= F.lit(mark), F.lit(True))))
+    star.load(landed)
+    return star.described().withColumn("added", F.col("fact_sk") > before)
+
+
+def load_checked_staging(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lines refused by the staging table's column rules, each with every rule it breaks; all others load."""
+    return checked_load.load_checked(order_extract(spark, input_dir), scratch_dir(spark, "checked_load"))[1]
+
+
+def conformed_order_fact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One fact row per current order line, with one member per business key."""
+    store = VersionedStore(spark, scratch_dir(spark, "conformed"))
+    return conformed.conformed_order_fact(upsert_order_lines(spark, input_dir), store)
+
+
 def load_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per landed file: lines read, loaded and rejected, and the mark; appended to an audit table."""
     path = scratch_dir(spark, "load_audit")
@@ -516,6 +537,12 @@ def publish_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
     return warehouse.publish(spark, retail_star(spark, input_dir), scratch_dir(spark, "catalog"), staging_path)
 
 
+def comment_published_tables(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish the warehouse and show the comment on every namespace and table."""
+    publish_warehouse(spark, input_dir)
+    return warehouse.published_comments(spark)
+
+
 def materialize_mega_cube(spark: SparkSession, input_dir: str) -> DataFrame:
     return warehouse.materialize_mega_cube(order_extract(spark, input_dir), store_for(spark, input_dir, "with_cube"))
 

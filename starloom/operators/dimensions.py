@@ -71,6 +71,6 @@ def append_members(dim: DataFrame, new_members: DataFrame, key: str, scratch: st
     """
     attrs = [c for c in dim.columns if c != key]
     top = dim.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-    fresh = new_members.select(*attrs).distinct().join(dim.select(*attrs), attrs, "left_anti")
+    fresh = new_members.select(*attrs).subtract(dim.select(*attrs))
     keyed, _ = dense_keys(fresh, attrs, key, start=int(top) + 1, scratch=scratch)
     return dim.unionByName(keyed.select(key, *attrs))

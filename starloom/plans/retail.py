@@ -135,9 +135,10 @@ def fact_lines(
     dim_rows: dict[str, int] | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     dim_sizes: dict[str, int] | None = None,
+    lookups: tuple[Lookup, ...] = LOOKUPS,
 ) -> DataFrame:
     """Order lines with surrogate keys, before fact keys are assigned."""
-    keyed = swap_keys(staging, dims, LOOKUPS, dim_rows, broadcast_rows, dim_sizes)
+    keyed = swap_keys(staging, dims, lookups, dim_rows, broadcast_rows, dim_sizes)
     return keyed.select(
         "row_id",
         "order_id",

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.operators.facts import conditional_update
 from starloom.plans import cubes
@@ -136,6 +137,20 @@ GROUP BY d.date_sk, d.year, d.month, d.week, g.geog_sk, g.region, p.product_sk,
     }
 
 
+# What catalog users read about each namespace and table.
+STAGING_COMMENT = "Raw landing layer - mirrors the source CSV 1:1."
+WAREHOUSE_COMMENT = "Warehouse layer - conformed dimensions, fact and reporting views."
+TABLE_COMMENTS = {
+    "order_extract": "Raw landing table - one row per source CSV line.",
+    "fact_order_item": "Transactional fact - grain: one order line item.",
+    "dim_date": "Calendar dimension",
+    "dim_customer": "Customer master",
+    "dim_product": "Product master",
+    "dim_geog": "Geography",
+    "dim_ship_mode": "Ship methods",
+}
+
+
 def _q(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
@@ -171,8 +186,9 @@ def publish(
     """
     version = new_version_id()
     objects: list[tuple[str, str, str]] = []
-    for ns in (staging_ns, dw_ns):
+    for ns, comment in ((staging_ns, STAGING_COMMENT), (dw_ns, WAREHOUSE_COMMENT)):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(ns)} LOCATION '{root}/{ns}.db'")
+        spark.sql(f"COMMENT ON DATABASE {_q(ns)} IS '{comment}'")
 
     def location(ns: str, name: str, df: DataFrame, stored: str | None) -> str:
         if stored:
@@ -188,7 +204,7 @@ def publish(
     for ns, name, df, stored in tables:
         path = location(ns, name, df, stored)
         _drop_object(spark, f"{ns}.{name}")
-        spark.catalog.createTable(f"{ns}.{name}", path=path, source="parquet")
+        spark.catalog.createTable(f"{ns}.{name}", path=path, source="parquet", description=TABLE_COMMENTS[name])
         if analyze:
             spark.sql(f"ANALYZE TABLE {_q(ns + '.' + name)} COMPUTE STATISTICS")
         objects.append((ns, name, "table"))
@@ -208,6 +224,17 @@ def publish(
     return out
 
 
+def published_comments(spark: SparkSession, staging_ns: str = "staging", dw_ns: str = "dw") -> DataFrame:
+    """The comments of the published namespaces and tables, read back from the catalog."""
+    rows = []
+    for ns in (staging_ns, dw_ns):
+        rows.append((ns, ns, "namespace", spark.catalog.getDatabase(ns).description))
+        tables = [t for t in TABLE_COMMENTS if (t == "order_extract") == (ns == staging_ns)]
+        rows += [(ns, t, "table", spark.catalog.getTable(f"{ns}.{t}").description) for t in tables]
+    columns = ("namespace", "object_name", "object_type", "comment")
+    return literal_rows(spark, rows, StructType([StructField(c, StringType()) for c in columns]))
+
+
 def build_from_files(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """The whole job: raw extract lines to staging and quarantine, the star, views and checks.
 
@@ -304,3 +331,11 @@ SELECT CAST(date_diff('day', lo, date_value) + 1 AS BIGINT) AS date_sk, date_val
        CAST(day(date_value) AS INTEGER) AS day, CAST(dayofweek(date_value) + 1 AS INTEGER) AS weekday,
        dayname(date_value) AS weekday_name
 FROM d"""
+PUBLISHED_COMMENTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{ns}' AS namespace, '{name}' AS object_name, '{kind}' AS object_type, '{comment}' AS comment"
+    for ns, name, kind, comment in [
+        ("staging", "staging", "namespace", STAGING_COMMENT),
+        ("dw", "dw", "namespace", WAREHOUSE_COMMENT),
+        *[("staging" if t == "order_extract" else "dw", t, "table", c) for t, c in TABLE_COMMENTS.items()],
+    ]
+)
