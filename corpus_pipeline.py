@@ -15,11 +15,10 @@ from starloom.llm import line_dedup, near_documents, packing, quality, repeats
 from starloom.llm.scratch import stored
 
 
-def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The columns of ``docs`` with the text of ``changed``; documents without a word left go."""
-    found = docs.drop("text", "n_chars").join(changed.select("doc_id", "text"), "doc_id")
-    found = found.where(r"text rlike '[^\\x20\\x09-\\x0D]'").withColumn("n_chars", F.char_length("text").cast("long"))
-    return found.select(*docs.columns)
+def _with_words(changed: DataFrame, columns: list[str]) -> DataFrame:
+    """Documents whose text has changed, with their new length; those without a word left go."""
+    found = changed.where(r"text rlike '[^\\x20\\x09-\\x0D]'")
+    return found.withColumn("n_chars", F.char_length("text").cast("long")).select(*columns)
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +29,7 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that repeat an earlier line of any document up to two edits."""
-    changed = line_dedup.lines_removed(docs).where(r"text rlike '[^\\x20\\x09-\\x0D]'")
-    return changed.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    return _with_words(line_dedup.lines_removed(docs), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out every passage of 100 bytes or more that also stands earlier."""
-    return _with_text(docs, repeats.remove_repeats(docs).withColumnRenamed("kept_text", "text"))
+    return _with_words(repeats.passages_removed(docs), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

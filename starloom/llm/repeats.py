@@ -15,8 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from xxhash import xxh3_128_digest
 
 from starloom.llm.scratch import stored
 from starloom.llm.shingles import _VALUES, SLICE_BYTES, _powers, mixed, text_bytes
@@ -25,8 +27,12 @@ from starloom.llm.subwords import text_slices
 GRAM = 32
 #: Bytes that the multikey steps sort by before blind tries take over.
 SHALLOW = 64
-#: Segments sorted together; all segments of an anchor stay together.
+#: Segments sorted together, of any anchors.
 CHUNK = 100_000
+#: Segments of one anchor that are compared at once; an anchor with more is dealt out in slices.
+CROWD = 5_000
+#: What tells texts apart: their id, and a hash of the text for ids that occur more than once.
+_TEXT = ["doc_id", "version"]
 
 
 def segments(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
@@ -63,19 +69,20 @@ def segments(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
 
 
 def _segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    names = ["key", "mark", "doc_id", "start", "strings", "anchor"]
+    names = ["key", "mark", *_TEXT, "start", "strings", "anchor"]
     for part in text_slices(batches, "text", SLICE_BYTES):
         found = segments(part.column("text"), length)
-        doc = part.column("doc_id").take(pa.array(found["row"]))
+        own = [part.column(name).take(pa.array(found["row"])) for name in _TEXT]
         small = [pa.array(found[n].astype(np.int32)) for n in ("start", "strings", "anchor")]
-        yield pa.record_batch([pa.array(found["key"]), pa.array(found["mark"]), doc, *small], names)
+        yield pa.record_batch([pa.array(found["key"]), pa.array(found["mark"]), *own, *small], names)
 
 
 def _sifted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tell later copies of segments (``copy``) from first ones whose anchor has other segments too; drop the rest.
 
     Rows come sorted by anchor, segment and place.  An anchor at either end of a partition may
-    go on in the next one, so its first segments are kept.
+    go on in the next one, so its first segments are kept.  Rows that are equal altogether stem
+    from repeated documents and are no copies of each other.
     """
     held, held_kept, edge = None, False, None
     for batch in batches:
@@ -91,7 +98,9 @@ def _sifted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last first segment waits for the next batch to show whether its anchor goes on.
         last = places[-1]
         held, held_kept = rows.slice(last, 1), bool(kept[-1])
-        wanted = ~first
+        origin = places[np.cumsum(first) - 1]
+        spot = [rows.column(i).fill_null(-1).to_numpy() for i in (2, 3, 4)]
+        wanted = ~first & np.any([x != x[origin] for x in spot], axis=0)
         wanted[places[:-1][kept[:-1]]] = True
         yield rows.append_column("copy", pa.array(~first)).filter(pa.array(wanted))
     if held is not None:
@@ -192,13 +201,19 @@ def repeated_strings(found: dict[str, np.ndarray], raw: list[bytes], length: int
 
 
 def _compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Byte ranges that repeat, from segments sorted by anchor."""
+    """Byte ranges that repeat, from segments sorted by anchor and place.
+
+    Of an anchor's slice, the strings that are first in it come out one by one, with a hash (``string``).
+    """
     waiting: list[pa.RecordBatch] = []
 
     def work(table: pa.Table) -> pa.RecordBatch:
-        names = ["doc_id", "start", "strings", "anchor"]
+        names = [*_TEXT, "start", "strings", "anchor"]
+        spot = np.stack([table.column(name).to_numpy() for name in ("key", *_TEXT, "start")])
+        table = table.filter(pa.array(np.append(True, (spot[:, 1:] != spot[:, :-1]).any(0))))
         found = {name: table.column(name).to_numpy().astype(np.int64) for name in names}
-        again = repeated_strings(found, table.column("raw").to_pylist(), length)
+        raw = table.column("raw").to_pylist()
+        again = repeated_strings(found, raw, length)
         segment, distance = np.nonzero(again)
         start = found["start"][segment] + found["anchor"][segment] - distance
         # Strings that follow each other join into one range.
@@ -207,8 +222,19 @@ def _compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         new = np.ones(len(start), bool)
         new[1:] = (segment[1:] != segment[:-1]) | (start[1:] != start[:-1] + 1)
         last = np.append(new[1:], True)[: len(start)]
-        columns = [found["doc_id"][segment[new]], start[new], start[last] + length]
-        return pa.record_batch([pa.array(c) for c in columns], ["doc_id", "start", "stop"])
+        ranges = segment[new], start[new], start[last] + length
+
+        sliced = table.column("sliced").to_numpy()[:, None]
+        distance, anchor = np.arange(again.shape[1]), found["anchor"][:, None]
+        inside = (distance <= anchor) & (distance > anchor - found["strings"][:, None])
+        segment, distance = np.nonzero(sliced & inside & ~again)
+        at = found["anchor"][segment] - distance
+        strings = [xxh3_128_digest(raw[i][a : a + length]) for i, a in zip(segment.tolist(), at.tolist())]
+        start = found["start"][segment] + at
+        segment, start, stop = (np.concatenate(x) for x in zip(ranges, (segment, start, start + length)))
+        columns = [found["doc_id"][segment], found["version"][segment].astype(np.int32), start, stop]
+        strings = pa.array([None] * len(ranges[0]) + strings, pa.binary())
+        return pa.record_batch([*map(pa.array, columns), strings], [*_TEXT, "start", "stop", "string"])
 
     for batch in batches:
         waiting.append(batch)
@@ -224,52 +250,67 @@ def _compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
 
 
 def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
-    """Byte ranges covered by strings of ``length`` bytes that also start earlier: ``doc_id``, ``start``, ``stop``.
+    """Byte ranges covered by strings of ``length`` bytes that also start earlier: ``doc_id``, ``version``, ``start``, ``stop``.
 
-    Earlier means a smaller ``doc_id``, or an earlier place in the same text.  Ranges may touch or overlap.
+    Earlier means a smaller ``doc_id``, or an earlier place in the same text.  Ranges may touch or
+    overlap.  Different texts under one ``doc_id`` are told apart by ``version``, a hash of the text.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    texts = docs.select("doc_id", "text")
-    schema = "key long, mark long, doc_id long, start int, strings int, anchor int"
+    texts = docs.where("doc_id is not null").select("doc_id", F.hash("text").alias("version"), "text")
+    schema = "key long, mark long, doc_id long, version int, start int, strings int, anchor int"
     found = texts.mapInArrow(lambda batches: _segments(batches, length), schema)
     # By range over all columns, so that a passage of very many documents is dealt to several tasks.
-    found = found.repartitionByRange("key", "mark", "doc_id", "start").sortWithinPartitions("key", "mark", "doc_id", "start")
+    order = ["key", "mark", *_TEXT, "start"]
+    found = found.repartitionByRange(*order).sortWithinPartitions(*order)
     found = stored(found.mapInArrow(_sifted, schema + ", copy boolean"), "repeat-segments")
-    copies = found.where("copy").select("doc_id", "start", (F.col("start") + F.col("strings") + length - 1).alias("stop"))
+    stop = (F.col("start") + F.col("strings") + length - 1).cast("long")
+    copies = found.where("copy").select(*_TEXT, F.col("start").cast("long"), stop.alias("stop"))
 
-    firsts = found.where("not copy").groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "start", "strings", "anchor")).alias("segments")
-    )
+    firsts = found.where("not copy")
+    slices = firsts.groupBy("key").count().where(F.col("count") > CROWD)
+    slices = stored(slices.select("key", F.ceil(F.col("count") / CROWD).alias("slices")), "repeat-slices")
+    firsts = firsts.groupBy(*_TEXT).agg(F.collect_list(F.struct("key", "start", "strings", "anchor")).alias("segments"))
+    cut_schema = "key long, doc_id long, version int, start int, strings int, anchor int, raw binary"
+    names = ["key", *_TEXT, "start", "strings", "anchor", "raw"]
+    kinds = [pa.int64(), pa.int64(), *[pa.int32()] * 4, pa.binary()]
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, own in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for doc, version, text, own in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 data = text.encode()
-                rows = [{**s, "doc_id": doc, "raw": data[s["start"] : s["start"] + s["strings"] + length - 1]} for s in own]
-                yield pa.RecordBatch.from_pylist(rows, pa.schema(cut_schema))
-
-    cut_schema = [("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("strings", pa.int32()), ("anchor", pa.int32()), ("raw", pa.binary())]
-    raw = texts.join(firsts, "doc_id").mapInArrow(cut_out, "key long, doc_id long, start int, strings int, anchor int, raw binary")
-    raw = raw.repartition("key").sortWithinPartitions("key")
-    compared = raw.mapInArrow(lambda batches: _compared(batches, length), "doc_id long, start long, stop long")
-    return copies.select("doc_id", F.col("start").cast("long"), F.col("stop").cast("long")).union(compared)
+                rows = [
+                    (s["key"], doc, version, s["start"], s["strings"], s["anchor"], data[s["start"] : s["start"] + s["strings"] + length - 1])
+                    for s in own
+                ]
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+    raw = texts.join(firsts, _TEXT).select(*_TEXT, "text", "segments").mapInArrow(cut_out, cut_schema)
+    raw = raw.join(slices, "key", "left").withColumn("sliced", F.col("slices").isNotNull())
+    part = F.xxhash64("key", F.pmod(F.xxhash64(*_TEXT, "start"), F.col("slices")))
+    raw = raw.withColumn("key", F.when(F.col("sliced"), part).otherwise(F.col("key"))).drop("slices")
+    raw = raw.repartition("key").sortWithinPartitions("key", *_TEXT, "start")
+    compared = raw.mapInArrow(
+        lambda batches: _compared(batches, length), "doc_id long, version int, start long, stop long, string binary"
+    )
+    compared = stored(compared, "repeat-ranges")
+    # A string is first in each slice at most once, so few rows share one.
+    age = F.row_number().over(Window.partitionBy("string").orderBy(*_TEXT, "start"))
+    later = compared.where("string is not null").withColumn("age", age).where("age > 1")
+    return copies.union(compared.where("string is null").drop("string")).union(later.drop("string", "age"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
-    """Every document without its repeated bytes.
-
-    Reads ``doc_id`` and ``text`` (null: empty).  Columns: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs
-    removed), ``kept_sha256`` (of the remaining bytes), ``kept_text``.  A range's end inside a
-    character leaves broken UTF-8, which ``kept_text`` leaves out.
-    """
-    ranges = repeated_ranges(docs, length).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("ranges"))
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
+def _without_repeats(docs: DataFrame, length: int, carried: list[str]) -> DataFrame:
+    """The measures and the text left of every document, with its columns ``carried`` in one."""
+    ranges = repeated_ranges(docs, length).groupBy(*_TEXT).agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("ranges"))
+    rows = docs.select(F.struct(*carried).alias("carried"), "doc_id", F.hash("text").alias("version"), "text")
+    rows = rows.join(ranges, _TEXT, "left").select("carried", "text", "ranges")
+    names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", SLICE_BYTES):
             rows = []
-            for doc, text, ranges in zip(*(part.column(i).to_pylist() for i in range(3))):
+            for text, ranges in zip(part.column("text").to_pylist(), part.column("ranges").to_pylist()):
                 data, kept, at, spans = text.encode(), [], 0, 0
                 for r in ranges or ():
                     if r["start"] > at or not spans:
@@ -277,9 +318,29 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                         spans += 1
                     at = max(at, r["stop"])
                 left = b"".join([*kept, data[at:]])
-                rows.append((doc, len(data), len(data) - len(left), spans, hashlib.sha256(left).hexdigest(), left.decode("utf-8", "ignore")))
-            kinds = [*[pa.int64()] * 4, pa.string(), pa.string()]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+                rows.append((len(data), len(data) - len(left), spans, hashlib.sha256(left).hexdigest(), left.decode("utf-8", "ignore")))
+            kinds = [*[pa.int64()] * 3, pa.string(), pa.string()]
+            yield pa.record_batch([part.column("carried"), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], ["carried", *names])
+
+    schema = T.StructType([rows.schema["carried"], *(T.StructField(n, T.LongType()) for n in names[:3])])
+    for name in names[3:]:
+        schema = schema.add(name, T.StringType())
+    return rows.mapInArrow(run, schema)
+
+
+def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """Every document without its repeated bytes.
+
+    Reads ``doc_id`` and ``text`` (null: empty).  Columns: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs
+    removed), ``kept_sha256`` (of the remaining bytes), ``kept_text``.  A range's end inside a
+    character leaves broken UTF-8, which ``kept_text`` leaves out.  Rows that are equal in both
+    columns count as one document and get the same result; a document
+    without an id stays whole and takes nothing from others.
+    """
+    return _without_repeats(docs, length, ["doc_id"]).select("carried.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text")
+
 
-    rows = docs.select("doc_id", "text").join(ranges, "doc_id", "left")
-    return rows.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+def passages_removed(docs: DataFrame, length: int = 100) -> DataFrame:
+    """All columns of ``docs`` with repeated bytes taken out of ``text``, as ``remove_repeats`` does; a null text becomes empty."""
+    found = _without_repeats(docs, length, [c for c in docs.columns if c != "text"])
+    return found.select(*(F.col("kept_text" if c == "text" else f"carried.`{c}`").alias(c) for c in docs.columns))

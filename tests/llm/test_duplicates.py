@@ -70,6 +70,20 @@ def test_repeated_passages(spark):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_of_crowded_anchors_and_repeated_rows(spark, monkeypatch):
+    """Slices of one anchor give what the whole group gives; equal rows do not wipe each other out."""
+    rnd = random.Random(7)
+    passage = "".join(rnd.choices("abcdefgh ", k=260))
+    rows = [(i, f"{rnd.random()}{passage[rnd.randint(0, 60) : rnd.randint(170, 260)]}{rnd.random()}", "x") for i in range(90)]
+    docs = spark.createDataFrame([*rows, rows[0], (5, passage, "y"), (None, passage, "z")], "doc_id long, text string, ranges string")
+    whole = sorted(map(tuple, repeats.remove_repeats(docs).collect()), key=str)
+    monkeypatch.setattr(repeats, "CROWD", 8)
+    assert sorted(map(tuple, repeats.remove_repeats(docs).collect()), key=str) == whole
+    changed = repeats.passages_removed(docs)
+    assert changed.columns == docs.columns and changed.count() == len(rows) + 3
+    assert [r["text"] for r in changed.where("doc_id = 0").collect()] == [rows[0][1]] * 2
+
+
 def test_suffix_order():
     rnd = np.random.default_rng(1)
     texts = rnd.integers(97, 99, (300, 104), np.uint8)
