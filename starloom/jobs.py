@@ -544,11 +544,17 @@ def comment_published_tables(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def materialize_mega_cube(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The all-purpose cube, stored in one version with the star that it was built from."""
+    return _stored_cube(spark, input_dir).select(*cubes.MEGA_COLUMNS)
+
+
+def _stored_cube(spark: SparkSession, input_dir: str) -> DataFrame:
     return warehouse.materialize_mega_cube(order_extract(spark, input_dir), store_for(spark, input_dir, "with_cube"))
 
 
 def rollup_mega_cube(spark: SparkSession, input_dir: str) -> DataFrame:
-    return warehouse.rollup_mega_cube(materialize_mega_cube(spark, input_dir))
+    """Region and year totals from the stored all-purpose cube."""
+    return warehouse.rollup_mega_cube(_stored_cube(spark, input_dir))
 
 
 def append_customer_member(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -176,7 +176,12 @@ MEGA_COLUMNS = MEGA_KEYS + ["total_sales", "total_qty", "total_profit", "avg_dis
 
 
 def mega_cube(star: Star) -> DataFrame:
-    """Sales, quantity, profit, average discount and line count per day, place, product, customer.
+    """Sales, quantity, profit, average discount and line count per day, place, product, customer."""
+    return weighted_mega_cube(star).select(*MEGA_COLUMNS)
+
+
+def weighted_mega_cube(star: Star) -> DataFrame:
+    """The all-purpose cube with ``discount_count``, the lines that its average discount stands for.
 
     The fact is aggregated on its four surrogate keys first; the dimension
     attributes are then attached, which is exact because each key is unique.
@@ -187,9 +192,10 @@ def mega_cube(star: Star) -> DataFrame:
         money_total("profit").alias("total_profit"),
         mean_of("discount").alias("avg_discount"),
         F.count(F.lit(1)).alias("transaction_count"),
+        F.count("discount").alias("discount_count"),
     )
     rows = star_join(star, "dim_date", "dim_geog", "dim_product", "dim_customer", fact=agg)
-    return rows.withColumnRenamed("order_date_sk", "date_sk").select(*MEGA_COLUMNS)
+    return rows.withColumnRenamed("order_date_sk", "date_sk").select(*MEGA_COLUMNS, "discount_count")
 
 
 def mega_cube_monthly(star: Star) -> DataFrame:

@@ -27,8 +27,11 @@ def reload_counts(star: Star) -> DataFrame:
 
 
 def materialize_mega_cube(staging: DataFrame, store: VersionedStore) -> DataFrame:
-    """Reload the star and store the all-purpose cube in the same committed version."""
-    star = full_reload(staging, store, extras={"mega_cube": cubes.mega_cube})
+    """Reload the star and store the all-purpose cube in the same committed version.
+
+    Beside the cube's columns the stored table holds ``discount_count``, which roll-ups weigh averages by.
+    """
+    star = full_reload(staging, store, extras={"mega_cube": cubes.weighted_mega_cube})
     return star["mega_cube"]
 
 
@@ -36,7 +39,7 @@ def rollup_mega_cube(mega: DataFrame) -> DataFrame:
     """The stored fine cube rolled up to (region, year).
 
     Sums re-add the cube's exact totals; avg_discount is weighted by
-    transaction_count over cube rows that have an average; the margin is
+    the lines that have a discount; the margin is
     recomputed from the rolled-up totals.  Distinct counts do not roll up and
     are not offered.
     """
@@ -45,7 +48,7 @@ def rollup_mega_cube(mega: DataFrame) -> DataFrame:
         ["region", "year"],
         counts=("total_qty", "transaction_count"),
         money=("total_sales", "total_profit"),
-        weighted={"avg_discount": "transaction_count"},
+        weighted={"avg_discount": "discount_count"},
         ratios={"profit_margin": ("total_profit", "total_sales")},
     )
     return out.select(
@@ -285,24 +288,16 @@ PUBLISH_WAREHOUSE_SQL = (
     )
 )
 MATERIALIZE_MEGA_CUBE_SQL = cubes.MEGA_CUBE_SQL
-ROLLUP_MEGA_CUBE_SQL = (
-    RETAIL_STAR_SQL
-    + ", mega AS ("
-    + cubes.MEGA_CUBE_SQL[len(RETAIL_STAR_SQL):]
-    + """)
-SELECT region, year,
-       CAST(SUM(CAST(total_sales AS DECIMAL(18,4))) AS DOUBLE) AS total_sales,
-       CAST(SUM(total_qty) AS BIGINT) AS total_qty,
-       CAST(SUM(CAST(total_profit AS DECIMAL(18,4))) AS DOUBLE) AS total_profit,
-       CAST(SUM(transaction_count) AS BIGINT) AS transaction_count,
-       CASE WHEN SUM(CASE WHEN avg_discount IS NOT NULL THEN transaction_count END) <> 0 THEN
-         CAST(SUM(CAST(avg_discount * transaction_count AS DECIMAL(30,12))) AS DOUBLE)
-         / CAST(SUM(CASE WHEN avg_discount IS NOT NULL THEN transaction_count END) AS DOUBLE) END AS avg_discount,
-       CASE WHEN SUM(CAST(total_sales AS DECIMAL(18,4))) <> 0 THEN
-         CAST(SUM(CAST(total_profit AS DECIMAL(18,4))) AS DOUBLE) / CAST(SUM(CAST(total_sales AS DECIMAL(18,4))) AS DOUBLE)
-       END AS profit_margin
-FROM mega GROUP BY region, year"""
-)
+ROLLUP_MEGA_CUBE_SQL = RETAIL_STAR_SQL + """
+SELECT g.region, d.year, CAST(SUM(CAST(f.sales AS DECIMAL(18,4))) AS DOUBLE) AS total_sales,
+       CAST(SUM(f.qty) AS BIGINT) AS total_qty, CAST(SUM(CAST(f.profit AS DECIMAL(18,4))) AS DOUBLE) AS total_profit,
+       CAST(COUNT(*) AS BIGINT) AS transaction_count,
+       CASE WHEN COUNT(f.discount) > 0 THEN CAST(SUM(f.discount) AS DOUBLE) / COUNT(f.discount) END AS avg_discount,
+       CASE WHEN SUM(CAST(f.sales AS DECIMAL(18,4))) <> 0 THEN CAST(SUM(CAST(f.profit AS DECIMAL(18,4))) AS DOUBLE)
+         / CAST(SUM(CAST(f.sales AS DECIMAL(18,4))) AS DOUBLE) END AS profit_margin
+FROM fact_order_item f JOIN dim_date d ON f.order_date_sk = d.date_sk JOIN dim_geog g ON f.geog_sk = g.geog_sk
+JOIN dim_product p ON f.product_sk = p.product_sk JOIN dim_customer c ON f.customer_sk = c.customer_sk
+GROUP BY g.region, d.year"""
 APPEND_CUSTOMER_MEMBER_SQL = RETAIL_STAR_SQL + """
 SELECT * FROM dim_customer
 UNION ALL

@@ -16,6 +16,8 @@ bad_date, bad_number.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,14 +77,14 @@ def _is_csv(file_name: Column) -> Column:
     return file_name.endswith(".csv")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Decode and split every data line; adds ``reason`` (null for a line that loads).
+def parse_lines(lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Decode and split every data line; adds ``reason`` (null for a line that loads) and keeps the columns ``carried``.
 
     Header lines (line 1) and empty lines are dropped.  The typed 21 columns are
     filled for every line and are meaningful only where ``reason`` is null.
     """
     text = decode_cp1252(F.col("line"))
-    decoded = lines.select("file_name", "line_no", text.alias("line_text")).where(
+    decoded = lines.select("file_name", "line_no", *carried, text.alias("line_text")).where(
         (F.col("line_no") != 1) & (F.col("line_text") != "")
     )
     fields = F.when(_is_csv(F.col("file_name")), split_csv(F.col("line_text"))).otherwise(
@@ -111,7 +113,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "profit": decimal(f[idx["profit"]]),
     }
     cols = [typed.get(n, f[idx[n]]).alias(n) for n in names]
-    with_cols = split.select("file_name", "line_no", "line_text", F.size("_f").alias("_n"), *cols)
+    with_cols = split.select("file_name", "line_no", *carried, "line_text", F.size("_f").alias("_n"), *cols)
     c = F.col
     missing_key = (c("order_id") == "") | (c("customer_id") == "") | (c("product_id") == "")
     bad_date = c("order_date").isNull() | c("ship_date").isNull()

@@ -15,22 +15,24 @@ from pyspark.sql import functions as F
 from starloom.sources.extract_files import land, loaded_rows, parse_lines
 
 
+def numbered_lines(files: DataFrame, *keys: str) -> DataFrame:
+    """``keys``, ``line_no`` (from 1) and ``line`` for every line of ``content``.
+
+    A line ends at a line feed, with the carriage return just before it; a final line feed opens no further line.
+    """
+    pieces = F.split(F.decode(F.col("content"), "ISO-8859-1"), "\n", -1)
+    lines = files.select(*keys, F.size(pieces).alias("_n"), F.posexplode(pieces).alias("pos", "raw"))
+    ended = F.col("pos") < F.col("_n") - 1
+    line = F.when(ended, F.regexp_replace("raw", r"\r\z", "")).otherwise(F.col("raw"))
+    return lines.where(ended | (F.col("raw") != "")).select(
+        *keys, (F.col("pos") + 1).cast("bigint").alias("line_no"), F.encode(line, "ISO-8859-1").alias("line")
+    )
+
+
 def extract_lines_from_files(spark: SparkSession, path: str, pattern: str = "*.[ct]sv") -> DataFrame:
     """(file_name, line_no, line) for every line of the matching files under ``path``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    text = F.decode(F.col("content"), "ISO-8859-1")
-    lines = files.select(
-        F.regexp_extract(F.col("path"), r"([^/]+)$", 1).alias("file_name"),
-        F.posexplode(F.split(text, "\n", -1)).alias("pos", "raw"),
-        F.size(F.split(text, "\n", -1)).alias("_n"),
-    )
-    # A final line break leaves one empty piece after it, which is not a line.
-    kept = lines.where(~((F.col("pos") == F.col("_n") - 1) & (F.col("raw") == "")))
-    return kept.select(
-        "file_name",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.encode(F.regexp_replace("raw", "\r$", ""), "ISO-8859-1").alias("line"),
-    )
+    return numbered_lines(files.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"), "content"), "file_name")
 
 
 def load_csv(spark: SparkSession, path: str) -> DataFrame:
