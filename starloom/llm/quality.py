@@ -21,9 +21,10 @@ COMMON_WORDS = {
 }
 _SPACE = r"\\x20\\x09-\\x0D"
 MIN_WORDS = 50
-#: Distances (0 to 1) beyond which a document is rejected.
+#: Distance (0 to 1) of character classes beyond which a document is rejected.
 MAX_CLASS_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.65
+#: The same for common words, as a share of the squared distance that a text without any of them has.
+MAX_WORD_SHARE = 0.4
 
 
 def repeated_words(words: str) -> list[tuple[str, str]]:
@@ -103,6 +104,18 @@ def distance(p: str, q: str) -> Column:
     )
 
 
+def word_limit(n_words: str, counts: str, without_common: str) -> Column:
+    """Distance of common words beyond which a text of ``n_words`` words is rejected.
+
+    Even a good text lies off the usual make-up by chance, the more the shorter it is: its squared
+    distance is then about (kinds of words - 1) / (8 ln 2 ``n_words``).  This comes on top of the share
+    of ``without_common``, the distance of a text without common words, so that no text is
+    rejected for being short.
+    """
+    by_chance = f"(size({counts}) - 1) / (8 * ln(2D) * {n_words})"
+    return F.expr(f"sqrt({MAX_WORD_SHARE}D * {without_common} * {without_common} + {by_chance})")
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """Judge every document by the base rules and by its distance from its language.
 
@@ -123,6 +136,8 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         F.array(*[f"c{i}" for i in range(5)]).alias("usual_classes"),
         F.filter(F.array(*[f"w{i}" for i in range(11)]), lambda x: x.isNotNull()).alias("usual_words"),
     )
+    none_common = "transform(usual_words, (x, i) -> IF(i = size(usual_words) - 1, 1D, 0D))"
+    usual = usual.withColumn("without_common", distance(none_common, "usual_words"))
     # One short row per language; stored, its size is known and Spark broadcasts it when small.
     usual = stored(usual, "quality-languages")
     rows = rows.withColumn("lang_key", F.coalesce("lang", F.lit(""))).join(usual, "lang_key", "left")
@@ -133,7 +148,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
             "word_distance": F.coalesce(distance("word_counts", "usual_words"), F.lit(0.0)),
         }
     )
-    near = (F.col("class_distance") <= MAX_CLASS_DISTANCE) & (F.col("word_distance") <= MAX_WORD_DISTANCE)
+    near = (F.col("class_distance") <= MAX_CLASS_DISTANCE) & (
+        F.col("word_distance") <= word_limit("n_words", "word_counts", "without_common")
+    )
     return rows.select(
         "doc_id",
         "n_words",

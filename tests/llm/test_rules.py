@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
@@ -32,6 +33,22 @@ def test_quality(spark):
         assert r["kept"] == (r["doc_id"] < 60)
 
 
+def test_quality_by_common_words_alone(spark):
+    """Invented words without common ones go, as does text of another language; short good text stays."""
+    rnd = random.Random(6)
+    invented = lambda: "".join(rnd.choices("abcdefghilmnoprstu", k=rnd.randint(3, 8)))
+
+    def text(n: int, lang: str | None) -> str:
+        return " ".join(rnd.choice(quality.COMMON_WORDS[lang]) if lang and rnd.random() < 0.25 else invented() for _ in range(n))
+
+    good = [text(rnd.choice([50, 60, 200, 900]), "en") for _ in range(150)]
+    bad = [text(n, lang) for n in (200, 400, 900) for lang in (None, "de")]
+    rows = [(i, x, "en") for i, x in enumerate(good + bad)]
+    found = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert not any(r["base_failed"] or r["class_distance"] > quality.MAX_CLASS_DISTANCE for r in found)
+    assert {r["doc_id"] for r in found if not r["kept"]} == set(range(len(good), len(rows)))
+
+
 def test_urls(spark):
     rows = [(i, f"http://{'spam' if i % 5 == 0 else 'good'}.{'xy'[i % 2]}.com/a/{i}") for i in range(300)]
     rows += [(500, None), (501, ""), (502, "ftp://NET"), (503, "x://a.NET/q?b=1"), (504, "http://spam.y.com/zz"), (505, "h://b.c.net/en/1")]
