@@ -1,9 +1,9 @@
 """Repeated lines, equal or a few edits apart, found by a join on segments.
 
 A line within ``edits`` edits of another still holds one of its ``edits`` + 1 segments unchanged, and
-nearly in place.  Lines are filed under their segments, and every line looks up the pieces of
+nearly in place.  Lines of 40 characters or more are filed under their segments, and every line looks up the pieces of
 its own text that could be such a segment of an equally long or slightly shorter line.  Lines
-that meet are compared by edit distance.
+that meet are compared by edit distance.  Shorter lines count as repeated only if they are equal.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from starloom.llm.near_documents import HELD_IDS
 from starloom.llm.scratch import stored
 from starloom.llm.subwords import text_slices
 
-#: Shorter lines (headings, list items, table cells) repeat in good text and are left alone.
+#: Shorter lines are compared for equality alone: a few edits make another heading, item or number of them.
 MIN_CHARS = 40
 
 
@@ -89,7 +89,7 @@ def within_edits(a: str, b: str, edits: int) -> bool:
 
 def _lines(text: str) -> Iterator[tuple[int, str]]:
     for number, line in enumerate(text.split("\n")):
-        if len(line) >= MIN_CHARS:
+        if line.strip(" \t\n\v\f\r"):
             yield number, line
 
 
@@ -113,6 +113,9 @@ def _keys(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBa
         n = len(ids)
         places = [nothing(n, pa.int64()), pa.array(ids, pa.int64()), nothing(n, pa.bool_()), nothing(n, pa.int64()), pa.array(docs, pa.int64()), pa.array(numbers, pa.int32())]
         yield pa.record_batch(places, names)
+        lines = {i: line for i, line in lines.items() if len(line) >= MIN_CHARS}
+        if not lines:
+            continue
         keys, sizes, own = [], [], []
         for line in lines.values():
             found: dict[int, bool] = {}
@@ -184,7 +187,7 @@ def _near(docs: DataFrame, places: DataFrame, pairs: DataFrame, edits: int) -> D
 def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     """Every line that repeats an earlier one up to ``edits`` edits: ``doc_id`` and ``number`` (from 0).
 
-    Lines end at line feeds; those under 40 characters are left alone.  Links carry over: lines
+    Lines end at line feeds; those under 40 characters must be equal, and blank ones stay.  Links carry over: lines
     are alike if a chain of such lines joins them, and the first of them, by ``doc_id`` and
     place, stays.  Lines are told apart by 64-bit hashes.
     """

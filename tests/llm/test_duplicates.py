@@ -133,11 +133,11 @@ def test_repeated_lines(spark):
             lines.append("".join(line))
         rows.append((i * 7 % 997, "\n".join(lines), 1))
     docs = spark.createDataFrame(rows, "doc_id long, text string, removed_lines int").repartition(4)
-    places = [(d, n, x) for d, t, _ in sorted(rows) for n, x in enumerate((t or "").split("\n")) if len(x) >= 40]
+    places = [(d, n, x) for d, t, _ in sorted(rows) for n, x in enumerate((t or "").split("\n")) if x.strip()]
     groups, distinct = Groups(), sorted({x for *_, x in places})
     for i, a in enumerate(distinct):
         for b in distinct[i + 1 :]:
-            if abs(len(a) - len(b)) <= 2 and _edits(a, b) <= 2:
+            if min(len(a), len(b)) >= 40 and abs(len(a) - len(b)) <= 2 and _edits(a, b) <= 2:
                 groups.link(a, b)
     seen, expected = set(), set()
     for doc, number, line in places:
@@ -149,6 +149,13 @@ def test_repeated_lines(spark):
     assert line_dedup.lines_removed(docs.limit(0)).count() == 0
 
 
+def test_repeated_short_lines(spark):
+    """Equal short lines go, even within one document; short lines an edit apart and blank lines stay."""
+    rows = [(1, "Notes\n\nRight.\nNotes"), (2, "Right.\n \n\nRight!\nnotes"), (3, "Notes"), (4, "\n \n\t")]
+    found = line_dedup.lines_removed(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {1: "Notes\n\nRight.", 2: " \n\nRight!\nnotes", 3: "", 4: "\n \n\t"}
+
+
 def test_near_vectors(spark):
     rnd = np.random.default_rng(4)
     rows, kept = [(9000, None, 1), (9001, [0.0] * 16, 1), (9002, [1.0, None] * 8, 1), (9003, [float("nan")] * 16, 1)], {}
