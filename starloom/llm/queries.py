@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import encode, lattice, line_dedup, packing, prefix_counts, quality, repeats, url_rules
+from starloom.llm import encode, lattice, line_dedup, packing, prefix_counts, quality, repeats, resampling, tree_encode, url_rules, whitening
 from starloom.llm import near_documents as near_docs
 from starloom.llm.url_rules import HostRule
 from starloom.sources.tables import read_table
@@ -71,3 +71,19 @@ def near_equal_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 def near_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Documents grouped by near-equality of their word shingles."""
     return near_docs.near_documents(read_table(spark, input_dir, "documents"))
+
+
+def tree_encoded_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Fingerprints of every document's ids in a vocabulary for many languages, and of the bytes decoded from them."""
+    return tree_encode.encoding_digests(read_table(spark, input_dir, "documents"), _vocabulary("byte_bpe_multi_50k.tiktoken"))
+
+
+def resampled_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark texts."""
+    docs, target = (read_table(spark, input_dir, name) for name in ("documents", "benchmark"))
+    return resampling.resample(docs, target, percent=10, seed=2024)
+
+
+def whitened_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """All embeddings in 16 uncorrelated coordinates of equal variance."""
+    return whitening.whiten_vectors(read_table(spark, input_dir, "embeddings"))
