@@ -9,6 +9,7 @@ that meet are compared by edit distance.  Shorter lines count as repeated only i
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ from starloom.llm.subwords import text_slices
 
 #: Shorter lines are compared for equality alone: a few edits make another heading, item or number of them.
 MIN_CHARS = 40
+#: Filed lines, and lines that look for them, that are compared in one cell, and the characters of each side.
+CELL, CELL_CHARS = 500, 4_000_000
 
 
 def line_id(line: str) -> int:
@@ -94,16 +97,17 @@ def _lines(text: str) -> Iterator[tuple[int, str]]:
 
 
 def _keys(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
-    """Where lines stand (``doc_id``, ``number``), and the keys under which they are filed (``own``) or looked up.
+    """Where lines stand (``doc_id``, ``mark`` of the text, ``number``), and the keys under which they are filed (``own``) or looked up.
 
     Each key carries a sketch of its line, which tells most pairs apart without their texts.
     """
-    names = ["key", "line", "own", "sketch", "doc_id", "number"]
+    names = ["key", "line", "own", "sketch", "doc_id", "mark", "number"]
     for part in text_slices(batches, "text", 4 << 20):
-        docs, numbers, ids, lines = [], [], [], {}
-        for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+        docs, marks, numbers, ids, lines = [], [], [], [], {}
+        for doc, mark, text in zip(*(part.column(name).to_pylist() for name in ("doc_id", "mark", "text"))):
             for number, line in _lines(text):
                 docs.append(doc)
+                marks.append(mark)
                 numbers.append(number)
                 ids.append(line_id(line))
                 lines[ids[-1]] = line
@@ -111,7 +115,7 @@ def _keys(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBa
             continue
         nothing = lambda n, kind: pa.nulls(n, kind)
         n = len(ids)
-        places = [nothing(n, pa.int64()), pa.array(ids, pa.int64()), nothing(n, pa.bool_()), nothing(n, pa.int64()), pa.array(docs, pa.int64()), pa.array(numbers, pa.int32())]
+        places = [nothing(n, pa.int64()), pa.array(ids, pa.int64()), nothing(n, pa.bool_()), nothing(n, pa.int64()), pa.array(docs, pa.int64()), pa.array(marks, pa.int64()), pa.array(numbers, pa.int32())]
         yield pa.record_batch(places, names)
         lines = {i: line for i, line in lines.items() if len(line) >= MIN_CHARS}
         if not lines:
@@ -127,7 +131,7 @@ def _keys(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBa
         columns = [np.array(keys, np.int64), np.repeat(np.array(list(lines), np.int64), sizes)]
         columns += [np.array(own, bool), np.repeat(sketches(list(lines.values())), sizes)]
         n = len(keys)
-        yield pa.record_batch([*map(pa.array, columns), nothing(n, pa.int64()), nothing(n, pa.int32())], names)
+        yield pa.record_batch([*map(pa.array, columns), nothing(n, pa.int64()), nothing(n, pa.int64()), nothing(n, pa.int32())], names)
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,46 +160,105 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held.append_column("hub", pa.array([hub[1]])).append_column("hub_sketch", pa.array([hub[2]]))
 
 
-def _near(docs: DataFrame, places: DataFrame, pairs: DataFrame, edits: int) -> DataFrame:
-    """Those of the pairs of lines ``a``, ``b`` that are within ``edits`` edits, compared on their texts."""
-    pairs = stored(pairs.distinct(), "line-pairs")
-    wanted = places.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line", "left_semi")
-    wanted = wanted.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("at"))
-    wanted = stored(wanted.groupBy("at.doc_id").agg(F.collect_list("at.number").alias("numbers")), "line-wanted")
+def _texts(docs: DataFrame, places: DataFrame, lines: DataFrame) -> DataFrame:
+    """The text of each of ``lines``, read at one of its places: ``line``, ``text``."""
+    wanted = places.join(lines.distinct(), "line", "left_semi")
+    wanted = wanted.groupBy("line").agg(F.min(F.struct("doc_id", "mark", "number")).alias("at"))
+    wanted = wanted.groupBy("at.doc_id", "at.mark").agg(F.collect_list("at.number").alias("numbers"))
+    wanted = stored(wanted, "line-wanted")
     if wanted.count() <= HELD_IDS // 10:
         wanted = F.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = []
+            found = []
             for text, numbers in zip(batch.column("text").to_pylist(), batch.column("numbers").to_pylist()):
                 own = text.split("\n")
-                lines += [own[number] for number in numbers]
-            yield pa.record_batch([pa.array([line_id(x) for x in lines], pa.int64()), pa.array(lines, pa.string())], ["line", "text"])
+                found += [own[number] for number in numbers]
+            yield pa.record_batch([pa.array([line_id(x) for x in found], pa.int64()), pa.array(found, pa.string())], ["line", "text"])
+
+    found = docs.join(wanted, ["doc_id", "mark"]).select("text", "numbers").mapInArrow(run, "line long, text string")
+    # Equal rows of documents give their lines twice.
+    return stored(found.dropDuplicates(["line"]), "line-texts")
+
+
+def _near(docs: DataFrame, places: DataFrame, pairs: DataFrame, edits: int) -> DataFrame:
+    """Those of the pairs of lines ``a``, ``b`` that are within ``edits`` edits, compared on their texts."""
+    pairs = stored(pairs.distinct(), "line-pairs")
+    lines = _texts(docs, places, pairs.select(F.col("a").alias("line")).union(pairs.select("b")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [within_edits(a, b, edits) for a, b in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    lines = docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "numbers")
-    lines = stored(lines.mapInArrow(run, "line long, text string"), "line-texts")
     both = pairs.join(lines.toDF("a", "x"), "a").join(lines.toDF("b", "y"), "b").select("a", "b", "x", "y")
     return stored(both.mapInArrow(compare, "a long, b long"), "line-links")
 
 
+def _joining(cell: list[tuple[bool, int, int, int, str]], edits: int) -> Iterator[tuple[int, int]]:
+    """Links between the lines of a cell that join groups still apart, so fewer than the cell has lines."""
+    filed = [row[1:] for row in cell if not row[0]]
+    marks = np.array([row[2] for row in filed], np.int64)
+    above: dict[int, int] = {}
+
+    def group(x: int) -> int:
+        while x in above:
+            x = above[x]
+        return x
+
+    for asks, line, component, sketch, text in cell:
+        for i in np.flatnonzero(np.bitwise_count((marks ^ sketch).view(np.uint64)) <= 4 * edits).tolist() if asks else ():
+            other, other_component, _, other_text = filed[i]
+            a, b = group(component), group(other_component)
+            if a != b and within_edits(text, other_text, edits):
+                above[a] = b
+                yield line, other
+
+
+def _compared(docs: DataFrame, places: DataFrame, rows: DataFrame, edits: int) -> DataFrame:
+    """Links between lines that share a key and are still apart: ``a``, ``b``.
+
+    A key of many lines is dealt out in cells of some filed lines and some lines that look for
+    them, so that neither side gathers in one task and no pair is written out.
+    """
+    lines = _texts(docs, places, rows.select("line"))
+    rows = stored(rows.join(lines.select("line", F.char_length("text").alias("chars")), "line"), "line-apart")
+    cells = lambda own: F.ceil(F.greatest(F.count(F.when(own, 1)) / CELL, F.sum(F.when(own, F.col("chars"))) / CELL_CHARS))
+    sizes = rows.groupBy("key").agg(cells(F.col("own")).alias("rows"), cells(F.lit(True)).alias("columns")).where("rows > 0")
+    place = lambda n: F.pmod(F.xxhash64("line"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    rows = rows.join(sizes, "key")
+    kept = ["line", "component", "sketch"]
+    plan = rows.where("own").select("key", place("rows").alias("row"), every("columns").alias("column"), F.lit(False).alias("asks"), *kept)
+    plan = plan.union(rows.select("key", every("rows").alias("row"), place("columns").alias("column"), F.lit(True).alias("asks"), *kept))
+    names = ["key", "row", "column"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        cells = itertools.groupby(found, key=lambda row: row[:3])
+        links = itertools.chain.from_iterable(_joining([row[3:] for row in cell], edits) for _, cell in cells)
+        while part := list(itertools.islice(links, 10_000)):
+            yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*part)], ["a", "b"])
+
+    found = plan.join(lines, "line").select(*names, "asks", *kept, "text").repartition(*names).sortWithinPartitions(*names)
+    return stored(found.mapInArrow(run, "a long, b long"), "line-links")
+
+
 def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
-    """Every line that repeats an earlier one up to ``edits`` edits: ``doc_id`` and ``number`` (from 0).
+    """Every line that repeats an earlier one up to ``edits`` edits: ``doc_id``, ``mark`` and ``number`` (from 0).
+
+    ``mark`` is a hash of the whole text, which tells different texts of one id apart; equal rows are treated alike.
 
     Lines end at line feeds; those under 40 characters must be equal, and blank ones stay.  Links carry over: lines
     are alike if a chain of such lines joins them, and the first of them, by ``doc_id`` and
     place, stays.  Lines are told apart by 64-bit hashes.
     """
-    texts = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", F.xxhash64("text").alias("mark"), "text")
     schema = "key long, line long, own boolean, sketch long"
-    found = texts.mapInArrow(lambda batches: _keys(batches, edits), schema + ", doc_id long, number int")
+    found = docs.mapInArrow(lambda batches: _keys(batches, edits), schema + ", doc_id long, mark long, number int")
     found = stored(found, "line-keys")
-    places = found.where("number is not null").select("doc_id", "number", "line")
+    places = found.where("number is not null").select("doc_id", "mark", "number", "line")
     keys = found.where("number is null").select("key", "line", "own", "sketch")
     # By range over the line as well, so that a segment of very many lines is dealt to several tasks.
     order = [F.col("key"), F.col("own").desc(), F.col("line")]
@@ -211,25 +274,25 @@ def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     rows = rows.withColumn("component", F.coalesce("component", "line"))
     mixed = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     rows = stored(rows.join(mixed.where("low <> high").select("key"), "key"), "line-rest")
-    filed = rows.where("own").select("key", F.col("line").alias("b"), F.col("component").alias("other"), F.col("sketch").alias("other_sketch"))
-    rest = rows.join(filed, (rows["key"] == filed["key"]) & (F.col("component") != F.col("other")) & close)
-    more = _near(docs, places, rest.select(F.col("line").alias("a"), "b"), edits)
+    more = _compared(docs, places, rows, edits)
 
     groups = components(links.union(more)).withColumnRenamed("id", "line")
-    firsts = places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("count"))
+    firsts = places.groupBy("line").agg(F.min(F.struct("doc_id", "mark", "number")).alias("first"), F.count("*").alias("count"))
     firsts = firsts.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
     kept = firsts.groupBy("component").agg(F.min("first").alias("kept"), F.sum("count").alias("total")).where("total > 1")
     found = places.join(firsts.join(kept, "component").select("line", "kept"), "line")
-    return found.where(F.struct("doc_id", "number") != F.col("kept")).select("doc_id", "number")
+    return found.where(F.struct("doc_id", "mark", "number") != F.col("kept")).select("doc_id", "mark", "number")
 
 
 def lines_removed(docs: DataFrame, edits: int = 2) -> DataFrame:
     """All columns of ``docs`` with repeated lines taken out of ``text``, and ``removed_lines``, their numbers.
 
-    Null texts stay null; a text may become empty.
+    Null texts stay null; a text may become empty.  Of different texts under one id each keeps what is
+    its own.  A column of ``docs`` that is called ``removed_lines`` is replaced.
     """
-    repeated = repeated_lines(docs, edits).groupBy("doc_id").agg(F.array_sort(F.collect_list("number")).alias("removed_lines"))
-    rows = docs.drop("removed_lines").join(repeated, "doc_id", "left")
+    repeated = repeated_lines(docs, edits).groupBy("doc_id", F.col("mark").alias("_mark"))
+    repeated = repeated.agg(F.array_sort(F.collect_set("number")).alias("removed_lines"))
+    rows = docs.drop("removed_lines").withColumn("_mark", F.xxhash64("text")).join(repeated, ["doc_id", "_mark"], "left").drop("_mark")
     lines = F.expr("filter(split(text, '\\n'), (line, i) -> not array_contains(removed_lines, i))")
     text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
     return rows.withColumns({"text": text, "removed_lines": F.coalesce("removed_lines", F.array().cast("array<int>"))})

@@ -24,26 +24,48 @@ from starloom.llm.scratch import stored
 from starloom.llm.shingles import SLICE_BYTES, shingle_sets
 from starloom.llm.subwords import text_slices
 
-#: Documents looked at to find frequent shingles; they only decide the order of shingles, not the result.
-SAMPLE = 5000
+#: Shingles that a task counts at once, and from how many documents on a shingle is frequent.
+COUNTED, FREQUENT = 4_000_000, 6
 #: Identifiers that every executor may hold at once (16 MB); more are joined by a shuffle.
 HELD_IDS = 2_000_000
-#: Members, and askers, of a group that are compared in one cell.
-CELL = 500
+#: Members, and askers, of a group that are compared in one cell, and the shingles of each side.
+CELL, CELL_SHINGLES = 500, 1_000_000
 
 
 def _frequent(docs: DataFrame, width: int) -> np.ndarray:
-    """Shingles that three or more of some thousand documents hold; they come last in the order of shingles."""
-    share = min(1.0, SAMPLE / max(docs.count(), 1))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    """Shingles that many documents hold; they come last in the order of shingles.
+
+    All documents are counted, but a task passes on only what two of its own documents share, since
+    frequent shingles meet somewhere.  The order decides how much is compared, never the result, so
+    of more than ``HELD_IDS`` frequent shingles the most frequent ones will do.
+    """
+
+    def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(sets), return_counts=True)
+        found, counts = found[counts > 1].view(np.int64), counts[counts > 1]
+        return pa.record_batch([pa.array(found), pa.array(counts)], ["shingle", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for part in text_slices(batches, "text", SLICE_BYTES):
-            for found in shingle_sets(part.column("text"), width):
-                yield pa.record_batch([pa.array(found.view(np.int64))], ["shingle"])
-
-    counts = sample.select("text").mapInArrow(run, "shingle long").groupBy("shingle").count()
-    return np.sort(np.array([r[0] for r in counts.where("count > 2").select("shingle").collect()], np.int64).view(np.uint64))
+            sets = shingle_sets(part.column("text"), width)
+            held, size = held + sets, size + sum(map(len, sets))
+            if size >= COUNTED:
+                yield repeated(held)
+                held, size = [], 0
+        if held:
+            yield repeated(held)
+
+    counts = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = stored(counts.where(F.col("n") >= FREQUENT), "near-frequent")
+    least, total = FREQUENT, 0
+    for n, shingles in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        total += shingles
+        if total > HELD_IDS:
+            least = n + 1
+            break
+    found = counts.where(F.col("n") >= least).select("shingle").toArrow().column(0).to_numpy()
+    return np.sort(found.astype(np.int64).view(np.uint64))
 
 
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -171,8 +193,8 @@ def _opened(docs: DataFrame, asked: DataFrame, members: DataFrame, width: int, p
     """
     asked, members = stored(asked, "near-asked"), stored(members, "near-members")
     members = members.join(asked.select("group").distinct(), "group", "left_semi")
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / CELL).alias("rows"))
-    sizes = sizes.join(asked.groupBy("group").agg(F.ceil(F.count("*") / CELL).alias("columns")), "group")
+    cells = F.ceil(F.greatest(F.count("*") / CELL, F.sum("n") / CELL_SHINGLES))
+    sizes = members.groupBy("group").agg(cells.alias("rows")).join(asked.groupBy("group").agg(cells.alias("columns")), "group")
     place = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     plan = members.join(sizes, "group").select("group", place("rows").alias("row"), every("columns").alias("column"), F.lit(False).alias("asks"), "doc_id")
@@ -224,8 +246,8 @@ def near_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     matrix = rows.select("token", F.col("component").alias("group")).distinct()
     asked = rows.join(matrix, "token").where("component > group")
     asked = asked.groupBy("doc_id", "n", "group").count().where(F.col("count") >= _least_shared("n"))
-    members = rows.select(F.col("component").alias("group"), "doc_id")
-    more = _opened(docs, asked.select("group", "doc_id"), members.distinct(), width, percent)
+    members = rows.select(F.col("component").alias("group"), "doc_id", "n")
+    more = _opened(docs, asked.select("group", "doc_id", "n"), members.distinct(), width, percent)
 
     groups = components(links.union(more)).withColumnRenamed("id", "first_id")
     classes = classes.join(groups, "first_id", "left").select("mark", F.coalesce("component", "first_id").alias("component_id"))

@@ -144,7 +144,7 @@ def test_repeated_lines(spark):
         if groups.find(line) in seen:
             expected.add((doc, number))
         seen.add(groups.find(line))
-    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == expected
+    assert {(r["doc_id"], r["number"]) for r in line_dedup.repeated_lines(docs).collect()} == expected
     assert line_dedup.lines_removed(docs).count() == len(rows)
     assert line_dedup.lines_removed(docs.limit(0)).count() == 0
 
@@ -156,6 +156,31 @@ def test_repeated_short_lines(spark):
     assert {r["doc_id"]: r["text"] for r in found} == {1: "Notes\n\nRight.", 2: " \n\nRight!\nnotes", 3: "", 4: "\n \n\t"}
 
 
+def test_lines_of_repeated_ids(spark):
+    """Different texts under one id keep what is theirs; equal rows are treated alike; other columns pass through."""
+    rows = [(1, "same", 5), (2, "same\nown", 6), (2, "other\nmore", 7), (3, "new", 8), (3, "new", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, mark int")
+    found = {r["mark"]: (r["text"], r["removed_lines"]) for r in line_dedup.lines_removed(docs).collect()}
+    assert found == {5: ("same", []), 6: ("own", [0]), 7: ("other\nmore", []), 8: ("new", []), 9: ("new", [])}
+
+
+def test_many_near_copies_of_one_line(spark, monkeypatch):
+    """Links stay fewer than the lines, also where most copies are too far apart to link directly, and cells change nothing."""
+    rnd = random.Random(6)
+    base, lines = "".join(rnd.choices("abcdefghij klm", k=90)), []
+    for _ in range(250):
+        line = list(base)
+        for _ in range(2):
+            line[rnd.randrange(90)] = rnd.choice("xyz")
+        lines.append("".join(line))
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate([*lines, base])], "doc_id long, text string")
+    cell = [(asks, i, i, int(line_dedup.sketches([x])[0]), x) for i, x in enumerate([*lines, base]) for asks in (False, True)]
+    assert len(list(line_dedup._joining(cell, 2))) == len(lines)
+    for size in (500, 40):
+        monkeypatch.setattr(line_dedup, "CELL", size)
+        assert [r["doc_id"] for r in line_dedup.lines_removed(docs).where("text <> ''").collect()] == [0]
+
+
 def test_near_vectors(spark):
     rnd = np.random.default_rng(4)
     rows, kept = [(9000, None, 1), (9001, [0.0] * 16, 1), (9002, [1.0, None] * 8, 1), (9003, [float("nan")] * 16, 1)], {}
