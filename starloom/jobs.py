@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import calendars, profiling
-from starloom.plans import channel_model, checked_load, checks, conformed, cubes, customers, loads, measures, reports, trends, warehouse
+from starloom.plans import channel_model, checked_load, checks, conformed, cubes, customers, distinct_counts, loads, measures
+from starloom.plans import reports, semantic, trends, warehouse
+from starloom.plans.customer_history import CustomerHistory
 from starloom.plans.incremental_fact import GrowingStar
 from starloom.plans.retail import full_reload, retail_star, retail_star_distinct, scratch_dir, store_for
+from starloom.plans.standing_cube import StandingCube
 from starloom.sources import extract_files, sheet
 from starloom.sources.store import VersionedStore, new_version_id
 from starloom.sources.tables import order_extract, read_table
@@ -179,6 +182,17 @@ def measures_by_region_year(spark: SparkSession, input_dir: str) -> DataFrame:
     return measures.measures_by_region_year(retail_star(spark, input_dir), category="Technology")
 
 
+def sales_by_order_and_ship_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sales ordered and sales shipped side by side per month and region, asked by business names."""
+    return semantic.sales_by_order_and_ship_month(retail_star(spark, input_dir))
+
+
+def distinct_counts_by_level(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimated distinct orders, customers and products at every level, from sketches stored at the finest."""
+    finest = _stored(spark, "distinct_counts", distinct_counts.finest_counts(retail_star(spark, input_dir)))
+    return distinct_counts.counts_by_level(finest)
+
+
 def order_date_drill(spark: SparkSession, input_dir: str) -> DataFrame:
     return measures.order_date_drill(retail_star(spark, input_dir))
 
@@ -416,9 +430,7 @@ def conformed_order_fact(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per landed file: lines read, loaded and rejected, and the mark; appended to an audit table."""
-    path = scratch_dir(spark, "load_audit")
-    loads.load_audit(order_extract(spark, input_dir)).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return loads.record_file_loads(order_extract(spark, input_dir), f"{store_for(spark, input_dir, 'load_audit').root}/files")
 
 
 def scd1_customer(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -432,6 +444,22 @@ def scd2_customer(spark: SparkSession, input_dir: str) -> DataFrame:
     return customers.stored_versions(spark, input_dir, scratch_dir(spark, "customer_history"))
 
 
+def merge_customer_history(spark: SparkSession, input_dir: str, mark: dt.datetime = dt.datetime(2024, 1, 1)) -> DataFrame:
+    """Customer changes up to ``mark`` stored as versions, then the later ones merged into them."""
+    updates = read_table(spark, input_dir, "customer_updates")
+    history = CustomerHistory(spark, scratch_dir(spark, "standing_history"))
+    history.load(updates.where(F.col("changed_at") <= F.lit(mark)))
+    return history.load(updates)
+
+
+def refresh_cube_by_changes(spark: SparkSession, input_dir: str, mark: dt.datetime = dt.datetime(2024, 12, 1)) -> DataFrame:
+    """The monthly cube stored up to ``mark``, then the cells that later lines change, before and after."""
+    landed = order_extract(spark, input_dir)
+    cube = StandingCube(spark, scratch_dir(spark, "standing_cube"))
+    cube.load(landed.where(F.col("landed_at") <= F.lit(mark)))
+    return cube.load(landed)
+
+
 def fact_customer_versions(spark: SparkSession, input_dir: str) -> DataFrame:
     versions = scd2_customer(spark, input_dir)
     return customers.fact_customer_versions(order_extract(spark, input_dir), versions)

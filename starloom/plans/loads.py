@@ -40,8 +40,8 @@ _AUDIT_SCHEMA = T.StructType(
 )
 
 
-class CurrentLines:
-    """A current-lines table (one row per row_id) with its mark and audit tables.
+class LoadLog:
+    """The high-water mark and the audit records of a table that is loaded in steps, under ``root``.
 
     ``clock`` gives the time written on mark and audit records; pass a fixed
     function to make repeated loads write identical records.
@@ -51,7 +51,6 @@ class CurrentLines:
         self.spark = spark
         self.root = root.rstrip("/")
         self.clock = clock
-        self.store = VersionedStore(spark, f"{self.root}/current_lines")
 
     @property
     def mark_path(self) -> str:
@@ -72,12 +71,25 @@ class CurrentLines:
             "append"
         ).parquet(self.mark_path)
 
-    def current(self) -> DataFrame:
-        return self.store.read("lines")
+    def _record_load(self, load_id: str, read: int, rejected: int, before: dt.datetime | None, after: dt.datetime | None) -> None:
+        row = (load_id, read, read - rejected, rejected, before, after, self.clock())
+        literal_rows(self.spark, [row], _AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
 
     def audit(self) -> DataFrame:
+        """One record per load."""
         return self.spark.read.schema(_AUDIT_SCHEMA).parquet(self.audit_path)
 
+
+class CurrentLines(LoadLog):
+    """A current-lines table (one row per row_id) with its mark and audit tables."""
+
+    def __init__(self, spark: SparkSession, root: str, clock: Callable[[], dt.datetime] = dt.datetime.now):
+        super().__init__(spark, root, clock)
+        self.store = VersionedStore(spark, f"{self.root}/current_lines")
+
+    def current(self) -> DataFrame:
+        return self.store.read("lines")
+
     def initialize(self, landed: DataFrame, mark: dt.datetime) -> DataFrame:
         """First load: the current lines of everything landed at or before ``mark``."""
         first = latest_per_key(landed.where(F.col("landed_at") <= F.lit(mark)), ["row_id"], LINE_VERSION_ORDER)
@@ -111,8 +123,7 @@ class CurrentLines:
             self.store.commit(load_id, ["lines"])
             after = stats["top"]
             self._record_mark(after)
-        row = (load_id, stats["n"], stats["n"] - stats["bad"], stats["bad"], before, after, self.clock())
-        literal_rows(self.spark, [row], _AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
+        self._record_load(load_id, stats["n"], stats["bad"], before, after)
         return self.current()
 
 
@@ -148,6 +159,17 @@ def load_audit(landed: DataFrame) -> DataFrame:
     )
 
 
+def record_file_loads(landed: DataFrame, path: str) -> DataFrame:
+    """Append the records of files that the audit table at ``path`` does not know yet; returns the whole table."""
+    spark, found = landed.sparkSession, load_audit(landed)
+    try:
+        found = found.join(spark.read.parquet(path).select("file_name"), "file_name", "left_anti")
+    except AnalysisException:
+        pass  # The first load.
+    found.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 LOAD_AUDIT_SQL = """
 SELECT file_name, MAX(landed_at) AS landed_at, CAST(COUNT(*) AS BIGINT) AS rows_read,
        CAST(COUNT(*) - COUNT(*) FILTER (WHERE order_date IS NULL OR ship_mode IS NULL OR customer_id IS NULL

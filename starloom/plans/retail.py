@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -129,6 +129,11 @@ FACT_ORDER = FACT_COLUMNS[1:]
 STAR_TABLES = ("dim_ship_mode", "dim_geog", "dim_product", "dim_customer", "dim_date", "fact_order_item")
 
 
+def storable() -> Column:
+    """Whether a line's discount fits the fact's column, which holds rates below 10."""
+    return F.coalesce(F.abs(F.round("discount", 2)) < 10, F.lit(True))
+
+
 def fact_lines(
     staging: DataFrame,
     dims: dict[str, DataFrame],
@@ -137,8 +142,8 @@ def fact_lines(
     dim_sizes: dict[str, int] | None = None,
     lookups: tuple[Lookup, ...] = LOOKUPS,
 ) -> DataFrame:
-    """Order lines with surrogate keys, before fact keys are assigned."""
-    keyed = swap_keys(staging, dims, lookups, dim_rows, broadcast_rows, dim_sizes)
+    """Order lines with surrogate keys, before fact keys are assigned; lines that the fact cannot store are left out."""
+    keyed = swap_keys(staging.where(storable()), dims, lookups, dim_rows, broadcast_rows, dim_sizes)
     return keyed.select(
         "row_id",
         "order_id",
@@ -235,8 +240,8 @@ def full_reload(
 
     The version is committed only after every table is written; on any error
     nothing is committed, the previous version stays current and the error is
-    re-raised.  ``fail_after`` names a table after which to raise, to exercise
-    that path.
+    re-raised.  Lines that the fact cannot store go to the table ``refused_lines``.
+    ``fail_after`` names a table after which to raise, to exercise that path.
     """
     version = new_version_id()
     written: list[str] = []
@@ -252,6 +257,7 @@ def full_reload(
         staging, write, f"{store.root}/v={version}/_scratch", distinct=distinct
     )
     star = Star(staging, tables, rows, version, store, sizes)
+    write("refused_lines", staging.where(~storable()))
     for name, make in (extras or {}).items():
         star.tables[name] = write(name, make(star))
     store.commit(version, written)

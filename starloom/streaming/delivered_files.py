@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from starloom.sources.extract_files import parse_lines
 from starloom.sources.files import numbered_lines
+from starloom.sources.literal import literal_rows
 from starloom.sources.tables import STAGING_FIELDS
 from starloom.streaming.batches import BatchLog
 
@@ -46,6 +47,7 @@ class DeliveredFiles:
         stream = stream.option("pathGlobFilter", "*.[ct]sv").option("maxFilesPerTrigger", files_per_batch)
         query = (
             stream.load(f"{landing.rstrip('/')}/*")
+            .select("path")
             .writeStream.foreachBatch(self._take_in)
             .option("checkpointLocation", f"{self.root}/_checkpoint")
             .trigger(availableNow=True)
@@ -57,17 +59,17 @@ class DeliveredFiles:
         if self.log.committed(batch_id):
             return
         part = lambda i: F.regexp_extract("path", _PLACE, i)
-        files = batch.select(
-            part(3).alias("file_name"),
-            part(1).cast("long").alias("delivery_id"),
-            part(2).cast("long").alias("landed"),
-            "content",
-        )
-        files = files.join(self.deliveries().select("delivery_id"), "delivery_id", "left_anti")
+        delivery = part(1).cast("long").alias("delivery_id")
+        files = batch.select("path", part(3).alias("file_name"), delivery, part(2).cast("long").alias("landed"))
+        # Names alone, and no more of them than a batch takes in; the files themselves are read by many tasks.
+        files = files.join(self.deliveries().select("delivery_id"), "delivery_id", "left_anti").collect()
+        if not files:
+            return
         paths = {t: self.log.new_path(t, batch_id) for t in ("parsed", "deliveries")}
-        lines = numbered_lines(files, "file_name", "delivery_id")
+        lines = numbered_lines(self.spark, [file["path"] for file in files]).withColumn("delivery_id", delivery)
         parse_lines(lines, ["delivery_id"]).write.parquet(paths["parsed"])
-        files.select(*DELIVERIES_SCHEMA.names).write.parquet(paths["deliveries"])
+        taken = [tuple(file[name] for name in DELIVERIES_SCHEMA.names) for file in files]
+        literal_rows(self.spark, taken, DELIVERIES_SCHEMA).coalesce(1).write.parquet(paths["deliveries"])
         self.log.commit(batch_id, paths)
 
     def deliveries(self) -> DataFrame:

@@ -31,6 +31,35 @@ def test_files_round_trip(spark, data_dir):
     )
 
 
+def test_large_file_is_read_by_many_tasks(spark):
+    """Line numbers and line ends do not depend on where a file is cut; the text is made up for the test."""
+    texts = {
+        "open.csv": b"\r\n".join(b"%d,caf\xe9\r x" % i for i in range(900)) + b"\n\n\r\nlast\r",
+        "closed.csv": b"\n".join(b"y" * (i % 90) for i in range(700)) + b"\r\n",
+        "marked.csv": b"\xef\xbb\xbfhead\nrow\r",
+        "empty.csv": b"",
+        "notes.txt": b"left out\n",
+    }
+    folder, expected = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(text)
+        *ended, rest = text.removeprefix(b"\xef\xbb\xbf").split(b"\n")
+        lines = [line.removesuffix(b"\r") for line in ended] + ([rest] if rest else [])
+        expected += [(name, n, line) for n, line in enumerate(lines, 1) if name.endswith("csv")]
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    kept = [spark.conf.get(name) for name in names]
+    try:
+        for name in names:
+            spark.conf.set(name, "1000")
+        found = extract_lines_from_files(spark, folder)
+        assert found.rdd.getNumPartitions() > 3
+        assert sorted((a, b, bytes(c)) for a, b, c in found.collect()) == sorted(expected)
+    finally:
+        for name, value in zip(names, kept):
+            spark.conf.set(name, value)
+
+
 def test_business_view(spark, data_dir):
     star = retail_star(spark, os.path.join(data_dir, "odd"))
     view = business_view(star, "dim_product")

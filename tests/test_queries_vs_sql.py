@@ -8,7 +8,8 @@ import os
 import pytest
 
 from starloom import jobs
-from starloom.plans import channel_model, checked_load, checks, conformed, cubes, customers, loads, measures, reports, retail, trends, warehouse
+from starloom.plans import channel_model, checked_load, checks, conformed, cubes, customer_history, customers, loads, measures, reports, retail
+from starloom.plans import semantic, standing_cube, trends, warehouse
 from starloom.sources import sheet
 from starloom.streaming.daily_totals import DAILY_TOTALS_SQL
 from tests.sqlcheck import assert_same, duck
@@ -84,6 +85,9 @@ CASES = {
     "load_audit": loads.LOAD_AUDIT_SQL,
     "scd1_customer": customers.SCD1_CUSTOMER_SQL,
     "scd2_customer": customers.SCD2_CUSTOMER_SQL,
+    "merge_customer_history": customer_history.MERGED_HISTORY_SQL,
+    "refresh_cube_by_changes": standing_cube.CHANGED_CELLS_SQL,
+    "sales_by_order_and_ship_month": semantic.SALES_BY_ORDER_AND_SHIP_MONTH_SQL,
     "fact_customer_versions": customers.FACT_CUSTOMER_VERSIONS_SQL,
     "customer_current_segment_sales": customers.CUSTOMER_CURRENT_SEGMENT_SALES_SQL,
     "dim_sales_channel": channel_model.DIM_SALES_CHANNEL_SQL,
