@@ -78,15 +78,24 @@ def _words(spec: str) -> tuple[_Words, tuple[str, ...]]:
     return words, tuple(t["content"] for t in json.loads(spec)["added_tokens"])
 
 
+@functools.cache
+def _unassigned() -> str:
+    """A pattern of the characters that Python's tables do not know, whose case and kind it cannot tell."""
+    unknown = np.array([unicodedata.category(chr(c)) == "Cn" for c in range(0x110000)])
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], unknown, [False]]).astype(np.int8)))
+    return "[" + "".join(f"\\x{{{a:X}}}-\\x{{{b - 1:X}}}" for a, b in edges.reshape(-1, 2).tolist()) + "]"
+
+
 def _encode(texts: pa.Array, spec: str) -> list[np.ndarray]:
-    """Ids of each text, as the tokenizers library gives them."""
+    """Ids of each text, as the tokenizers library gives them; texts that need all of the library go through it whole."""
     words, specials = _words(spec)
     data, ends = spread(texts, words)
     found = [data[a:b].view("<u4") for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+    whole = pa.compute.match_substring_regex(texts, _unassigned())
     for special in specials:
-        for row, text in enumerate(texts.to_pylist()) if pa.compute.any(pa.compute.match_substring(texts, special)).as_py() else ():
-            if special in text:
-                found[row] = np.array(words.full.encode(text, add_special_tokens=False).ids, "<u4")
+        whole = pa.compute.or_(whole, pa.compute.match_substring(texts, special))
+    for row in np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist():
+        found[row] = np.array(words.full.encode(texts[row].as_py(), add_special_tokens=False).ids, "<u4")
     return found
 
 

@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -64,6 +65,21 @@ def test_every_prefix_is_counted(docs):
         assert (r["n_bytes"], r["n_tokens"], r["over_limit"]) == (len(texts[r["doc_id"]].encode()), n, n > 1024)
 
 
+def test_packing_knows_every_character():
+    """Ids equal the library's for text around each character of Unicode, assigned or not."""
+    with open(_file("word_bpe_49k.json")) as file:
+        spec = file.read()
+    own = Tokenizer.from_str(spec)
+    texts = [f"A{chr(c)}1 {chr(c)} b" for c in range(0x110000) if not 0xD800 <= c < 0xE000 and (c < 0x20000 or c % 64 == 0)]
+    wrong = []
+    for start in range(0, len(texts), 2000):
+        part = texts[start : start + 2000]
+        found = packing._encode(pa.array(part, pa.large_string()), spec)
+        expected = own.encode_batch(part, add_special_tokens=False)
+        wrong += [text for text, a, b in zip(part, found, expected) if a.tolist() != b.ids]
+    assert wrong == []
+
+
 def test_packing_holds_every_token_once(docs):
     path = _file("word_bpe_49k.json")
     own = Tokenizer.from_file(path)
