@@ -19,7 +19,7 @@ from starloom.plans import channel_model, checked_load, checks, conformed, cubes
 from starloom.plans import reports, semantic, trends, warehouse
 from starloom.plans.customer_history import CustomerHistory
 from starloom.plans.incremental_fact import GrowingStar
-from starloom.plans.retail import full_reload, retail_star, retail_star_distinct, scratch_dir, store_for
+from starloom.plans.retail import retail_star, retail_star_distinct, scratch_dir, store_for
 from starloom.plans.standing_cube import StandingCube
 from starloom.sources import extract_files, sheet
 from starloom.sources.store import VersionedStore, new_version_id
@@ -553,10 +553,8 @@ def channel_units_by_region(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def full_reload_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rebuild the six star tables as one new committed version and report their row counts."""
-    star = retail_star(spark, input_dir)
-    reloaded = full_reload(star.staging, star.store)
-    return warehouse.reload_counts(reloaded)
+    """Rebuild the star and its stored cube as one new committed version and report the six tables' row counts."""
+    return warehouse.reload_counts(warehouse.reload_warehouse(spark, input_dir))
 
 
 def publish_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -573,16 +571,12 @@ def comment_published_tables(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def materialize_mega_cube(spark: SparkSession, input_dir: str) -> DataFrame:
     """The all-purpose cube, stored in one version with the star that it was built from."""
-    return _stored_cube(spark, input_dir).select(*cubes.MEGA_COLUMNS)
-
-
-def _stored_cube(spark: SparkSession, input_dir: str) -> DataFrame:
-    return warehouse.materialize_mega_cube(order_extract(spark, input_dir), store_for(spark, input_dir, "with_cube"))
+    return warehouse.stored_mega_cube(spark, input_dir).select(*cubes.MEGA_COLUMNS)
 
 
 def rollup_mega_cube(spark: SparkSession, input_dir: str) -> DataFrame:
     """Region and year totals from the stored all-purpose cube."""
-    return warehouse.rollup_mega_cube(_stored_cube(spark, input_dir))
+    return warehouse.rollup_mega_cube(warehouse.stored_mega_cube(spark, input_dir))
 
 
 def append_customer_member(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -293,6 +293,14 @@ def retail_star(spark: SparkSession, input_dir: str) -> Star:
         return star
 
 
+def reload_star(spark: SparkSession, input_dir: str, extras: dict[str, Callable[[Star], DataFrame]] | None = None) -> Star:
+    """Rebuild the star from what the input folder holds now; from then on every report of this application reads it."""
+    star = full_reload(order_extract(spark, input_dir), store_for(spark, input_dir), extras)
+    with _LOCK:
+        _STARS[spark.sparkContext.applicationId, input_key(input_dir), "star"] = star
+    return star
+
+
 def retail_star_distinct(spark: SparkSession, input_dir: str) -> Star:
     """The star whose fact counts exact duplicate staging rows once."""
     key = (spark.sparkContext.applicationId, input_key(input_dir), "distinct")

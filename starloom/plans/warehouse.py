@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.operators.facts import conditional_update
 from starloom.plans import cubes
-from starloom.plans.retail import RETAIL_STAR_SQL, STAR_TABLES, Star, full_reload
+from starloom.plans.retail import RETAIL_STAR_SQL, STAR_TABLES, Star, full_reload, reload_star, retail_star
 from starloom.sources.literal import literal_rows
 from starloom.sources.store import VersionedStore, new_version_id
 
@@ -26,13 +26,18 @@ def reload_counts(star: Star) -> DataFrame:
     return out
 
 
-def materialize_mega_cube(staging: DataFrame, store: VersionedStore) -> DataFrame:
-    """Reload the star and store the all-purpose cube in the same committed version.
+def reload_warehouse(spark: SparkSession, input_dir: str) -> Star:
+    """Reload the star and store the all-purpose cube in the same committed version, so neither outlives the other.
 
     Beside the cube's columns the stored table holds ``discount_count``, which roll-ups weigh averages by.
     """
-    star = full_reload(staging, store, extras={"mega_cube": cubes.weighted_mega_cube})
-    return star["mega_cube"]
+    return reload_star(spark, input_dir, extras={"mega_cube": cubes.weighted_mega_cube})
+
+
+def stored_mega_cube(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The cube of the current star, which is reloaded first if it was built without one."""
+    star = retail_star(spark, input_dir)
+    return (star if "mega_cube" in star.tables else reload_warehouse(spark, input_dir))["mega_cube"]
 
 
 def rollup_mega_cube(mega: DataFrame) -> DataFrame:

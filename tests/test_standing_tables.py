@@ -85,3 +85,17 @@ def test_business_names(spark, data_dir):
 def test_audit_grows_by_new_files_only(spark, data_dir):
     path = os.path.join(data_dir, "odd")
     assert rows_of(jobs.load_audit(spark, path).collect()) == rows_of(jobs.load_audit(spark, path).collect())
+
+
+def test_reports_follow_a_reload(spark, data_dir):
+    """New lines show in the reports and in the stored cube after one reload, and not before."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landed = order_extract(spark, os.path.join(data_dir, "sf0.001"))
+    landed.where("order_date < '2022-01-01'").write.parquet(f"{folder}/order_extract.parquet")
+    years = lambda: ({r["year"] for r in jobs.cube3(spark, folder).collect()}, {r["year"] for r in jobs.rollup_mega_cube(spark, folder).collect()})
+    before = years()
+    landed.where("order_date >= '2022-01-01'").write.mode("append").parquet(f"{folder}/order_extract.parquet")
+    assert years() == before and before[0] == before[1] and max(before[0]) == 2021
+    jobs.full_reload_warehouse(spark, folder)
+    after = years()
+    assert after[0] == after[1] and max(after[0]) == 2024
