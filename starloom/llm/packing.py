@@ -117,6 +117,7 @@ def _queued(docs: DataFrame, vocabulary_file: str, end_id: int) -> DataFrame:
                 [rows.column("doc_id"), rows.column("source"), parts, pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
                 ["doc_id", "source", "part", "queue_start", "doc_tokens", "ids"],
             )
+        _words(spec.value)[0].forget()
 
     return docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), "text").mapInArrow(
         run, "doc_id long, source string, part int, queue_start long, doc_tokens long, ids binary"

@@ -193,6 +193,11 @@ class WordResults:
         self.specials = specials
         self.parts = regex.compile("|".join(map(regex.escape, specials))) if specials else None
 
+    def forget(self) -> None:
+        """Give back the memory of all results kept, for what the same Python worker does next."""
+        for kept in (self.known, self.known_pieces):
+            kept.recent, kept.older = {}, {}
+
     def _fresh(self, words: list[str], work: Callable[[list[str]], list[bytes]]) -> list[bytes]:
         plain = iter(work([word for word in words if word not in self.specials]))
         return [self.specials[word] if word in self.specials else next(plain) for word in words]
