@@ -13,6 +13,7 @@ import functools
 import json
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,13 +44,17 @@ class _Words(WordResults):
         plain = json.loads(spec)
         plain["normalizer"] = None
         self.plain = Tokenizer.from_str(json.dumps(plain))
-        super().__init__(self._encode, {})
+        super().__init__(self._encode, {}, 200_000)
 
     def _encode(self, words: list[str]) -> list[bytes]:
         results: list[bytes] = []
         for start in range(0, len(words), 4000):  # an encoding is far larger than its ids
-            found = self.plain.encode_batch_fast(words[start : start + 4000], add_special_tokens=False)
-            results += [np.array(x.ids, "<u4").tobytes() for x in found]
+            part = words[start : start + 4000]
+            found = self.plain.encode(part, is_pretokenized=True, add_special_tokens=False)
+            data = array("I", found.ids).tobytes()
+            # Where each word's ids end: a word gives one id at least.
+            ends = (4 * np.cumsum(np.bincount(found.word_ids, minlength=len(part)))).tolist() if part else []
+            results += [data[a:b] for a, b in zip([0, *ends], ends)]
         return results
 
     @functools.cached_property
@@ -58,7 +63,11 @@ class _Words(WordResults):
         return Tokenizer.from_str(self.spec)
 
     def words(self, text: str) -> list[str]:
-        return self.WORD.findall(text)
+        return [text] if text.isalpha() else self.WORD.findall(text)
+
+    def pieces(self, pieces: list[str]) -> list[bytes]:
+        """The space before a piece adds no id, and most pieces are single words, so only words are kept."""
+        return self(pieces)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Texts are normalised together: composed text whose lower case needs no rule of its own by Python, other text by the library."""
