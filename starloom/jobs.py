@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import calendars, profiling
-from starloom.plans import channel_model, checked_load, checks, conformed, cubes, customers, distinct_counts, loads, measures
+from starloom.plans import channel_model, checked_load, checks, conformed, corrections, cubes, customers, distinct_counts, loads, measures
 from starloom.plans import reports, semantic, trends, warehouse
 from starloom.plans.customer_history import CustomerHistory
 from starloom.plans.incremental_fact import GrowingStar
 from starloom.plans.retail import retail_star, retail_star_distinct, scratch_dir, store_for
 from starloom.plans.standing_cube import StandingCube
 from starloom.sources import extract_files, sheet
+from starloom.sources.lookup_table import LookupTable
 from starloom.sources.store import VersionedStore, new_version_id
 from starloom.sources.tables import order_extract, read_table
 
@@ -608,6 +609,27 @@ def dim_date_named(spark: SparkSession, input_dir: str) -> DataFrame:
     return calendars.dim_date_named_over(order_extract(spark, input_dir))
 
 
+def write_fact_for_lookups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Current order lines stored for lookups by date, customer or product, and the share of files that each kind opens."""
+    table = LookupTable(spark, scratch_dir(spark, "lookup_lines"), ["order_date", "customer_id", "product_id"])
+    table.write(customers.current_lines(order_extract(spark, input_dir)))
+    for column in table.columns:
+        value = table.read().agg(F.max(column)).first()[0]
+        if value is not None and table.lookup(column, value).isEmpty():
+            raise RuntimeError(f"a lookup by {column} misses stored rows")
+    return table.file_shares()
+
+
+def compare_line_versions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Order lines that corrections changed since their first delivery, with the columns and amounts."""
+    return corrections.compare_line_versions(order_extract(spark, input_dir), scratch_dir(spark, "line_versions"))
+
+
+def order_line_spread(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Spread of sales, profit and discount over the current order lines of each sub-category."""
+    return corrections.order_line_spread(customers.current_lines(order_extract(spark, input_dir)))
+
+
 def dim_date_padded(spark: SparkSession, input_dir: str) -> DataFrame:
     return calendars.dim_date_padded(order_extract(spark, input_dir))
 

@@ -67,3 +67,9 @@ class BatchLog:
         if not paths:
             return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    def latest(self, table: str, schema: T.StructType) -> DataFrame:
+        """What the latest committed batch wrote of ``table``."""
+        log = self._log()
+        last = None if log is None else log.where(F.col("table") == table).agg(F.max_by("path", "batch_id")).first()[0]
+        return literal_rows(self.spark, [], schema) if last is None else self.spark.read.schema(schema).parquet(last)

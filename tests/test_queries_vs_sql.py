@@ -8,7 +8,7 @@ import os
 import pytest
 
 from starloom import jobs
-from starloom.plans import channel_model, checked_load, checks, conformed, cubes, customer_history, customers, loads, measures, reports, retail
+from starloom.plans import channel_model, checked_load, checks, conformed, corrections, cubes, customer_history, customers, loads, measures, reports, retail
 from starloom.plans import semantic, standing_cube, trends, warehouse
 from starloom.sources import sheet
 from starloom.streaming.daily_totals import DAILY_TOTALS_SQL
@@ -119,6 +119,7 @@ CASES = {
     "segment_sales_by_version": trends.SEGMENT_SALES_BY_VERSION_SQL,
     "dim_date_fixed": trends.CALENDAR_WITH_ORDERS_SQL,
     "ship_date_calendar": trends.SHIP_DATE_CALENDAR_SQL,
+    "compare_line_versions": corrections.LINE_CHANGES_SQL,
     "load_checked_staging": checked_load.REFUSED_LINES_SQL,
     "conformed_order_fact": conformed.CONFORMED_ORDER_FACT_SQL,
     "comment_published_tables": warehouse.PUBLISHED_COMMENTS_SQL,
