@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import calendars, profiling
-from starloom.plans import channel_model, checked_load, checks, conformed, corrections, cubes, customers, distinct_counts, loads, measures
-from starloom.plans import reports, semantic, trends, warehouse
+from starloom.plans import channel_model, checked_load, checks, conformed, corrections, cubes, customer_activity, customers, distinct_counts
+from starloom.plans import forecasts, loads, measures, reports, sales_gap, semantic, trends, warehouse
 from starloom.plans.customer_history import CustomerHistory
 from starloom.plans.incremental_fact import GrowingStar
 from starloom.plans.retail import retail_star, retail_star_distinct, scratch_dir, store_for
@@ -515,6 +515,36 @@ def ship_date_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
     return calendars.dim_date_padded(retail_star(spark, input_dir).fact, "ship_date")
 
 
+def customer_value_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every customer scored by how recently, how often and for how much they bought."""
+    lines = customers.current_lines(order_extract(spark, input_dir))
+    return customer_activity.customer_value_scores(lines, scratch_dir(spark, "customer_scores"))
+
+
+def rolling_customer_activity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Active customers, orders and sales over the last 30 days, for every day, beside the year before."""
+    return customer_activity.rolling_activity(_stored(spark, "activity_lines", customers.current_lines(order_extract(spark, input_dir))))
+
+
+def sales_change_drivers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Yearly change of each category's sales, split into volume, price and range."""
+    return customer_activity.sales_change_drivers(customers.current_lines(order_extract(spark, input_dir)))
+
+
+def forecast_monthly_sales(spark: SparkSession, input_dir: str, cutoff: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Sales forecasts for the twelve months from ``cutoff``, learned from the lines before it, beside what was sold."""
+    monthly = _stored(spark, "monthly_sales", forecasts.monthly_sales(customers.current_lines(order_extract(spark, input_dir))))
+    model = forecasts.SalesModel(f"{scratch_dir(spark, 'sales_model')}/model")
+    model.learn(monthly, cutoff)
+    return model.forecast(monthly)
+
+
+def explain_sales_gap(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Order lines that the fact's lookups lose or double, per responsible dimensions."""
+    star = retail_star(spark, input_dir)
+    return sales_gap.explain_sales_gap(star.staging, star.tables)
+
+
 # Second (snowflake) sales model
 
 
