@@ -21,6 +21,7 @@ from starloom.plans.customer_history import CustomerHistory
 from starloom.plans.incremental_fact import GrowingStar
 from starloom.plans.retail import retail_star, retail_star_distinct, scratch_dir, store_for
 from starloom.plans.standing_cube import StandingCube
+from starloom.plans.standing_customers import StandingCustomers
 from starloom.sources import extract_files, sheet
 from starloom.sources.lookup_table import LookupTable
 from starloom.sources.store import VersionedStore, new_version_id
@@ -435,9 +436,12 @@ def load_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def scd1_customer(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Latest name and segment per customer: the stored dimension with the change feed merged into it."""
     star = retail_star(spark, input_dir)
-    updates = read_table(spark, input_dir, "customer_updates")
-    return _stored(spark, "dim_customer_scd1", customers.scd1_customer(star.staging, star["dim_customer"], updates))
+    standing = StandingCustomers(spark, scratch_dir(spark, "standing_customers"))
+    standing.initialize(star.staging, star["dim_customer"])
+    standing.merge(read_table(spark, input_dir, "customer_updates"))
+    return standing.read()
 
 
 def scd2_customer(spark: SparkSession, input_dir: str) -> DataFrame:

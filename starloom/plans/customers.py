@@ -4,15 +4,12 @@ the customer version of each order line, and sales by current segment."""
 from __future__ import annotations
 
 import threading
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import money_total
 from starloom.operators.history import asof_lookup, latest_per_key, scd2_versions
-from starloom.operators.keys import dense_keys
-from starloom.sources.store import shared_root
 from starloom.sources.tables import input_key, read_table
 
 # Order of versions of one order line: later landing wins, then the greater file name.
@@ -26,41 +23,6 @@ def current_lines(staging: DataFrame) -> DataFrame:
     return latest_per_key(staging, ["row_id"], LINE_VERSION_ORDER)
 
 
-def scd1_customer(staging: DataFrame, dim_customer: DataFrame, updates: DataFrame) -> DataFrame:
-    """Latest known name and segment per customer id; the id keeps its least surrogate key.
-
-    Base values come from the id's latest order line (order date, landing time,
-    row id, file name; null dates count as oldest); the latest change record
-    (changed_at, then change_id) overrides each attribute it carries.  Ids
-    seen only in the change feed take new keys after the greatest existing one.
-    """
-    base = latest_per_key(
-        staging.where(F.col("customer_id").isNotNull()).select(
-            "customer_id", "order_date", "landed_at", "row_id", "file_name", "customer_name", "segment"
-        ),
-        ["customer_id"],
-        ["order_date", "landed_at", "row_id", "file_name"],
-    ).select("customer_id", F.col("customer_name").alias("_bn"), F.col("segment").alias("_bs"))
-    change = latest_per_key(
-        updates.select("customer_id", "changed_at", "change_id", "customer_name", "segment"),
-        ["customer_id"],
-        ["changed_at", "change_id"],
-    ).select("customer_id", F.col("customer_name").alias("_cn"), F.col("segment").alias("_cs"))
-    merged = base.join(change, "customer_id", "full").select(
-        "customer_id",
-        F.coalesce("_cn", "_bn").alias("customer_name"),
-        F.coalesce("_cs", "_bs").alias("customer_segment"),
-    )
-    keys = dim_customer.groupBy("customer_id").agg(F.min("customer_sk").alias("customer_sk"))
-    known = merged.join(keys, "customer_id")
-    top = dim_customer.agg(F.max("customer_sk")).first()[0] or 0
-    fresh_ids = merged.join(keys, "customer_id", "left_anti")
-    scratch = f"{shared_root(staging.sparkSession)}/starloom_work/scd1_{uuid.uuid4().hex}"
-    fresh, _ = dense_keys(fresh_ids, ["customer_id"], "customer_sk", start=top + 1, scratch=scratch)
-    cols = ["customer_sk", "customer_id", "customer_name", "customer_segment"]
-    return known.select(*cols).unionByName(fresh.select(*cols))
-
-
 _VERSIONS: dict[tuple[str, str], DataFrame] = {}
 _LOCK = threading.Lock()
 

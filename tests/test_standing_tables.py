@@ -11,8 +11,9 @@ import pytest
 from starloom import jobs
 from starloom.plans import distinct_counts
 from starloom.plans.customer_history import CustomerHistory
-from starloom.plans.retail import full_reload, retail_star
+from starloom.plans.retail import full_reload, retail_star, scratch_dir
 from starloom.plans.semantic import BusinessModel
+from starloom.plans.standing_customers import StandingCustomers
 from starloom.sources.store import VersionedStore
 from starloom.sources.tables import order_extract
 from tests.sqlcheck import rows_of
@@ -99,3 +100,23 @@ def test_reports_follow_a_reload(spark, data_dir):
     jobs.full_reload_warehouse(spark, folder)
     after = years()
     assert after[0] == after[1] and max(after[0]) == 2024
+
+
+def test_customer_changes_touch_their_buckets(spark):
+    """Three customers; a change renames one, leaves its segment, and brings a new one."""
+    day = dt.datetime(2024, 1, 1)
+    lines = [(i, f"C-{i}", f"name {i}", "Home", day.date(), day, "f") for i in (1, 2, 3)]
+    kind = "row_id long, customer_id string, customer_name string, segment string, order_date date, landed_at timestamp_ntz, file_name string"
+    keys = spark.createDataFrame([(7, "C-1"), (4, "C-1"), (5, "C-2"), (6, "C-3")], "customer_sk long, customer_id string")
+    table = StandingCustomers(spark, scratch_dir(spark, "customers_test"))
+    table.initialize(spark.createDataFrame(lines, kind), keys)
+    before = table.table.places()
+    changes = [(1, "C-2", "old", "Office", day), (2, "C-2", "new", None, day), (3, "D-1", None, "Office", day)]
+    updates = spark.createDataFrame(changes, "change_id long, customer_id string, customer_name string, segment string, changed_at timestamp_ntz")
+    touched = table.merge(updates)
+    after = table.table.places()
+    assert len(touched) <= 2 and all(after[b] == place for b, place in before.items() if b not in touched)
+    # Key 7 went to a second member of the first customer, so the next one is 8.
+    expected = [(4, "C-1", "name 1", "Home"), (5, "C-2", "new", "Home"), (6, "C-3", "name 3", "Home"), (8, "D-1", None, "Office")]
+    assert sorted(map(tuple, table.read().collect())) == expected
+    assert table.merge(updates.limit(0)) == [] and table.table.places() == after
