@@ -1,4 +1,4 @@
-"""History-keeping operators: latest version per key, merges, type 1 and type 2 dimensions,
+"""History-keeping operators: latest version per key, type 2 dimensions,
 and as-of lookups of the version valid at a time.
 
 All of them avoid gathering one key's rows into one task, since a single key
@@ -22,7 +22,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.facts import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from starloom.operators.keys import dense_keys
 from starloom.sources.store import shared_root
 
@@ -42,27 +41,6 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def merge_latest(
-    target: DataFrame,
-    changes: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    changes_rows: int | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Upsert: keys absent from ``changes`` keep their row; touched keys take their latest version.
-
-    Only the touched keys are re-aggregated; the rest of the target passes
-    through an anti-join.  The touched key set is broadcast when its size is
-    known and within the limit.
-    """
-    key = list(key)
-    touched = maybe_broadcast(changes.select(*key).distinct(), changes_rows, broadcast_rows)
-    untouched = target.join(touched, key, "left_anti")
-    affected = target.join(touched, key, "left_semi").unionByName(changes.select(*target.columns))
-    return untouched.unionByName(latest_per_key(affected, key, order))
-
-
 def _scratch(df: DataFrame, purpose: str) -> str:
     return f"{shared_root(df.sparkSession)}/starloom_work/{purpose}_{uuid.uuid4().hex}"
 

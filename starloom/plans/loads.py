@@ -1,9 +1,9 @@
 """Loads that keep a current-lines table: full upsert, incremental loads with a
 high-water mark, and the per-file load audit.
 
-The current-lines table lives in a versioned store, so every merge writes a new
-version and publishes it with one commit; the high-water mark and the audit
-records are small append-only tables next to it.
+A load of the current-lines table writes only its new lines, and a small list of the stored
+lines that they replace; both become visible with one commit.  Stored lines are never written
+again.  The high-water mark and the audit records are small append-only tables next to it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from starloom.operators.history import latest_per_key, merge_latest
+from starloom.operators.history import latest_per_key
 from starloom.plans.customers import LINE_VERSION_ORDER
 from starloom.sources.literal import literal_rows
 from starloom.sources.store import VersionedStore, new_version_id
@@ -87,23 +87,39 @@ class CurrentLines(LoadLog):
         super().__init__(spark, root, clock)
         self.store = VersionedStore(spark, f"{self.root}/current_lines")
 
+    def _standing(self) -> DataFrame:
+        """Every current line with ``_load``, the load that brought it."""
+        lines = self.spark.read.parquet(*self.store.paths("lines"))
+        replaced = self.store.paths("replaced")
+        if not replaced:
+            return lines
+        return lines.join(self.spark.read.parquet(*replaced), ["row_id", "_load"], "left_anti").select(*lines.columns)
+
     def current(self) -> DataFrame:
-        return self.store.read("lines")
+        return self._standing().drop("_load")
+
+    def _add(self, load_id: str, landed: DataFrame) -> None:
+        """Store the latest version of each landed line; stored versions of these lines count no longer."""
+        stored = None if self.store.current_version() is None else self._standing().select("row_id", "_load")
+        latest = latest_per_key(landed, ["row_id"], LINE_VERSION_ORDER)
+        added = self.store.write(load_id, "lines", latest.withColumn("_load", F.lit(load_id)))
+        if stored is None:
+            self.store.commit(load_id, ["lines"])
+            return
+        self.store.write(load_id, "replaced", stored.join(added.select("row_id"), "row_id", "left_semi"))
+        self.store.commit(load_id, ["lines", "replaced"])
 
     def initialize(self, landed: DataFrame, mark: dt.datetime) -> DataFrame:
         """First load: the current lines of everything landed at or before ``mark``."""
-        first = latest_per_key(landed.where(F.col("landed_at") <= F.lit(mark)), ["row_id"], LINE_VERSION_ORDER)
-        version = new_version_id()
-        self.store.write(version, "lines", first)
-        self.store.commit(version, ["lines"])
+        self._add(new_version_id(), landed.where(F.col("landed_at") <= F.lit(mark)))
         self._record_mark(mark)
         return self.current()
 
     def load(self, landed: DataFrame) -> DataFrame:
-        """Merge the lines landed after the stored mark, advance the mark and audit the load.
+        """Add the lines landed after the stored mark, advance the mark and audit the load.
 
-        A load that finds no new lines writes only its audit record; the table
-        and the mark stay as they are.
+        Such a line is newer than any stored version of it.  A load that finds no new lines writes only
+        its audit record; the table and the mark stay as they are.
         """
         before = self.mark()
         fresh = landed if before is None else landed.where(F.col("landed_at") > F.lit(before))
@@ -114,13 +130,9 @@ class CurrentLines(LoadLog):
         ).first()
         load_id = new_version_id()
         after = before
-        if stats["n"]:
-            if self.store.current_version() is None:
-                merged = latest_per_key(fresh, ["row_id"], LINE_VERSION_ORDER)
-            else:
-                merged = merge_latest(self.current(), fresh, ["row_id"], LINE_VERSION_ORDER, changes_rows=stats["n"])
-            self.store.write(load_id, "lines", merged)
-            self.store.commit(load_id, ["lines"])
+        if stats["n"] or self.store.current_version() is None:
+            self._add(load_id, fresh)
+        if stats["top"] is not None:
             after = stats["top"]
             self._record_mark(after)
         self._record_load(load_id, stats["n"], stats["bad"], before, after)

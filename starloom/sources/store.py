@@ -84,6 +84,15 @@ class VersionedStore:
         row = commits.agg(F.max("version").alias("v")).first()
         return None if row is None else row["v"]
 
+    def paths(self, name: str) -> list[str]:
+        """Where each committed version that has a table ``name`` keeps it, oldest first."""
+        try:
+            commits = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits_path)
+        except AnalysisException:
+            return []
+        versions = commits.where(F.array_contains("tables", name)).select("version").distinct().collect()
+        return [self.table_path(v, name) for v in sorted(r["version"] for r in versions)]
+
     def read(self, name: str, version: str | None = None) -> DataFrame:
         version = version or self.current_version()
         if version is None:

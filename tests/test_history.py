@@ -51,6 +51,26 @@ def test_merging_in_landing_order_splits_gives_the_same(spark, odd_dir):
     assert _rows(table.load(landed)) == full
 
 
+def test_a_load_writes_its_own_lines_alone(spark):
+    """Line 1 is corrected twice and line 2 never; a load stores what it brings and leaves earlier files alone."""
+    day = lambda n: dt.datetime(2024, 1, n)
+    names = ["order_id", "ship_mode", "customer_id", "product_id", "product_name", "postal_code", "city"]
+    row = lambda row_id, sales, n: (row_id, sales, day(n), f"f{n}", day(1).date(), *"abcdefg")
+    kind = "row_id long, sales double, landed_at timestamp_ntz, file_name string, order_date date, " + ", ".join(f"{n} string" for n in names)
+    table = CurrentLines(spark, scratch_dir(spark, "append_test"))
+    assert table.load(spark.createDataFrame([], kind)).count() == 0 and table.mark() is None
+    landed, sizes = [], []
+    for batch in ([row(1, 1.0, 2), row(2, 5.0, 2)], [row(1, 2.0, 3)], [row(1, 3.0, 4), row(3, 7.0, 4)]):
+        landed += batch
+        former = table.current()
+        known = sorted(map(tuple, former.select("row_id", "sales").collect()))
+        table.load(spark.createDataFrame(landed, kind))
+        assert sorted(map(tuple, former.select("row_id", "sales").collect())) == known
+        sizes.append(table.store.read("lines").count())
+    assert sizes == [2, 1, 2]
+    assert sorted(map(tuple, table.current().select("row_id", "sales").collect())) == [(1, 3.0), (2, 5.0), (3, 7.0)]
+
+
 def _brute_versions(updates):
     tracked = customers.TRACKED
     by_id = {}
