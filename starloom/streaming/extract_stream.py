@@ -4,8 +4,9 @@ The landing folder receives the lines of each extract file as it arrives
 (file_name, line_no, line bytes).  Each micro-batch parses its files exactly
 as the batch loaders do, appends the loaded rows to staging and the failing
 lines to the quarantine, and records per-batch check counts.  The stream's
-checkpoint remembers which files were read; the batch log makes a replayed
-batch a no-op, and files already loaded are never loaded again.
+checkpoint remembers which files were read and, as keyed state, which lines were
+loaded, so a batch looks up its own lines alone however many came before.  The
+batch log makes a replayed batch a no-op.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from starloom.sources.extract_files import LOADED_COLUMNS, loaded_rows, parse_lines, rejected_lines
 from starloom.sources.tables import STAGING_FIELDS
-from starloom.streaming.batches import BatchLog
+from starloom.streaming.batches import BatchLog, state_on_disk
 
 EXTRACT_LINES_SCHEMA = T.StructType(
     [
@@ -37,7 +38,6 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
-LINES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())])
 CHECKS_SCHEMA = T.StructType(
     [
         T.StructField("check_name", T.StringType()),
@@ -75,14 +75,10 @@ def extract_batch_writer(spark: SparkSession, root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
-        # A file may arrive in parts over several batches, so loaded lines are known by name and number.
-        seen = log.read("lines", LINES_SCHEMA)
-        fresh = batch.join(seen, ["file_name", "line_no"], "left_anti")
-        parsed = parse_lines(fresh)
-        paths = {t: log.new_path(t, batch_id) for t in ("staging", "quarantine", "checks", "lines")}
+        parsed = parse_lines(batch)
+        paths = {t: log.new_path(t, batch_id) for t in ("staging", "quarantine", "checks")}
         parsed.persist()
         try:
-            fresh.select("file_name", "line_no").write.parquet(paths["lines"])
             loaded_rows(parsed).write.parquet(paths["staging"])
             rejected_lines(parsed).write.parquet(paths["quarantine"])
             staged = spark.read.parquet(paths["staging"])
@@ -106,12 +102,15 @@ def run_extract_stream(spark: SparkSession, landing: str, root: str, files_per_b
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
-    query = (
-        stream.writeStream.foreachBatch(extract_batch_writer(spark, root))
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    # A file may arrive in parts over several batches, so loaded lines are known by name and number.
+    stream = stream.dropDuplicates(["file_name", "line_no"])
+    with state_on_disk(spark):
+        query = (
+            stream.writeStream.foreachBatch(extract_batch_writer(spark, root))
+            .option("checkpointLocation", f"{root}/_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return staged_rows(spark, root)
 

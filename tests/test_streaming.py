@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.plans.retail import scratch_dir
 from starloom.sources import extract_files
 from starloom.sources.tables import read_table
+from starloom.streaming.batches import STATE_STORE
 from starloom.streaming.daily_totals import run_daily_totals
 from starloom.streaming.extract_stream import quarantined_rows, run_extract_stream
 
@@ -44,6 +46,10 @@ def test_file_that_arrives_in_parts_loads_every_line_once(spark, data_dir):
     lines.where("line_no % 2 = 0").write.parquet(f"{base}/landing/part=1")
     run_extract_stream(spark, f"{base}/landing", f"{base}/out")
     lines.write.parquet(f"{base}/landing/part=2")
+    # The state that remembers loaded lines lies on disk, and the session's own setting is back.
+    state = glob.glob(f"{base}/out/_checkpoint/state/0/*/*".removeprefix("file:"))
+    assert any(name.endswith((".zip", ".changelog")) for name in state)
+    assert "HDFS" in spark.conf.get(STATE_STORE)
     staged = run_extract_stream(spark, f"{base}/landing", f"{base}/out")
     expected = extract_files.loaded_rows(extract_files.parse_lines(lines))
     assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, expected.collect()))
