@@ -354,9 +354,9 @@ def sales_by_category(star: Star) -> DataFrame:
 
 def sales_by_segment(star: Star, fact: DataFrame | None = None) -> DataFrame:
     """Segment sales rounded to whole units; segments without fact rows are left out."""
-    agg = star_join(star, "dim_customer", fact=fact).groupBy("customer_segment").agg(
-        F.round(exact_sum("sales"), 0).cast("double").alias("total_sales")
-    )
+    rows, totalled = _additive_rows(star, "dim_customer") if fact is None else (star_join(star, "dim_customer", fact=fact), False)
+    total = F.sum("sales") if totalled else exact_sum("sales")
+    agg = rows.groupBy("customer_segment").agg(F.round(total, 0).cast("double").alias("total_sales"))
     return _ranked(
         agg, [F.col("total_sales").desc_nulls_last(), F.col("customer_segment").asc_nulls_first()]
     ).select("position", "customer_segment", "total_sales")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import mean_of, money_total, ratio
-from starloom.plans.cubes import star_join
+from starloom.plans.cubes import additive_fact, star_join
 from starloom.plans.measures import MEASURES, filtered_fact, measure_source
 from starloom.plans.retail import RETAIL_STAR_SQL, Star
 
@@ -210,9 +210,11 @@ SHIP_MODE_COLUMNS = [
 
 def category_ship_crosstab(star: Star) -> DataFrame:
     """Sales with categories as rows and the four ship modes as columns."""
-    rows = star_join(star, "dim_product", "dim_ship_mode")
-    return rows.groupBy("product_category").agg(
-        *[money_total(F.when(F.col("ship_mode") == v, F.col("sales"))).alias(n) for v, n in SHIP_MODE_COLUMNS]
+    dims = ("dim_product", "dim_ship_mode")
+    fact, totalled = additive_fact(star, dims)
+    total = (lambda sales: F.sum(sales).cast("double")) if totalled else money_total
+    return star_join(star, *dims, fact=fact).groupBy("product_category").agg(
+        *[total(F.when(F.col("ship_mode") == v, F.col("sales"))).alias(n) for v, n in SHIP_MODE_COLUMNS]
     )
 
 

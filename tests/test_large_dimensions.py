@@ -11,7 +11,7 @@ from starloom.plans import cubes
 from starloom.plans.retail import Star, retail_star
 
 NAMES = ["cube1", "cube1_all_years", "cube2", "cube2_iso", "cube3", "mega_cube_monthly", "sales_by_region",
-         "sales_by_category", "sales_by_year_segment", "sales_by_year"]
+         "sales_by_category", "sales_by_year_segment", "sales_by_year", "sales_by_segment"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -42,7 +42,7 @@ def test_measures_over_totals_equal_direct(spark, data_dir, by):
 
 
 REPORTS = ["sales_overview", "executive_summary", "sales_trends", "product_profitability", "regional_performance",
-           "shipping_operations", "profitability_deep_dive"]
+           "shipping_operations", "profitability_deep_dive", "category_ship_crosstab"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
