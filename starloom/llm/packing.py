@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -26,55 +27,94 @@ from tokenizers import Tokenizer
 
 from starloom.llm.encode import _broadcast_file
 from starloom.llm.scratch import stored
-from starloom.llm.subwords import WordResults, spread, text_slices
+from starloom.llm.subwords import joined_bytes, text_slices
 
 #: Tokens served at a time; sequence lengths are multiples of it.
 CELL = 256
 #: Cells numbered together by one window, of any mixture.
 BLOCK = 1 << 14
+#: Text encoded at a time, which bounds the memory of a task.
+SLICE_BYTES = 4 << 20
 
 
-class _Words(WordResults):
-    """Ids of whole texts under a vocabulary that drops white space: its normaliser runs first, then each word is encoded once."""
+class _Words:
+    """Ids of whole texts under a vocabulary that drops white space: each distinct word is encoded once.
 
-    WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+    Words and their ids are kept in Arrow arrays, which take a fraction of what Python objects would.
+    """
+
+    #: A word, or the end of a piece of text.
+    WORD = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+    #: Words kept from slice to slice; beyond that only the last slice's stay.
+    MOST = 300_000
 
     def __init__(self, spec: str):
         self.spec = spec
         plain = json.loads(spec)
         plain["normalizer"] = None
         self.plain = Tokenizer.from_str(json.dumps(plain))
-        super().__init__(self._encode, {}, 200_000)
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        results: list[bytes] = []
-        for start in range(0, len(words), 4000):  # an encoding is far larger than its ids
-            part = words[start : start + 4000]
-            found = self.plain.encode(part, is_pretokenized=True, add_special_tokens=False)
-            data = array("I", found.ids).tobytes()
-            # Where each word's ids end: a word gives one id at least.
-            ends = (4 * np.cumsum(np.bincount(found.word_ids, minlength=len(part)))).tolist() if part else []
-            results += [data[a:b] for a, b in zip([0, *ends], ends)]
-        return results
+        self.known, self.ids = pa.array(["\n"], pa.large_string()), pa.array([b""], pa.large_binary())
 
     @functools.cached_property
     def full(self) -> Tokenizer:
         """The whole tokenizer, for texts whose lower case or special strings need it."""
         return Tokenizer.from_str(self.spec)
 
-    def words(self, text: str) -> list[str]:
-        return [text] if text.isalpha() else self.WORD.findall(text)
-
-    def pieces(self, pieces: list[str]) -> list[bytes]:
-        """The space before a piece adds no id, and most pieces are single words, so only words are kept."""
-        return self(pieces)
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Texts are normalised together: composed text whose lower case needs no rule of its own by Python, other text by the library."""
-        joined = "\x00".join(texts)
-        if unicodedata.is_normalized("NFC", joined) and not _ODD_CASE.search(joined):
-            return super().__call__(joined.lower().split("\x00") if "\x00" not in "".join(texts) else [t.lower() for t in texts])
-        return super().__call__([self.full.normalizer.normalize_str(text) for text in texts])
+    def _encoded(self, words: pa.Array) -> pa.Array:
+        """Ids of new words, which go to the library many at a time."""
+        ids, sizes = [], []
+        for start in range(0, len(words), 2000):  # an encoding is far larger than its ids
+            part = words.slice(start, 2000).to_pylist()
+            found = self.plain.encode("\n".join(part), add_special_tokens=False)
+            counts = np.bincount(found.word_ids, minlength=len(part))
+            if len(counts) != len(part):  # the library cuts some word further
+                found = self.plain.encode(part, is_pretokenized=True, add_special_tokens=False)
+                counts = np.bincount(found.word_ids, minlength=len(part))
+            ids.append(np.array(found.ids, "<u4"))
+            sizes.append(counts)
+        ends = 4 * np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int64)
+        return _binary(ends, np.concatenate([np.zeros(0, "<u4"), *ids]))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        new = words.filter(pc.is_null(pc.index_in(words, value_set=self.known)))
+        if len(new):
+            self.known = pa.concat_arrays([self.known, new])
+            self.ids = pa.concat_arrays([self.ids, self._encoded(new)])
+        found = self.ids.take(pc.index_in(words, value_set=self.known))
+        if len(self.known) > self.MOST:
+            self.known, self.ids = words, found
+        return found
+
+    def _normal(self, lines: str) -> str:
+        """Composed lines whose lower case needs no rule of its own are normalised by Python, others by the library."""
+        if _is_plain(lines):
+            return lines.lower()
+        return "\n".join([x.lower() if _is_plain(x) else self.full.normalizer.normalize_str(x) for x in lines.split("\n")])
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, as bytes, and the offsets of the texts in them.
+
+        Texts are cut at white space, and each distinct piece is cut into words once.
+        """
+        pieces = pc.ascii_split_whitespace(texts)
+        offsets = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
+        coded = pieces.flatten().dictionary_encode()
+        none, line_end = pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string())
+        lines, _ = joined_bytes(pc.binary_join_element_wise(coded.dictionary, none, line_end))
+        words = pa.array(self.WORD.findall(self._normal(lines.tobytes().decode())), pa.large_string()).dictionary_encode()
+        data, ends = joined_bytes(self._ids_of(words.dictionary).take(words.indices))
+        line_ends = np.flatnonzero(pc.equal(words.dictionary, line_end).to_numpy(zero_copy_only=False)[words.indices.to_numpy()])
+        data, ends = joined_bytes(_binary(np.append(0, ends[line_ends]), data).take(coded.indices))
+        return data, ends[offsets]
+
+
+def _binary(ends: np.ndarray, data: np.ndarray) -> pa.Array:
+    """Byte strings that lie end to end in ``data``."""
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+def _is_plain(text: str) -> bool:
+    return unicodedata.is_normalized("NFC", text) and not _ODD_CASE.search(text)
 
 
 #: Letters whose lower case depends on their neighbours or is two characters.
@@ -98,11 +138,11 @@ def _unassigned() -> str:
 def _encode(texts: pa.Array, spec: str) -> list[np.ndarray]:
     """Ids of each text, as the tokenizers library gives them; texts that need all of the library go through it whole."""
     words, specials = _words(spec)
-    data, ends = spread(texts, words)
+    data, ends = words(texts)
     found = [data[a:b].view("<u4") for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-    whole = pa.compute.match_substring_regex(texts, _unassigned())
+    whole = pc.match_substring_regex(texts, _unassigned())
     for special in specials:
-        whole = pa.compute.or_(whole, pa.compute.match_substring(texts, special))
+        whole = pc.or_(whole, pc.match_substring(texts, special))
     for row in np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist():
         found[row] = np.array(words.full.encode(texts[row].as_py(), add_special_tokens=False).ids, "<u4")
     return found
@@ -114,7 +154,7 @@ def _queued(docs: DataFrame, vocabulary_file: str, end_id: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, queued = TaskContext.get().partitionId(), {}
-        for rows in text_slices(batches, "text"):
+        for rows in text_slices(batches, "text", SLICE_BYTES):
             starts, sizes, ids = [], [], []
             for source, found in zip(rows.column("source").to_pylist(), _encode(rows.column("text"), spec.value)):
                 starts.append(queued.get(source, 0))
@@ -126,7 +166,6 @@ def _queued(docs: DataFrame, vocabulary_file: str, end_id: int) -> DataFrame:
                 [rows.column("doc_id"), rows.column("source"), parts, pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
                 ["doc_id", "source", "part", "queue_start", "doc_tokens", "ids"],
             )
-        _words(spec.value)[0].forget()
 
     return docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), "text").mapInArrow(
         run, "doc_id long, source string, part int, queue_start long, doc_tokens long, ids binary"
