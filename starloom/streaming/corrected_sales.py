@@ -1,22 +1,18 @@
 """Monthly sales per region kept current while files stream in, each order line counted once.
 
-The stream's state remembers the latest version of every line.  A newer version takes the older
+The stream's state remembers the versions of every line.  A newer version takes the older
 one's figures out of their month and region and adds its own, so a batch costs what it brings,
 however many came before.  Nothing is dropped as late.  The state is as large as the table of
-current lines; on a cluster, set Spark's RocksDB state store, which keeps it on disk.
+current lines and is kept on disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from starloom.streaming.batches import BatchLog
+from starloom.streaming.batches import BatchLog, state_on_disk
 
 _CELL = "order_month date, region string"
 _FIGURES = ["order_lines", "total_qty", "total_sales"]
@@ -41,18 +37,30 @@ def _versions(lines: DataFrame) -> DataFrame:
     )
 
 
-def _changes(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the newest version of one line changes: the former version's figures leave, the new ones join."""
-    former = tuple(state.get) if state.exists else None
-    newest = former
-    for part in parts:
-        for row in zip(*(part[c].tolist() for c in ("version", "cell", "qty", "sales"))):
-            if newest is None or row[0] > newest[0]:
-                newest = row
-    if newest is not former:
-        state.update(newest)
-        signed = [(newest, 1)] if former is None else [(former, -1), (newest, 1)]
-        yield pd.DataFrame([(v[1], sign, sign * v[2], sign * v[3]) for v, sign in signed], columns=["cell", *_FIGURES])
+def _changes(versions: DataFrame) -> DataFrame:
+    """What each batch changes: the former versions' figures leave, the newest ones join.
+
+    The state holds a line's versions with the time of their batch, which a repeated batch keeps, so
+    the versions known before are those of another time.
+    """
+    now = F.current_timestamp()
+    kept = versions.withColumn("arrived", now).groupBy("row_id").agg(
+        F.collect_set(F.struct("version", "cell", "qty", "sales", "arrived")).alias("versions")
+    )
+    kept = kept.select(
+        F.array_max("versions").alias("newest"),
+        F.array_max(F.filter("versions", lambda v: v["arrived"] != now)).alias("former"),
+    )
+    same = F.lit(True)
+    for name in ("version", "cell", "qty", "sales"):
+        same &= F.col(f"newest.{name}").eqNullSafe(F.col(f"former.{name}"))
+
+    def signed(side: str, sign: int) -> Column:
+        figures = [F.lit(sign).cast("long"), sign * F.col(f"{side}.qty"), sign * F.col(f"{side}.sales")]
+        return F.struct(F.col(f"{side}.cell").alias("cell"), *[f.alias(n) for f, n in zip(figures, _FIGURES)])
+
+    joined, left = signed("newest", 1), signed("former", -1)
+    return kept.where(~same).select(F.inline(F.when(F.col("former").isNull(), F.array(joined)).otherwise(F.array(left, joined))))
 
 
 def _summed(rows: DataFrame) -> DataFrame:
@@ -78,20 +86,15 @@ def run_corrected_sales(
         log.commit(batch_id, {"totals": path})
 
     lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    changes = _versions(lines).groupBy("row_id").applyInPandasWithState(
-        _changes,
-        "cell string, order_lines long, total_qty long, total_sales long",
-        "version string, cell string, qty long, sales long",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    query = (
-        changes.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    changes = _changes(_versions(lines))
+    with state_on_disk(spark):
+        query = (
+            changes.writeStream.outputMode("update")
+            .foreachBatch(handle)
+            .option("checkpointLocation", f"{root}/_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     cell = F.from_json("cell", _CELL)
     return log.latest("totals", _TOTALS_SCHEMA).select(
