@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import numpy as np
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom import jobs
 from starloom.operators.differences import row_differences
@@ -88,16 +90,14 @@ def test_stream_takes_back_what_is_corrected(spark, data_dir):
     assert_same(totals, duck(path), CORRECTED_SALES_SQL)
 
 
-def test_stream_counts_late_copies_and_old_versions_once(spark, data_dir):
+def test_stream_counts_late_copies_and_old_versions_once(spark):
     """Made-up deliveries over four batches: a line, an exact copy, a correction into another region, and an older version."""
     base = scratch_dir(spark, "late")
-    line = order_extract(spark, os.path.join(data_dir, "odd")).where("order_date is not null").orderBy("row_id").limit(1)
-    deliveries = [("b", 2, "East", 5), ("b", 2, "East", 5), ("c", 3, "West", 7), ("a", 1, "North", 9)]
+    kind = "row_id long, order_date date, region string, quantity int, sales double, file_name string, landed_at timestamp_ntz"
     found = []
-    for name, day, region, quantity in deliveries:
-        values = {"file_name": F.lit(name), "region": F.lit(region), "quantity": F.lit(quantity)}
-        landed = F.lit(f"2024-01-0{day} 00:00:00").cast(line.schema["landed_at"].dataType)
-        line.withColumns(values | {"landed_at": landed}).write.mode("append").parquet(f"{base}/landing")
-        totals = run_corrected_sales(spark, f"{base}/landing", line.schema, f"{base}/out")
+    for name, day, region, quantity in [("b", 2, "East", 5), ("b", 2, "East", 5), ("c", 3, "West", 7), ("a", 1, "North", 9)]:
+        row = (1, dt.date(2023, 5, 4), region, quantity, 1.5, name, dt.datetime(2024, 1, day))
+        spark.createDataFrame([row], kind).write.mode("append").parquet(f"{base}/landing")
+        totals = run_corrected_sales(spark, f"{base}/landing", T.StructType.fromDDL(kind), f"{base}/out")
         found.append([(r["region"], r["order_lines"], r["total_qty"]) for r in totals.collect()])
     assert found == [[("East", 1, 5)], [("East", 1, 5)], [("West", 1, 7)], [("West", 1, 7)]]
