@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starloom.operators.keys import dense_keys
+from starloom.operators.keys import combination_keys, dense_keys
 
 
 def _rows(n: int, seed: int):
@@ -66,3 +67,24 @@ def test_many_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_combinations_are_numbered(spark, tmp_path):
+    # Every fifth line stands for six rows; ids come up to three times, with other members each time.
+    n = F.col("id")
+    lists = [F.when(n % 5 == 0, F.array(n + 2, n, n + 1)).otherwise(F.array(n)), F.when(n % 5 == 0, F.array(F.lit(2), F.lit(1))).otherwise(F.array(F.lit(3)))]
+    spark.range(200_000).select((n % 90_000).alias("k"), lists[0].alias("a"), lists[1].alias("b")).write.parquet(f"{tmp_path}/lines")
+    lines = spark.read.parquet(f"{tmp_path}/lines")
+    keyed, total = combination_keys(lines, ["a", "b"], ["k", "a", "b"], 1, "sk", f"{tmp_path}/scratch")
+    assert keyed.columns == ["sk", "k", "a", "b"] and total == 400_000
+    # A task sorts a bounded number of rows, so there are more tasks for more rows.
+    assert keyed.select(F.spark_partition_id()).distinct().count() == 2
+    expected = lines.select("k", F.explode("a").alias("a"), "b").select("k", "a", F.explode("b").alias("b"))
+    expected = expected.withColumn("sk", F.row_number().over(Window.orderBy("k", "a", "b")).cast("long")).select(*keyed.columns)
+    assert keyed.exceptAll(expected).count() == 0 and expected.count() == total
+
+
+def test_no_combinations(spark, tmp_path):
+    spark.createDataFrame([], "k long, a array<long>").write.parquet(f"{tmp_path}/lines")
+    keyed, total = combination_keys(spark.read.parquet(f"{tmp_path}/lines"), ["a"], ["k", "a"], 1, "sk", f"{tmp_path}/scratch")
+    assert total == 0 and keyed.count() == 0
