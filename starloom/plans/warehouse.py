@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.operators.facts import conditional_update
 from starloom.plans import cubes
-from starloom.plans.retail import RETAIL_STAR_SQL, STAR_TABLES, Star, full_reload, reload_star, retail_star
+from starloom.plans.retail import RETAIL_STAR_SQL, STAR_TABLES, Star, full_reload, loaded_star, reload_star
 from starloom.sources.literal import literal_rows
 from starloom.sources.store import VersionedStore, new_version_id
 
@@ -35,9 +35,11 @@ def reload_warehouse(spark: SparkSession, input_dir: str) -> Star:
 
 
 def stored_mega_cube(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The cube of the current star, which is reloaded first if it was built without one."""
-    star = retail_star(spark, input_dir)
-    return (star if "mega_cube" in star.tables else reload_warehouse(spark, input_dir))["mega_cube"]
+    """The cube of the current star; a star that is missing or was built without one is reloaded with it."""
+    star = loaded_star(spark, input_dir)
+    if star is None or "mega_cube" not in star.tables:
+        star = reload_warehouse(spark, input_dir)
+    return star["mega_cube"]
 
 
 def rollup_mega_cube(mega: DataFrame) -> DataFrame:
