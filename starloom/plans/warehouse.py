@@ -109,6 +109,8 @@ def read_fact_month(spark: SparkSession, path: str, year: int, month: int) -> Da
 
 
 # View bodies in Spark SQL over the published ``dw`` tables.
+# Views that show members total the fact before they join the members' names.  Joined first, all lines
+# of one customer would have to meet in a single task, since the groups are made by customer as well.
 def _view_sql(ns: str) -> dict[str, str]:
     s = "CAST(SUM(CAST(f.sales AS DECIMAL(18,4))) AS DOUBLE)"
     q = "CAST(SUM(f.qty) AS BIGINT)"
@@ -116,11 +118,13 @@ def _view_sql(ns: str) -> dict[str, str]:
         "cube0": f"""SELECT d.date_value, d.day, d.week, d.month, d.quarter, d.year, {q} AS total_qty, {s} AS total_sales
 FROM {ns}.fact_order_item f JOIN {ns}.dim_date d ON f.order_date_sk = d.date_sk
 GROUP BY d.date_value, d.day, d.week, d.month, d.quarter, d.year""",
-        "cube1": f"""SELECT c.customer_sk, c.customer_name, g.region, g.state, g.city, d.year, d.quarter,
-  {q} AS total_qty, {s} AS total_sales
-FROM {ns}.fact_order_item f JOIN {ns}.dim_customer c ON f.customer_sk = c.customer_sk
-JOIN {ns}.dim_geog g ON f.geog_sk = g.geog_sk JOIN {ns}.dim_date d ON f.order_date_sk = d.date_sk
-GROUP BY c.customer_sk, c.customer_name, g.region, g.state, g.city, d.year, d.quarter""",
+        "cube1": f"""SELECT t.customer_sk, c.customer_name, t.region, t.state, t.city, t.year, t.quarter,
+  t.total_qty, t.total_sales
+FROM (SELECT f.customer_sk, g.region, g.state, g.city, d.year, d.quarter, {q} AS total_qty, {s} AS total_sales
+  FROM {ns}.fact_order_item f JOIN {ns}.dim_geog g ON f.geog_sk = g.geog_sk
+  JOIN {ns}.dim_date d ON f.order_date_sk = d.date_sk
+  GROUP BY f.customer_sk, g.region, g.state, g.city, d.year, d.quarter) t
+JOIN {ns}.dim_customer c ON t.customer_sk = c.customer_sk""",
         "cube2": f"""SELECT d.year, d.week, p.product_category, c.customer_segment, g.region, {q} AS total_qty,
   {s} AS total_sales
 FROM {ns}.fact_order_item f JOIN {ns}.dim_date d ON f.order_date_sk = d.date_sk
@@ -131,19 +135,20 @@ GROUP BY d.year, d.week, p.product_category, c.customer_segment, g.region""",
 FROM {ns}.fact_order_item f JOIN {ns}.dim_product p ON f.product_sk = p.product_sk
 JOIN {ns}.dim_date d ON f.order_date_sk = d.date_sk GROUP BY p.product_category, d.year""",
         "customer_segment_sales": f"""SELECT c.customer_segment,
-  CAST(COALESCE(ROUND(SUM(CAST(f.sales AS DECIMAL(18,4))), 0), 0) AS DOUBLE) AS total_sales
-FROM {ns}.dim_customer c LEFT JOIN {ns}.fact_order_item f ON f.customer_sk = c.customer_sk
+  CAST(COALESCE(ROUND(SUM(t.sales), 0), 0) AS DOUBLE) AS total_sales
+FROM {ns}.dim_customer c LEFT JOIN (SELECT customer_sk, SUM(CAST(sales AS DECIMAL(18,4))) AS sales
+  FROM {ns}.fact_order_item GROUP BY customer_sk) t ON t.customer_sk = c.customer_sk
 GROUP BY c.customer_segment""",
         "mega_cube": f"""SELECT d.date_sk, d.year, d.month, d.week, g.geog_sk, g.region, p.product_sk, p.product_category,
-  p.product_sub_category, c.customer_sk, c.customer_segment, {s} AS total_sales, {q} AS total_qty,
-  CAST(SUM(CAST(f.profit AS DECIMAL(18,4))) AS DOUBLE) AS total_profit,
-  try_divide(CAST(SUM(f.discount) AS DOUBLE), COUNT(f.discount)) AS avg_discount,
-  COUNT(*) AS transaction_count
-FROM {ns}.fact_order_item f JOIN {ns}.dim_date d ON f.order_date_sk = d.date_sk
-JOIN {ns}.dim_geog g ON f.geog_sk = g.geog_sk JOIN {ns}.dim_product p ON f.product_sk = p.product_sk
-JOIN {ns}.dim_customer c ON f.customer_sk = c.customer_sk
-GROUP BY d.date_sk, d.year, d.month, d.week, g.geog_sk, g.region, p.product_sk, p.product_category,
-  p.product_sub_category, c.customer_sk, c.customer_segment""",
+  p.product_sub_category, c.customer_sk, c.customer_segment, t.total_sales, t.total_qty, t.total_profit,
+  t.avg_discount, t.transaction_count
+FROM (SELECT f.order_date_sk, f.geog_sk, f.product_sk, f.customer_sk, {s} AS total_sales, {q} AS total_qty,
+    CAST(SUM(CAST(f.profit AS DECIMAL(18,4))) AS DOUBLE) AS total_profit,
+    try_divide(CAST(SUM(f.discount) AS DOUBLE), COUNT(f.discount)) AS avg_discount,
+    COUNT(*) AS transaction_count
+  FROM {ns}.fact_order_item f GROUP BY f.order_date_sk, f.geog_sk, f.product_sk, f.customer_sk) t
+JOIN {ns}.dim_date d ON t.order_date_sk = d.date_sk JOIN {ns}.dim_geog g ON t.geog_sk = g.geog_sk
+JOIN {ns}.dim_product p ON t.product_sk = p.product_sk JOIN {ns}.dim_customer c ON t.customer_sk = c.customer_sk""",
     }
 
 
