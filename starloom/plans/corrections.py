@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.differences import row_differences
+from starloom.operators.facts import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from starloom.plans.customers import LINE_VERSION_ORDER, current_lines
 
 SHARES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -17,8 +18,22 @@ def first_lines(staging: DataFrame) -> DataFrame:
     return staging.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").drop("_rank")
 
 
+def repeated_lines(staging: DataFrame, path: str) -> DataFrame:
+    """The lines whose row_id was delivered more than once, stored at ``path``.
+
+    No other line can have changed, and only these few are shuffled with all their columns.
+    """
+    ids = staging.groupBy("row_id").count().where("count > 1").select("row_id")
+    ids.write.parquet(f"{path}/ids")
+    ids = staging.sparkSession.read.schema(ids.schema).parquet(f"{path}/ids")
+    lines = staging.join(maybe_broadcast(ids, ids.count(), DEFAULT_BROADCAST_ROWS), "row_id", "left_semi")
+    lines.write.parquet(f"{path}/lines")
+    return staging.sparkSession.read.schema(lines.schema).parquet(f"{path}/lines").select(*staging.columns)
+
+
 def compare_line_versions(staging: DataFrame, scratch: str) -> DataFrame:
     """Lines whose latest version differs from the first delivered one, with the changed columns and amounts."""
+    staging = repeated_lines(staging, f"{scratch}/repeated")
     found = row_differences(first_lines(staging), current_lines(staging), "row_id", scratch, LINE_VERSION_ORDER)
     change = lambda c: (F.coalesce(f"after.{c}", F.lit(0.0)) - F.coalesce(f"before.{c}", F.lit(0.0))).alias(f"{c}_change")
     return found.select(

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from starloom import jobs
 from starloom.operators.differences import row_differences
-from starloom.plans.corrections import order_line_spread
+from starloom.plans.corrections import order_line_spread, repeated_lines
 from starloom.plans.customers import current_lines
 from starloom.plans.retail import scratch_dir
 from starloom.sources.lookup_table import LookupTable
@@ -37,6 +37,12 @@ def test_equal_tables_are_not_joined(spark):
     assert "Join" not in found._jdf.queryExecution().toString()
 
 
+def test_only_repeated_lines_are_compared(spark):
+    lines = spark.createDataFrame([("a", 1, 1.0), ("b", 2, 2.0), ("c", 2, 3.0), ("d", 3, 4.0), ("d", 3, 4.0)], "file_name string, row_id long, sales double")
+    found = repeated_lines(lines, scratch_dir(spark, "repeated"))
+    assert sorted(map(tuple, found.collect())) == [("b", 2, 2.0), ("c", 2, 3.0), ("d", 3, 4.0), ("d", 3, 4.0)]
+
+
 def test_lookups_open_part_of_the_files(spark, data_dir):
     lines = current_lines(order_extract(spark, os.path.join(data_dir, "sf0.001")))
     # One customer holds a third of the lines.
