@@ -158,7 +158,7 @@ class BusinessModel:
         calendar = dim_date(self.star.fact, column).withColumn("date_sk", day("date_value"))
         tables = {"dim_date": calendar, "fact_order_item": self.star.fact.withColumn("order_date_sk", day(column))}
         sizes = {name: size for name, size in self.star.sizes.items() if name != "dim_date"}
-        return replace(self.star, tables=self.star.tables | tables, rows=self.star.rows | {"dim_date": calendar.count()}, sizes=sizes)
+        return replace(self.star, tables=self.star.tables | tables, rows=self.star.rows | {"dim_date": calendar.count()}, sizes=sizes, lines=None)
 
     def evaluate(self, measures: Sequence[str], by: Sequence[str] = (), date_role: str = "Order Date") -> DataFrame:
         """Measures such as 'Total Sales' by attributes such as 'Geography[Region]'; hidden or unknown names raise KeyError."""
