@@ -27,7 +27,7 @@ def folder(spark, tmp_path) -> str:
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("name", ["mega_cube"])
+@pytest.mark.parametrize("name", ["mega_cube", "cube1", "cube1_all_years"])
 def test_cube_over_lines_equals_cube_over_fact_without_writing_it(spark, folder, name):
     rows = sorted(map(tuple, getattr(jobs, name)(spark, folder).collect()), key=repr)
     assert loaded_star(spark, folder) is None
