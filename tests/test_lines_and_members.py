@@ -37,6 +37,12 @@ def test_cube_over_lines_equals_cube_over_fact_without_writing_it(spark, folder,
     assert rows == sorted(map(tuple, getattr(cubes, name)(replace(star, lines=None)).collect()), key=repr)
 
 
+def test_latest_customers_need_no_order_line_looked_up(spark, folder):
+    names = {r.customer_id: r.customer_name for r in jobs.scd1_customer(spark, folder).collect()}
+    assert names["AA-00001"] == "Ari Elder" and len(names) == 3
+    assert loaded_star(spark, folder) is None
+
+
 def test_star_starts_anew_after_a_failed_write(spark, folder, monkeypatch):
     from starloom.plans import retail
 
