@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from starloom.llm.scratch import stored
 
 
+def root(above: dict[int, int], x: int) -> int:
+    """The topmost id over ``x``, where ``above`` hangs each joined id under another."""
+    while x in above:
+        x = above[x]
+    return x
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach: ``id``, ``component``.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from starloom.llm.components import components
+from starloom.llm.components import components, root
 from starloom.llm.near_documents import HELD_IDS
 from starloom.llm.scratch import stored
 from starloom.llm.subwords import text_slices
@@ -201,16 +201,10 @@ def _joining(cell: list[tuple[bool, int, int, int, str]], edits: int) -> Iterato
     filed = [row[1:] for row in cell if not row[0]]
     marks = np.array([row[2] for row in filed], np.int64)
     above: dict[int, int] = {}
-
-    def group(x: int) -> int:
-        while x in above:
-            x = above[x]
-        return x
-
     for asks, line, component, sketch, text in cell:
         for i in np.flatnonzero(np.bitwise_count((marks ^ sketch).view(np.uint64)) <= 4 * edits).tolist() if asks else ():
             other, other_component, _, other_text = filed[i]
-            a, b = group(component), group(other_component)
+            a, b = root(above, component), root(above, other_component)
             if a != b and within_edits(text, other_text, edits):
                 above[a] = b
                 yield line, other

@@ -2,10 +2,10 @@
 
 Two documents of similarity s share at least s of the larger set, so in any fixed order of all
 shingles some of the first ones of both sets are equal.  These first shingles form a
-token-group matrix: documents already linked make up a group, a group holds the union of its
-members' first shingles, and a document is compared with a group's members only if it shares
-enough of the union.  Copies and links within groups are settled before, along stars, so
-neither step writes out all pairs of a group.
+token-group matrix: documents already linked, and those that share many first shingles with the
+same hub, make up a group, a group holds the union of its members' first shingles, and a document
+is compared with a group's members only if it shares enough of the union.  Copies and links to
+hubs are settled before, so neither step writes out all pairs of a group.
 """
 
 from __future__ import annotations
@@ -19,21 +19,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.components import components
+from starloom.llm.components import components, root
 from starloom.llm.scratch import stored
 from starloom.llm.shingles import SLICE_BYTES, shingle_sets
 from starloom.llm.subwords import text_slices
 
 #: Shingles that a task counts at once, and from how many documents on a shingle is frequent.
 COUNTED, FREQUENT = 4_000_000, 6
-#: Identifiers that every executor may hold at once (16 MB); more are joined by a shuffle.
+#: Identifiers that every executor may hold at once (16 MB, with counts 24 MB); more are joined by a shuffle.
 HELD_IDS = 2_000_000
 #: Members, and askers, of a group that are compared in one cell, and the shingles of each side.
 CELL, CELL_SHINGLES = 500, 1_000_000
 
 
-def _frequent(docs: DataFrame, width: int) -> np.ndarray:
-    """Shingles that many documents hold; they come last in the order of shingles.
+def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many documents hold, and how many; they come last in the order of shingles, the rarest first.
 
     All documents are counted, but a task passes on only what two of its own documents share, since
     frequent shingles meet somewhere.  The order decides how much is compared, never the result, so
@@ -64,8 +64,10 @@ def _frequent(docs: DataFrame, width: int) -> np.ndarray:
         if total > HELD_IDS:
             least = n + 1
             break
-    found = counts.where(F.col("n") >= least).select("shingle").toArrow().column(0).to_numpy()
-    return np.sort(found.astype(np.int64).view(np.uint64))
+    found = counts.where(F.col("n") >= least).select("shingle", F.least("n", F.lit(2**31 - 1)).cast("int")).toArrow()
+    shingles, n = found.column(0).to_numpy().astype(np.int64).view(np.uint64), found.column(1).to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], n[order].astype(np.int32)
 
 
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -73,16 +75,16 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     last = docs.sparkSession.sparkContext.broadcast(_frequent(docs, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, holders = last.value
         for part in text_slices(batches, "text", SLICE_BYTES):
             sets = shingle_sets(part.column("text"), width)
             firsts = []
             for found in sets:
                 n = len(found)
                 n_first = n + (percent * n) // -100 + 1 + n // 25
-                if len(last.value):
-                    place = np.searchsorted(last.value, found).clip(max=len(last.value) - 1)
-                    frequent = last.value[place] == found
-                    found = np.concatenate([found[~frequent], found[frequent]])
+                if len(known):
+                    place = np.searchsorted(known, found).clip(max=len(known) - 1)
+                    found = found[np.argsort(np.where(known[place] == found, holders[place], 0), kind="stable")]
                 firsts.append((found[:n_first] >> np.uint64(32)).astype(np.uint32).view(np.int32))
             marks = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
             sizes = pa.array([len(s) for s in sets], pa.int64())
@@ -113,21 +115,21 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
-def _stars(shared: DataFrame) -> DataFrame:
-    """Pairs of a document and the hub of a shingle that it holds, if they share enough first shingles.
+def _hubs(shared: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of a document and the hub of a shingle that it holds, their sizes, and the first shingles in ``common``.
 
     A shingle's hub is the document that shares most with others: of many near copies, the
-    text they all stem from, to which each is closer than to its siblings.
+    text they all stem from, to which each is closer than to its siblings.  Documents that share
+    too few first shingles with a hub are left out; a hub is paired with itself as well.
     """
     sizes = shared.groupBy("token").agg(F.count("*").alias("holders"))
     ties = shared.join(sizes.where("holders > 1"), "token")
     central = ties.groupBy("doc_id").agg(F.sum("holders").alias("weight"))
     ties = stored(ties.select("token", "doc_id", "n").join(central, "doc_id"), "near-ties")
     hubs = ties.groupBy("token").agg(F.max(F.struct("weight", -F.col("doc_id"), "n")).alias("hub"))
-    pairs = ties.join(hubs, "token").select("token", "doc_id", "n", (-F.col("hub.col2")).alias("hub"), F.col("hub.n").alias("hub_n"))
-    pairs = pairs.where("doc_id <> hub and 5 * least(n, hub_n) >= 4 * greatest(n, hub_n)")
-    pairs = pairs.groupBy("doc_id", "hub", F.greatest("n", "hub_n").alias("n")).agg(F.count_distinct("token").alias("common"))
-    return pairs.where(F.col("common") >= _least_shared("n")).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    pairs = ties.join(hubs, "token").select("token", F.col("doc_id").alias("a"), "n", (-F.col("hub.col2")).alias("b"), F.col("hub.n").alias("hub_n"))
+    pairs = pairs.groupBy("a", "b", "n", "hub_n").agg(F.count_distinct("token").alias("common"))
+    return pairs.where(F.col("common") >= _least_shared("n"))
 
 
 def _least_shared(n: str) -> F.Column:
@@ -167,26 +169,54 @@ def _linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Data
     return stored(both.mapInArrow(lambda batches: _alike(batches, percent), "a long, b long"), "near-links")
 
 
-def _answers(cell: list[tuple[bool, int, bytes]], percent: int) -> list[tuple[int, int]]:
-    """For each document that asks, one member of the cell that it links to, if there is any."""
-    members = [(doc, np.frombuffer(raw, np.uint64)) for asks, doc, raw in cell if not asks]
+def _answers(cell: list[tuple[bool, int, int, bytes]], percent: int) -> list[tuple[int, int]]:
+    """Links between documents of a cell that join components still apart, so fewer than the cell has documents."""
+    members = [(doc, np.frombuffer(raw, np.uint64)) for asks, doc, _, raw in cell if not asks]
     if not members:
         return []
     sizes = np.array([len(found) for _, found in members])
     starts, everything = np.cumsum(sizes) - sizes, np.concatenate([found for _, found in members])
-    links = []
-    for asks, doc, raw in cell:
+    parts = np.array([component for asks, _, component, _ in cell if not asks])
+    links, above = [], {}
+    for asks, doc, component, raw in cell:
         if asks:
             own = np.frombuffer(raw, np.uint64)
             hits = own[np.searchsorted(own, everything).clip(max=len(own) - 1)] == everything
             both = np.add.reduceat(hits, starts, dtype=np.int64)
             near = np.flatnonzero(100 * both >= percent * (len(own) + sizes - both))
-            links += [(doc, members[near[0]][0])] if len(near) else []
+            for part, at in zip(*(x.tolist() for x in np.unique(parts[near], return_index=True))):
+                a, b = root(above, component), root(above, part)
+                if a != b:
+                    above[a] = b
+                    links.append((doc, members[near[at]][0]))
     return links
 
 
+def _apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """First shingles that documents of several components hold, without documents that share too few to link again."""
+    rows = shared.select("token", "doc_id", "n").distinct().join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    rows = rows.withColumn("component", F.coalesce("component", "doc_id"))
+    for _ in range(2):
+        mixed = rows.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        rows = stored(rows.join(mixed.where("low <> high"), "token").drop("low", "high"), "near-matrix")
+        enough = rows.groupBy("doc_id", "n").count().where(F.col("count") >= _least_shared("n"))
+        rows = rows.join(enough.select("doc_id"), "doc_id", "left_semi")
+    return rows
+
+
+def _grouped(rows: DataFrame) -> DataFrame:
+    """Give every component the ``group`` of the hub with which one of its documents shares most.
+
+    Near copies that are too far apart to link directly so meet in one group, not in one for each.
+    """
+    near = _hubs(rows).join(rows.select(F.col("doc_id").alias("a"), "component").distinct(), "a")
+    near = near.groupBy("component").agg(F.max(F.struct("common", -F.col("b"))).alias("hub"))
+    rows = rows.join(near.select("component", (-F.col("hub.col2")).alias("group")), "component", "left")
+    return stored(rows.withColumn("group", F.coalesce("group", "component")), "near-groups")
+
+
 def _opened(docs: DataFrame, asked: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Compare documents with all members of the groups they ask for: links ``a``, ``b``, one per document and cell.
+    """Compare documents with all members of the groups they ask for: links ``a``, ``b`` that join components.
 
     A large group is dealt out in cells of some members and some askers, so that neither side
     gathers in one task and no pair is written out.
@@ -197,20 +227,20 @@ def _opened(docs: DataFrame, asked: DataFrame, members: DataFrame, width: int, p
     sizes = members.groupBy("group").agg(cells.alias("rows")).join(asked.groupBy("group").agg(cells.alias("columns")), "group")
     place = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    plan = members.join(sizes, "group").select("group", place("rows").alias("row"), every("columns").alias("column"), F.lit(False).alias("asks"), "doc_id")
+    plan = members.join(sizes, "group").select("group", place("rows").alias("row"), every("columns").alias("column"), F.lit(False).alias("asks"), "doc_id", "component")
     plan = plan.union(
-        asked.join(sizes, "group").select("group", every("rows").alias("row"), place("columns").alias("column"), F.lit(True).alias("asks"), "doc_id")
+        asked.join(sizes, "group").select("group", every("rows").alias("row"), place("columns").alias("column"), F.lit(True).alias("asks"), "doc_id", "component")
     )
     plan = stored(plan, "near-cells")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(6))))
+        rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(7))))
         for _, cell in itertools.groupby(rows, key=lambda row: row[:3]):
             links = _answers([row[3:] for row in cell], percent)
             yield pa.record_batch([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     cells = plan.join(_sets(docs, plan.select("doc_id"), width), "doc_id")
-    cells = cells.select("group", "row", "column", "asks", "doc_id", "shingles").repartition("group", "row", "column")
+    cells = cells.select("group", "row", "column", "asks", "doc_id", "component", "shingles").repartition("group", "row", "column")
     cells = cells.sortWithinPartitions("group", "row", "column")
     return stored(cells.mapInArrow(run, "a long, b long"), "near-links")
 
@@ -236,18 +266,16 @@ def near_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     # By range, so that a shingle of very many documents is dealt to several tasks.
     first = first.repartitionByRange("token", "doc_id").sortWithinPartitions("token", "doc_id")
     shared = stored(first.mapInArrow(_shared, "token int, doc_id long, n long"), "near-shared")
-    links = _linked(docs, _stars(shared), width, percent)
-
-    groups = components(links)
-    rows = shared.select("token", "doc_id", "n").distinct().join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    rows = rows.withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = rows.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rows = stored(rows.join(mixed.where("low <> high"), "token").drop("low", "high"), "near-matrix")
-    matrix = rows.select("token", F.col("component").alias("group")).distinct()
-    asked = rows.join(matrix, "token").where("component > group")
-    asked = asked.groupBy("doc_id", "n", "group").count().where(F.col("count") >= _least_shared("n"))
-    members = rows.select(F.col("component").alias("group"), "doc_id", "n")
-    more = _opened(docs, asked.select("group", "doc_id", "n"), members.distinct(), width, percent)
+    pairs = _hubs(shared).where("a <> b and 5 * least(n, hub_n) >= 4 * greatest(n, hub_n)")
+    pairs = pairs.where(F.col("common") >= _least_shared("hub_n"))
+    links = _linked(docs, pairs.select("a", "b"), width, percent)
+
+    rows = _grouped(_apart(shared, components(links)))
+    # Of two groups one asks the other; within a group, documents ask for those of other components.
+    matrix = rows.groupBy("token", "group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    asked = rows.withColumnRenamed("group", "own").join(matrix, "token").where("own >= group and (low <> component or high <> component)")
+    asked = asked.groupBy("doc_id", "n", "component", "group").count().where(F.col("count") >= _least_shared("n"))
+    more = _opened(docs, asked.drop("count"), rows.select("group", "doc_id", "n", "component").distinct(), width, percent)
 
     groups = components(links.union(more)).withColumnRenamed("id", "first_id")
     classes = classes.join(groups, "first_id", "left").select("mark", F.coalesce("component", "first_id").alias("component_id"))

@@ -204,3 +204,20 @@ def test_near_vectors(spark):
     assert all(r["n_links"] <= links[r["vec_id"]] for r in found)
     assert sum(r["component_id"] == groups.find(r["vec_id"]) for r in found) >= 0.95 * len(rows)
     assert lattice.near_vectors(frame.limit(0)).count() == 0
+
+
+def test_near_copies_too_far_apart_to_link(spark, monkeypatch):
+    """Documents that share much but do not link ask for few groups, not for one another's; those that link are found."""
+    rnd = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    base, rows = rnd.choices(vocabulary, k=200), []
+    for i in range(120):
+        words = list(base)
+        for at in rnd.sample(range(200), 10):
+            words[at] = rnd.choice(vocabulary)
+        rows += [(2 * i, " ".join(words))] + [(2 * i + 1, " ".join(words[:-1]))] * (i % 3 == 0)
+    asked, opened = [], near_documents._opened
+    monkeypatch.setattr(near_documents, "_opened", lambda docs, asks, *rest: asked.append(asks.count()) or opened(docs, asks, *rest))
+    found = near_documents.near_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {doc: doc - doc % 2 for doc, _ in rows}
+    assert asked[0] <= 5 * len(rows)
