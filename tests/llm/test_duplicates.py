@@ -213,7 +213,7 @@ def test_near_copies_too_far_apart_to_link(spark, monkeypatch):
     base, rows = rnd.choices(vocabulary, k=200), []
     for i in range(120):
         words = list(base)
-        for at in rnd.sample(range(200), 10):
+        for at in rnd.sample(range(5, 195), 4):
             words[at] = rnd.choice(vocabulary)
         rows += [(2 * i, " ".join(words))] + [(2 * i + 1, " ".join(words[:-1]))] * (i % 3 == 0)
     asked, opened = [], near_documents._opened
